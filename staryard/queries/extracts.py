@@ -40,6 +40,54 @@ def new_repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.daily_repo_activity(log.join(landed, "day_id", "left_anti")).select(*REPO_COLUMNS)
 
 
+# Daily counts of a log as DuckDB SQL, over every log day.
+DAILY_DOWNLOAD_COUNTS_SQL = """
+SELECT day_id, file.project AS project, file.version AS project_version,
+       nullif(regexp_extract(details.python, '^[^.]+[.][^.]+'), '') AS python_version,
+       details.installer.name AS installer, count(*) AS number_of_downloads
+FROM download_log WHERE details.installer.name <> 'bandersnatch'
+GROUP BY ALL
+"""
+DAILY_REPO_ACTIVITY_SQL = """
+WITH e AS (
+  SELECT day_id, type, replace(repo.url, 'https://api.codehub.example/repos/', '') AS path,
+         json_valid(payload) IS TRUE AS ok,
+         CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.action') END AS action,
+         CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract_string(payload, '$.distinct_size') AS BIGINT) END
+           AS size
+  FROM repo_event_log WHERE type IN ('ForkEvent', 'PushEvent', 'PullRequestEvent')),
+g AS (
+  SELECT day_id, split_part(path, '/', 1) AS "user",
+         CASE WHEN strpos(path, '/') > 0 THEN split_part(path, '/', 2) END AS repository,
+         CAST(sum(CASE WHEN type = 'ForkEvent' AND ok THEN 1 END) AS BIGINT) AS number_of_forks,
+         CAST(sum(CASE WHEN type = 'PushEvent' AND size > 0 THEN size END) AS BIGINT) AS number_of_commits,
+         CAST(sum(CASE WHEN type = 'PullRequestEvent' AND action = 'closed' THEN 1 END) AS BIGINT)
+           AS number_of_closed_pull_requests
+  FROM e GROUP BY 1, 2, 3)
+SELECT * FROM g
+WHERE (number_of_forks > 0 OR number_of_commits > 0 OR number_of_closed_pull_requests > 0)
+  AND repository IS NOT NULL AND repository <> ''
+"""
+EXTRACT_DOWNLOAD_COUNTS_SQL = f"""
+SELECT * FROM ({DAILY_DOWNLOAD_COUNTS_SQL}) WHERE day_id NOT IN (SELECT day_id FROM download_extract)
+"""
+EXTRACT_REPO_ACTIVITY_SQL = f"""
+SELECT * FROM ({DAILY_REPO_ACTIVITY_SQL}) WHERE day_id NOT IN (SELECT day_id FROM repo_activity_extract)
+"""
+REPORT_FROM_LOGS_SQL = f"""
+WITH d AS (SELECT day_id, project, sum(number_of_downloads) AS downloads
+           FROM ({DAILY_DOWNLOAD_COUNTS_SQL}) WHERE project IS NOT NULL GROUP BY 1, 2),
+     a AS (SELECT day_id, repository, sum(number_of_forks) AS forks, sum(number_of_commits) AS commits,
+                  sum(number_of_closed_pull_requests) AS closed FROM ({DAILY_REPO_ACTIVITY_SQL}) GROUP BY 1, 2)
+SELECT CAST(strptime(CAST(d.day_id AS VARCHAR), '%Y%m%d') AS DATE) AS _date, d.project AS project_name,
+       CAST(d.downloads AS INT) AS number_of_downloads, CAST(a.forks AS INT) AS number_of_forks,
+       CAST(a.commits AS INT) AS number_of_commits, CAST(a.closed AS INT) AS number_of_closed_pull_requests
+FROM d LEFT JOIN a ON a.day_id = d.day_id AND a.repository = d.project
+WHERE d.project = 'quillpath' AND d.day_id BETWEEN 20240101 AND 20240311
+ORDER BY d.day_id DESC LIMIT 10
+"""
+
+
 def extract_download_counts(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
     """Land the daily download counts of every new log day; returns the landed rows.
 

@@ -98,6 +98,24 @@ def repo_event_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Per kept event, as DuckDB SQL: JSON read only when the payload parses.
+REPO_EVENT_MEASURES_SQL = f"""
+WITH e AS (
+  SELECT event_id, day_id, type, replace(repo.url, '{REPO_URL_PREFIX}', '') AS path,
+         json_valid(payload) IS TRUE AS ok,
+         CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.action') END AS action,
+         CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract_string(payload, '$.distinct_size') AS BIGINT) END
+           AS size
+  FROM repo_event_log WHERE type IN ('ForkEvent', 'PushEvent', 'PullRequestEvent'))
+SELECT event_id, day_id, type, split_part(path, '/', 1) AS owner,
+       CASE WHEN strpos(path, '/') > 0 THEN split_part(path, '/', 2) END AS repository,
+       CASE WHEN type = 'ForkEvent' AND ok THEN 1 END AS forks,
+       CASE WHEN type = 'PushEvent' AND size > 0 THEN size END AS commits,
+       CASE WHEN type = 'PullRequestEvent' AND action = 'closed' THEN 1 END AS closed
+FROM e
+"""
+
+
 def missing_log_days(spark: SparkSession, tables_dir: str, first: dt.date = LOG_FIRST_DAY,
                      last: dt.date = LOG_LAST_DAY) -> DataFrame:
     """Days of the requested range with no rows in a log: ('downloads' | 'repo_events', day_id)."""
@@ -108,6 +126,15 @@ def missing_log_days(spark: SparkSession, tables_dir: str, first: dt.date = LOG_
     )
 
 
+MISSING_LOG_DAYS_SQL = """
+WITH days AS (SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS day_id
+              FROM range(DATE '2024-02-27', DATE '2024-03-13', INTERVAL 1 DAY) t(d))
+SELECT 'downloads' AS log, day_id FROM days WHERE day_id NOT IN (SELECT day_id FROM download_log WHERE day_id IS NOT NULL)
+UNION ALL
+SELECT 'repo_events', day_id FROM days WHERE day_id NOT IN (SELECT day_id FROM repo_event_log WHERE day_id IS NOT NULL)
+"""
+
+
 def download_log_day_range(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2024, 3, 1),
                            last: dt.date = dt.date(2024, 3, 7)) -> DataFrame:
     """Download log rows whose shard day lies in the range, all columns unchanged."""
