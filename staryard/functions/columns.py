@@ -25,9 +25,13 @@ def minor_version(c: Column | str) -> Column:
     """The leading ``X.Y`` of a version text, where X and Y are non-empty and dot-free.
 
     ``3.12.1`` gives ``3.12``, ``3.14rc1`` stays ``3.14rc1``, ``pypy3.10`` stays,
-    and ``3`` or NULL give NULL (never the empty string).
+    and ``3`` or NULL give NULL (never the empty string).  A match is never
+    empty, so an empty extract means no match.  (``regexp_extract`` and
+    ``when`` rather than ``regexp_substr`` or ``nullif`` keep nested-field
+    pruning at the Parquet scan.)
     """
-    return F.regexp_substr(_col(c), F.lit(r"^[^.]+[.][^.]+"))
+    found = F.regexp_extract(_col(c), r"^[^.]+[.][^.]+", 0)
+    return F.when(found != "", found)
 
 
 def repo_path(c: Column | str, prefix: str = REPO_URL_PREFIX) -> Column:
@@ -94,7 +98,8 @@ def week_start(c: Column | str) -> Column:
 
 def empty_as_null(c: Column | str) -> Column:
     """Empty text becomes NULL (how the daily files carry an unknown value)."""
-    return F.nullif(_col(c), F.lit(""))
+    c = _col(c)
+    return F.when(c != "", c)
 
 
 def label_or_unknown(c: Column | str, label: str) -> Column:

@@ -54,12 +54,8 @@ def exclude_mirrors(df: DataFrame, installer: str = "installer", names=MIRROR_IN
     return df.where(~F.col(installer).isin(*names))
 
 
-def daily_download_counts(log: DataFrame) -> DataFrame:
-    """Downloads per shard day, project, version, Python minor version and installer.
-
-    Rows are counted with repeats; the shard ``day_id`` decides the day, never
-    the timestamp.  NULL project or version forms its own group.
-    """
+def download_rows(log: DataFrame) -> DataFrame:
+    """The kept download log rows as flat group columns (nested fields pruned at the scan)."""
     rows = log.select(
         "day_id",
         F.col("file.project").alias("project"),
@@ -67,7 +63,21 @@ def daily_download_counts(log: DataFrame) -> DataFrame:
         minor_version("details.python").alias("python_version"),
         F.col("details.installer.name").alias("installer"),
     )
-    return exclude_mirrors(rows).groupBy(*DOWNLOAD_GROUP).agg(F.count(F.lit(1)).alias("number_of_downloads"))
+    return exclude_mirrors(rows)
+
+
+def count_downloads(rows: DataFrame) -> DataFrame:
+    """Count kept rows per day, project, version, Python minor version and installer."""
+    return rows.groupBy(*DOWNLOAD_GROUP).agg(F.count(F.lit(1)).alias("number_of_downloads"))
+
+
+def daily_download_counts(log: DataFrame) -> DataFrame:
+    """Downloads per shard day, project, version, Python minor version and installer.
+
+    Rows are counted with repeats; the shard ``day_id`` decides the day, never
+    the timestamp.  NULL project or version forms its own group.
+    """
+    return count_downloads(download_rows(log))
 
 
 def filter_event_types(df: DataFrame, types=ACTIVITY_EVENT_TYPES) -> DataFrame:
@@ -109,13 +119,8 @@ def keep_active_groups(df: DataFrame) -> DataFrame:
     return df.where(positive & F.col("repository").isNotNull() & (F.col("repository") != ""))
 
 
-def daily_repo_activity(log: DataFrame) -> DataFrame:
-    """Forks, commits and closed pull requests per shard day, owner and repository.
-
-    ``user`` is created as a column before grouping, so Spark never reads it as
-    the session user.  Repeated events count each time.
-    """
-    measures = event_measures(filter_event_types(log))
+def sum_activity(measures: DataFrame) -> DataFrame:
+    """Sum event measures per day, owner and repository, keeping active named groups."""
     daily = (
         measures.withColumnRenamed("owner", "user")
         .groupBy(*REPO_GROUP)
@@ -126,3 +131,12 @@ def daily_repo_activity(log: DataFrame) -> DataFrame:
         )
     )
     return keep_active_groups(daily)
+
+
+def daily_repo_activity(log: DataFrame) -> DataFrame:
+    """Forks, commits and closed pull requests per shard day, owner and repository.
+
+    ``user`` is created as a column before grouping, so Spark never reads it as
+    the session user.  Repeated events count each time.
+    """
+    return sum_activity(event_measures(filter_event_types(log)))

@@ -2,13 +2,16 @@
 
 A window ordered over the whole table runs in one task.  Instead the distinct
 keys are range-partitioned on the sort columns, so partition ``i`` holds only
-keys below those of partition ``i + 1``.  That assignment is materialised with
-a reliable checkpoint (range bounds come from sampling and must not change if a
-stage is recomputed), rows are numbered within each partition, and each
-partition's offset is the running total of the sizes of the partitions before
-it.  The offset table has one row per partition, a bound fixed by the number
-of partitions, so it is broadcast.  Ids equal ``rank`` over the global order
-and do not depend on the number of partitions.
+keys below those of partition ``i + 1``, and that assignment is materialised
+with a reliable checkpoint (range bounds come from sampling and must not
+change if a stage is recomputed).  Each partition is then sorted locally and
+its rows numbered in place: ``monotonically_increasing_id`` is the partition
+index in the upper bits and the row's position in the partition in the lower
+33 bits.  A row's id is its position plus the number of rows in all earlier
+partitions.  The table of partition sizes has one row per partition, a bound
+fixed by the partition count, so it is broadcast.  No shuffle follows the
+range partitioning, ids equal ``rank`` over the global order whatever the
+partition count, and the output stays in id order partition by partition.
 """
 
 from __future__ import annotations
@@ -19,26 +22,33 @@ from pyspark.sql import functions as F
 from staryard.sources.fs import work_root
 
 _PART = "_key_part"
+_POS = "_key_pos"
 _OFFSET = "_key_offset"
+_ROW_BITS = 33
 
 
 def sequence_keys(keys: DataFrame, order: list[str], id_col: str, partitions: int | None = None) -> DataFrame:
     """Number the distinct rows of ``keys`` 1..n by ``order`` (binary text order).
 
-    ``keys`` must hold distinct rows with non-NULL ``order`` columns.
+    ``keys`` must hold distinct rows with non-NULL ``order`` columns.  The
+    result is range-partitioned and sorted by ``order`` (so also by id).
     """
     spark = keys.sparkSession
     work_root(spark)  # make sure a checkpoint folder is set
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = keys.repartitionByRange(n, *order).checkpoint(eager=True)
+    placed = ranged.sortWithinPartitions(*order).withColumn("_mono", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("_mono", _ROW_BITS).cast("int").alias(_PART),
+        (F.col("_mono") - F.shiftleft(F.shiftright("_mono", _ROW_BITS), _ROW_BITS)).alias(_POS),
+    ).drop("_mono")
+    sizes = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    within = Window.partitionBy(_PART).orderBy(*order)
-    numbered = ranged.join(F.broadcast(offsets), _PART).withColumn(
-        id_col, (F.col(_OFFSET) + F.row_number().over(within)).cast("int")
+    numbered = placed.join(F.broadcast(offsets), _PART).withColumn(
+        id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("int")
     )
-    return numbered.drop(_PART, _OFFSET)
+    return numbered.drop(_PART, _POS, _OFFSET)
 
 
 def dense_keys(df: DataFrame, order: list[str], id_col: str) -> DataFrame:

@@ -18,7 +18,7 @@ and repository marts of the same version.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,9 @@ PROJECT_TABLES = ["python_repo_activity", "project_activity", "project_activity_
 
 PARTITIONED = {"download_counts", "repo_activity", "project_activity"}
 
+# Dimensions whose key assignment already leaves them in id order.
+IN_ID_ORDER = {"project", "repo"}
+
 # Required columns of the raw tables (the load's not-null rules).
 RAW_DOWNLOAD_REQUIRED = ["day_id", "project", "project_version", "number_of_downloads"]
 RAW_ACTIVITY_REQUIRED = ["day_id", "repo"]
@@ -51,14 +54,18 @@ class Version:
 
     spark: SparkSession
     path: str
+    _tables: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        df = publish.read_published(self.spark, self.path, name)
-        if name in PARTITIONED:
-            # Partition columns come back last; restore the stored column order.
-            cols = [c for c in df.columns if c != "day_fk"]
-            df = df.select("day_fk", *cols)
-        return df
+        """A stored table; the file listing is done once per table and version."""
+        if name not in self._tables:
+            df = publish.read_published(self.spark, self.path, name)
+            if name in PARTITIONED:
+                # Partition columns come back last; restore the stored column order.
+                cols = [c for c in df.columns if c != "day_fk"]
+                df = df.select("day_fk", *cols)
+            self._tables[name] = df
+        return self._tables[name]
 
 
 def _store(name: str, df: DataFrame, path: str) -> None:
@@ -71,7 +78,9 @@ def _store(name: str, df: DataFrame, path: str) -> None:
         write_columnar(df, target)
     else:
         key = {"day": "day_id"}.get(name, f"{name}_id")
-        if key in df.columns:
+        if name in IN_ID_ORDER:
+            df.write.parquet(target)
+        elif key in df.columns:
             write_sorted(df, target, [key])
         else:
             df.write.parquet(target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from staryard.sources.tables import (
     REPO_ACTIVITY_EXTRACT,
     REPO_EVENT_LOG,
     read_table,
+    require_days,
 )
 
 DOWNLOAD_COLUMNS = ["day_id", "project", "project_version", "python_version", "installer", "number_of_downloads"]
@@ -26,18 +29,40 @@ REPO_COLUMNS = ["day_id", "user", "repository", "number_of_forks", "number_of_co
                 "number_of_closed_pull_requests"]
 
 
-def new_download_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily download counts of the log days not yet landed."""
-    log = read_table(spark, tables_dir, DOWNLOAD_LOG)
-    landed = read_table(spark, tables_dir, DOWNLOAD_EXTRACT).select("day_id").distinct()
-    return extract.daily_download_counts(log.join(landed, "day_id", "left_anti")).select(*DOWNLOAD_COLUMNS)
+# Shard days an extract run is asked for.
+EXTRACT_FIRST_DAY = dt.date(2024, 2, 27)
+EXTRACT_LAST_DAY = dt.date(2024, 3, 12)
+
+
+def _landed_days(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    # One row per landed day: bounded by the calendar, not by the data volume.
+    return read_table(spark, tables_dir, table).select("day_id").distinct()
 
 
-def new_repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily repository activity of the log days not yet landed."""
-    log = read_table(spark, tables_dir, REPO_EVENT_LOG)
-    landed = read_table(spark, tables_dir, REPO_ACTIVITY_EXTRACT).select("day_id").distinct()
-    return extract.daily_repo_activity(log.join(landed, "day_id", "left_anti")).select(*REPO_COLUMNS)
+def new_download_counts(spark: SparkSession, tables_dir: str, first: dt.date = EXTRACT_FIRST_DAY,
+                        last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = True) -> DataFrame:
+    """Daily download counts of the requested log days not yet landed.
+
+    Only the shards of the range are scanned (the day predicate is pushed into
+    the scan); the nested fields are projected before the anti-join so that
+    only they are read.  A missing log day is tolerated unless
+    ``allow_missing`` is False.
+    """
+    log = require_days(spark, read_table(spark, tables_dir, DOWNLOAD_LOG), first, last, allow_missing)
+    rows = extract.download_rows(log).join(_landed_days(spark, tables_dir, DOWNLOAD_EXTRACT), "day_id", "left_anti")
+    return extract.count_downloads(rows).select(*DOWNLOAD_COLUMNS)
+
+
+def new_repo_activity(spark: SparkSession, tables_dir: str, first: dt.date = EXTRACT_FIRST_DAY,
+                      last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = False) -> DataFrame:
+    """Daily repository activity of the requested log days not yet landed.
+
+    A missing repository-event day stops the extract unless ``allow_missing``.
+    """
+    log = require_days(spark, read_table(spark, tables_dir, REPO_EVENT_LOG), first, last, allow_missing)
+    measures = extract.event_measures(extract.filter_event_types(log))
+    fresh = measures.join(_landed_days(spark, tables_dir, REPO_ACTIVITY_EXTRACT), "day_id", "left_anti")
+    return extract.sum_activity(fresh).select(*REPO_COLUMNS)
 
 
 # Daily counts of a log as DuckDB SQL, over every log day.
