@@ -14,7 +14,7 @@ from staryard.operators import extract
 from staryard.operators import facts
 from staryard.queries.marts import report_from_tables
 from staryard.sources.fs import new_run_dir
-from staryard.sources.landing import export_daily_tsv, read_daily_tsv
+from staryard.sources.landing import days_to_land, export_daily_tsv, read_daily_tsv
 from staryard.sources.tables import (
     DOWNLOAD_EXTRACT,
     DOWNLOAD_LOG,
@@ -39,27 +39,38 @@ def _landed_days(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return read_table(spark, tables_dir, table).select("day_id").distinct()
 
 
+def _range_days(first: dt.date, last: dt.date) -> list[int]:
+    n = (last - first).days + 1
+    return [int((first + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(max(n, 0))]
+
+
 def new_download_counts(spark: SparkSession, tables_dir: str, first: dt.date = EXTRACT_FIRST_DAY,
-                        last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = True) -> DataFrame:
+                        last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = True,
+                        days: list[int] | None = None) -> DataFrame:
     """Daily download counts of the requested log days not yet landed.
 
-    Only the shards of the range are scanned (the day predicate is pushed into
-    the scan); the nested fields are projected before the anti-join so that
-    only they are read.  A missing log day is tolerated unless
-    ``allow_missing`` is False.
+    Only the shards of the range (or of ``days``) are scanned, the day
+    predicate being pushed into the scan; the nested fields are projected
+    before the anti-join so that only they are read.  A missing log day is
+    tolerated unless ``allow_missing`` is False.
     """
     log = require_days(spark, read_table(spark, tables_dir, DOWNLOAD_LOG), first, last, allow_missing)
+    if days is not None:
+        log = log.where(F.col("day_id").isin(days))
     rows = extract.download_rows(log).join(_landed_days(spark, tables_dir, DOWNLOAD_EXTRACT), "day_id", "left_anti")
     return extract.count_downloads(rows).select(*DOWNLOAD_COLUMNS)
 
 
 def new_repo_activity(spark: SparkSession, tables_dir: str, first: dt.date = EXTRACT_FIRST_DAY,
-                      last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = False) -> DataFrame:
+                      last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = False,
+                      days: list[int] | None = None) -> DataFrame:
     """Daily repository activity of the requested log days not yet landed.
 
     A missing repository-event day stops the extract unless ``allow_missing``.
     """
     log = require_days(spark, read_table(spark, tables_dir, REPO_EVENT_LOG), first, last, allow_missing)
+    if days is not None:
+        log = log.where(F.col("day_id").isin(days))
     measures = extract.event_measures(extract.filter_event_types(log))
     fresh = measures.join(_landed_days(spark, tables_dir, REPO_ACTIVITY_EXTRACT), "day_id", "left_anti")
     return extract.sum_activity(fresh).select(*REPO_COLUMNS)
@@ -113,14 +124,18 @@ ORDER BY d.day_id DESC LIMIT 10
 """
 
 
-def extract_download_counts(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Land the daily download counts of every new log day; returns the landed rows.
+def extract_download_counts(spark: SparkSession, tables_dir: str, landing_root: str | None = None,
+                            first: dt.date = EXTRACT_FIRST_DAY, last: dt.date = EXTRACT_LAST_DAY) -> DataFrame:
+    """Land the daily download counts of every new log day of the range; returns the landed rows.
 
-    One gzip TSV with a header per day at ``YYYY/MM/DD/pypi/downloads-v2.csv.gz``;
-    days whose file exists are skipped, so a rerun writes nothing new.
+    One gzip TSV with a header per day at ``YYYY/MM/DD/pypi/downloads-v2.csv.gz``.
+    Days whose file exists are left out before the log is scanned, so a rerun
+    reads and writes nothing new.
     """
     root = landing_root or new_run_dir(spark, "landing")
-    export_daily_tsv(spark, new_download_counts(spark, tables_dir), root, DOWNLOAD_FILE)
+    days = days_to_land(spark, root, DOWNLOAD_FILE, _range_days(first, last))
+    counts = new_download_counts(spark, tables_dir, first, last, days=days)
+    export_daily_tsv(spark, counts, root, DOWNLOAD_FILE, days=days)
     return landed_download_rows(spark, root)
 
 
@@ -136,13 +151,16 @@ def landed_download_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_daily_tsv(spark, f"{root}/*/*/*/{DOWNLOAD_FILE}", schema).select(*DOWNLOAD_COLUMNS)
 
 
-def extract_repo_activity(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
-    """Land the daily repository activity of every new log day; returns the landed rows.
+def extract_repo_activity(spark: SparkSession, tables_dir: str, landing_root: str | None = None,
+                          first: dt.date = EXTRACT_FIRST_DAY, last: dt.date = EXTRACT_LAST_DAY) -> DataFrame:
+    """Land the daily repository activity of every new log day of the range; returns the landed rows.
 
     One gzip TSV with a header per day at ``YYYY/MM/DD/github/repo-activity-v1.csv.gz``.
     """
     root = landing_root or new_run_dir(spark, "landing")
-    export_daily_tsv(spark, new_repo_activity(spark, tables_dir), root, REPO_ACTIVITY_FILE)
+    days = days_to_land(spark, root, REPO_ACTIVITY_FILE, _range_days(first, last))
+    activity = new_repo_activity(spark, tables_dir, first, last, days=days)
+    export_daily_tsv(spark, activity, root, REPO_ACTIVITY_FILE, days=days)
     return landed_repo_rows(spark, root)
 
 

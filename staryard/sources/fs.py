@@ -80,8 +80,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables a job writes, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage all executors share.  Only when it
-    is unset (a local session) is a local folder chosen and set.
+    On a cluster this setting names storage all executors share, and a job
+    fails rather than write to a machine-local folder.  Only a local session
+    with the setting unset gets a local folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -89,10 +90,12 @@ def work_root(spark: SparkSession) -> str:
         conf = spark.conf.get("spark.checkpoint.dir", None)
         if conf:
             sc.setCheckpointDir(conf)
-        else:
+        elif sc.master.startswith("local"):
             import tempfile
 
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="staryard-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         current = sc.getCheckpointDir()
     return current
 

@@ -41,6 +41,11 @@ def landed_file(root: str, day_id: int, file_name: str) -> str:
     return f"{root.rstrip('/')}/{day_folder(day_id)}/{file_name}"
 
 
+def days_to_land(spark: SparkSession, root: str, file_name: str, days: list[int]) -> list[int]:
+    """The days of ``days`` whose landed file does not exist yet (one metadata check per day)."""
+    return sorted(d for d in days if not fs.exists(spark, landed_file(root, d, file_name)))
+
+
 def export_daily_tsv(
     spark: SparkSession,
     df: DataFrame,
@@ -48,16 +53,21 @@ def export_daily_tsv(
     file_name: str,
     header: list[str] | None = None,
     empty_as_blank: bool = False,
+    days: list[int] | None = None,
 ) -> list[int]:
     """Land the rows of each new day as ``root/YYYY/MM/DD/file_name``; returns the days written.
 
-    ``header`` renames the columns in the header line (columns bind by
-    position when read back).  NULL is written as an empty field and empty
-    text as ``""``, unless ``empty_as_blank`` writes both as an empty field.
-    The candidate days are read from the data (one small row per day).
+    ``days`` lists the candidate days when the caller knows them (so the rows
+    are computed once, by the write); otherwise they are read from ``df``
+    (one small row per day).  Days whose file exists are skipped, and a day
+    without rows gets no file.  ``header`` renames the columns in the header
+    line (columns bind by position when read back).  NULL is written as an
+    empty field and empty text as ``""``, unless ``empty_as_blank`` writes
+    both as an empty field.
     """
-    days = [r["day_id"] for r in df.select("day_id").distinct().collect()]
-    new_days = sorted(d for d in days if not fs.exists(spark, landed_file(root, d, file_name)))
+    if days is None:
+        days = [r["day_id"] for r in df.select("day_id").distinct().collect()]
+    new_days = days_to_land(spark, root, file_name, days)
     if not new_days:
         return []
     out = df.where(F.col("day_id").isin(new_days))
@@ -77,12 +87,16 @@ def export_daily_tsv(
     if empty_as_blank:
         writer = writer.option("emptyValue", "")
     writer.csv(staging)
+    written = []
     for day in new_days:
         parts = fs.list_files(spark, f"{staging}/_day={day}", ".csv.gz")
+        if not parts:
+            continue
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for day {day}, found {len(parts)}")
         fs.rename(spark, parts[0], landed_file(root, day, file_name))
-    return new_days
+        written.append(day)
+    return written
 
 
 def path_day(path: Column) -> Column:
