@@ -63,12 +63,19 @@ def slice_equal(df: DataFrame, column: str, value) -> DataFrame:
 
 def download_counts_data_set(fact: DataFrame, calendar: DataFrame, versions: DataFrame, projects: DataFrame,
                              installers: DataFrame, pythons: DataFrame) -> DataFrame:
-    """Flat download table: one row per fact row whose day is in the calendar."""
+    """Flat download table: one row per fact row whose day is in the calendar.
+
+    The version-to-project hierarchy is resolved among the dimensions first,
+    so the fact meets one combined version table and is shuffled once; the
+    calendar and the smallint dimensions are broadcast (bounded sizes).
+    """
     days = F.broadcast(calendar.select(F.col("day_id").alias("day_fk"), "_date"))
+    hierarchy = versions.join(projects.withColumnRenamed("project_id", "project_fk"), "project_fk").select(
+        F.col("project_version_id").alias("project_version_fk"), "project_fk", "project_name", "project_version_name"
+    )
     out = (
         fact.join(days, "day_fk")
-        .join(versions.withColumnRenamed("project_version_id", "project_version_fk"), "project_version_fk")
-        .join(projects.withColumnRenamed("project_id", "project_fk"), "project_fk")
+        .join(hierarchy, "project_version_fk")
         .join(F.broadcast(installers.withColumnRenamed("installer_id", "installer_fk")), "installer_fk")
         .join(F.broadcast(pythons.withColumnRenamed("python_version_id", "python_version_fk")), "python_version_fk")
     )

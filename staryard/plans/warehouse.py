@@ -18,6 +18,8 @@ and repository marts of the same version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +70,21 @@ class Version:
         return self._tables[name]
 
 
+def run_concurrently(*steps: Callable[[], None]) -> None:
+    """Run independent write steps as concurrent Spark jobs and wait for all of them.
+
+    Each step submits its own jobs from its own thread, so the scheduler can
+    run the stages of independent tables side by side; the first failure is
+    raised once every step has finished.
+    """
+    if not steps:
+        return
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 def _store(name: str, df: DataFrame, path: str) -> None:
     target = f"{path}/{name}"
     if name in PARTITIONED:
@@ -88,15 +105,23 @@ def _store(name: str, df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- download mart
 
-def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettings, path: str) -> None:
+def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettings, path: str,
+                        with_calendar: bool = True) -> None:
     """Write calendar, download dimensions, fact, data set and attribute table under ``path``."""
     v = Version(spark, path)
-    _store("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
-    _store("project", dims.dim_project(raw), path)
-    keyed = dims.project_versions(raw, v.table("project"))
-    _store("project_version", dims.dim_project_version(keyed), path)
-    _store("installer", dims.dim_installer(raw), path)
-    _store("python_version", dims.dim_python_version(raw), path)
+    if with_calendar:
+        _store("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
+
+    def projects_and_versions() -> None:
+        _store("project", dims.dim_project(raw), path)
+        keyed = dims.project_versions(raw, v.table("project"))
+        _store("project_version", dims.dim_project_version(keyed), path)
+
+    run_concurrently(
+        projects_and_versions,
+        lambda: _store("installer", dims.dim_installer(raw), path),
+        lambda: _store("python_version", dims.dim_python_version(raw), path),
+    )
     stored_versions = v.table("project_version").join(
         v.table("project").select(F.col("project_id").alias("project_fk"), F.col("project_name").alias("project")),
         "project_fk",
@@ -259,6 +284,24 @@ def audit_report(spark: SparkSession, path: str, tables: list[str], raw: DataFra
 
 # -------------------------------------------------------------------- publish
 
+def write_all(spark: SparkSession, raw: DataFrame | None, raw_activity: DataFrame | None,
+              settings: RunSettings, path: str) -> None:
+    """Write every mart the raw tables allow under ``path``.
+
+    The calendar goes first; the download and repository marts are
+    independent and are written concurrently; the merged mart reads both.
+    """
+    _store("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
+    steps = []
+    if raw is not None:
+        steps.append(lambda: write_download_mart(spark, raw, settings, path, with_calendar=False))
+    if raw_activity is not None:
+        steps.append(lambda: write_repo_mart(spark, raw_activity, settings, path, with_calendar=False))
+    run_concurrently(*steps)
+    if raw is not None and raw_activity is not None:
+        write_project_mart(spark, path)
+
+
 def build_and_publish(spark: SparkSession, root: str, raw: DataFrame | None, raw_activity: DataFrame | None,
                       settings: RunSettings = DEFAULT_RUN) -> Version:
     """Build whichever marts the raw tables allow, audit them, and publish them as one version.
@@ -274,12 +317,7 @@ def build_and_publish(spark: SparkSession, root: str, raw: DataFrame | None, raw
         tables += PROJECT_TABLES
 
     def write_tables(path: str) -> None:
-        if raw is not None:
-            write_download_mart(spark, raw, settings, path)
-        if raw_activity is not None:
-            write_repo_mart(spark, raw_activity, settings, path, with_calendar=raw is None)
-        if raw is not None and raw_activity is not None:
-            write_project_mart(spark, path)
+        write_all(spark, raw, raw_activity, settings, path)
 
     def audit(path: str) -> DataFrame:
         return audit_report(spark, path, tables, raw, raw_activity)

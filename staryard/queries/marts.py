@@ -334,9 +334,7 @@ def _write_warehouse(spark: SparkSession, tables_dir: str, name: str,
     raw = read_raw_downloads(spark, tables_dir)
     act = read_raw_repo_activity(spark, tables_dir)
     path = publish.new_version(spark, new_run_dir(spark, name))
-    wh.write_download_mart(spark, raw, settings, path)
-    wh.write_repo_mart(spark, act, settings, path, with_calendar=False)
-    wh.write_project_mart(spark, path)
+    wh.write_all(spark, raw, act, settings, path)
     return wh.Version(spark, path), raw, act
 
 
