@@ -1,6 +1,7 @@
 """Column expressions used across the warehouse (all JVM-side built-ins)."""
 
 from staryard.functions.columns import (
+    checked_cast,
     checked_int,
     checked_short,
     day_chunk,
@@ -18,6 +19,7 @@ from staryard.functions.columns import (
 )
 
 __all__ = [
+    "checked_cast",
     "checked_int",
     "checked_short",
     "day_chunk",

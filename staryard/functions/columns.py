@@ -58,20 +58,32 @@ def json_integer(c: Column | str, path: str) -> Column:
     return F.get_json_object(_col(c), path).try_cast("bigint")
 
 
-def checked_int(c: Column | str, what: str = "value") -> Column:
-    """Narrow to int, failing the job on overflow whatever the ANSI setting."""
+# Value range of each narrowing cast.
+_RANGES = {"int": (INT_MIN, INT_MAX), "smallint": (SHORT_MIN, SHORT_MAX)}
+
+
+def checked_cast(c: Column | str, to: str, what: str = "value") -> Column:
+    """Cast to ``int`` or ``smallint``, failing the job on overflow whatever the ANSI setting.
+
+    Other target types (such as ``string`` for ids shown as text) cast plainly.
+    """
     c = _col(c)
-    return F.when(c.isNull() | c.between(INT_MIN, INT_MAX), c.cast("int")).otherwise(
-        F.raise_error(F.concat(F.lit(f"{what} exceeds the int range: "), c.cast("string")))
+    if to not in _RANGES:
+        return c.cast(to)
+    lo, hi = _RANGES[to]
+    return F.when(c.isNull() | c.between(lo, hi), c.cast(to)).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} exceeds the {to} range: "), c.cast("string")))
     )
 
 
+def checked_int(c: Column | str, what: str = "value") -> Column:
+    """Narrow to int, failing the job on overflow."""
+    return checked_cast(c, "int", what)
+
+
 def checked_short(c: Column | str, what: str = "key") -> Column:
     """Narrow to smallint, failing the job on overflow."""
-    c = _col(c)
-    return F.when(c.isNull() | c.between(SHORT_MIN, SHORT_MAX), c.cast("smallint")).otherwise(
-        F.raise_error(F.concat(F.lit(f"{what} exceeds the smallint range: "), c.cast("string")))
-    )
+    return checked_cast(c, "smallint", what)
 
 
 def day_key(c: Column | str) -> Column:

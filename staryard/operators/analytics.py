@@ -17,6 +17,11 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") ->
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def latest_rows(df: DataFrame, by: str, n: int) -> DataFrame:
+    """The ``n`` rows with the largest ``by`` (planned as a per-partition top-n)."""
+    return df.orderBy(F.col(by).desc()).limit(n)
+
+
 def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group by ``order`` with ``rank`` 1..k.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staryard.functions import day_date
+from staryard.operators.facts import snowflake_join, star_join
 
 # Column name -> stored label of the three data sets.
 DOWNLOAD_LABELS = {
@@ -69,16 +70,16 @@ def download_counts_data_set(fact: DataFrame, calendar: DataFrame, versions: Dat
     so the fact meets one combined version table and is shuffled once; the
     calendar and the smallint dimensions are broadcast (bounded sizes).
     """
-    days = F.broadcast(calendar.select(F.col("day_id").alias("day_fk"), "_date"))
-    hierarchy = versions.join(projects.withColumnRenamed("project_id", "project_fk"), "project_fk").select(
-        F.col("project_version_id").alias("project_version_fk"), "project_fk", "project_name", "project_version_name"
-    )
-    out = (
-        fact.join(days, "day_fk")
-        .join(hierarchy, "project_version_fk")
-        .join(F.broadcast(installers.withColumnRenamed("installer_id", "installer_fk")), "installer_fk")
-        .join(F.broadcast(pythons.withColumnRenamed("python_version_id", "python_version_fk")), "python_version_fk")
+    days = F.broadcast(calendar.select("day_id", "_date"))
+    with_days = star_join(fact, [(days, "day_fk", "day_id")])
+    with_versions = snowflake_join(
+        with_days, "project_version_fk",
+        [(versions, "project_version_id", "project_fk"), (projects, "project_id", None)],
     )
+    out = star_join(with_versions, [
+        (F.broadcast(installers), "installer_fk", "installer_id"),
+        (F.broadcast(pythons), "python_version_fk", "python_version_id"),
+    ])
     return out.select(
         F.col("_date").alias("download_date"),
         F.col("project_fk").cast("string").alias("project_id"),
@@ -92,8 +93,8 @@ def download_counts_data_set(fact: DataFrame, calendar: DataFrame, versions: Dat
 
 def repo_activity_data_set(fact: DataFrame, calendar: DataFrame, repos: DataFrame) -> DataFrame:
     """Flat repository activity table: one row per fact row whose day is in the calendar."""
-    days = F.broadcast(calendar.select(F.col("day_id").alias("day_fk"), "_date"))
-    out = fact.join(days, "day_fk").join(repos.withColumnRenamed("repo_id", "repo_fk"), "repo_fk")
+    days = F.broadcast(calendar.select("day_id", "_date"))
+    out = star_join(fact, [(days, "day_fk", "day_id"), (repos, "repo_fk", "repo_id")])
     return out.select(
         F.col("_date").alias("activity_date"),
         F.col("repo_fk").cast("string").alias("repo_id"),
@@ -107,8 +108,8 @@ def repo_activity_data_set(fact: DataFrame, calendar: DataFrame, repos: DataFram
 
 def project_activity_data_set(fact: DataFrame, calendar: DataFrame, projects: DataFrame) -> DataFrame:
     """Flat merged table: one row per merged fact row whose day is in the calendar."""
-    days = F.broadcast(calendar.select(F.col("day_id").alias("day_fk"), "_date"))
-    out = fact.join(days, "day_fk").join(projects.withColumnRenamed("project_id", "project_fk"), "project_fk")
+    days = F.broadcast(calendar.select("day_id", "_date"))
+    out = star_join(fact, [(days, "day_fk", "day_id"), (projects, "project_fk", "project_id")])
     return out.select(
         F.col("_date").alias("activity_date"),
         F.col("project_fk").cast("string").alias("project_id"),

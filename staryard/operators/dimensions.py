@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staryard.config import UNKNOWN_INSTALLER, UNKNOWN_PYTHON_VERSION
-from staryard.functions import checked_short, empty_as_null, owner_or_unknown
+from staryard.config import UNKNOWN_INSTALLER, UNKNOWN_OWNER, UNKNOWN_PYTHON_VERSION
+from staryard.functions import checked_short, empty_as_null, label_or_unknown
 from staryard.operators.keys import sequence_keys
 from staryard.sources.tables import day_range_ids
 
@@ -32,6 +32,16 @@ def distinct_members(df: DataFrame, columns: list[str], drop_null: bool = True)
     return out.distinct()
 
 
+def distinct_project_versions(raw: DataFrame) -> DataFrame:
+    """Distinct (project, version) pairs over all history.
+
+    One ``distinct``: Spark removes repeats inside each task first and then
+    once more after the shuffle, so every pair crosses the network at most
+    once per task.
+    """
+    return distinct_members(raw, ["project", "project_version"])
+
+
 def project_versions(raw: DataFrame, projects: DataFrame) -> DataFrame:
     """Distinct (project, version) pairs with both keys.
 
@@ -39,7 +49,7 @@ def project_versions(raw: DataFrame, projects: DataFrame) -> DataFrame:
     numbered by project then version) and ``project_id`` (the project's id in
     ``projects``, the project dimension).
     """
-    pairs = distinct_members(raw, ["project", "project_version"])
+    pairs = distinct_project_versions(raw)
     versions = sequence_keys(pairs, ["project", "project_version"], "project_version_id")
     parents = projects.select(F.col("project_name").alias("project"), "project_id")
     return versions.join(parents, "project")
@@ -93,9 +103,14 @@ def dim_python_version(raw: DataFrame) -> DataFrame:
     )
 
 
+def fill_unknown(df: DataFrame, column: str, label: str) -> DataFrame:
+    """Replace a NULL or empty ``column`` with ``label``; rows are not re-aggregated."""
+    return df.withColumn(column, label_or_unknown(column, label))
+
+
 def with_owner(raw_activity: DataFrame) -> DataFrame:
     """Raw activity with ``user`` replaced by its owner label (``Unknown`` for NULL or '')."""
-    return raw_activity.withColumn("user", owner_or_unknown("user"))
+    return fill_unknown(raw_activity, "user", UNKNOWN_OWNER)
 
 
 def dim_repo(raw_activity: DataFrame) -> DataFrame:

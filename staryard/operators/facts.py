@@ -111,6 +111,34 @@ def project_download_totals(raw: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def remap_fact(fact: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
+    """Keep the fact rows whose ``key`` has a mapping and attach the mapped keys."""
+    return fact.join(mapping, key)
+
+
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Inner-join a fact to its direct dimensions, given as (dimension, fact key, dimension key)."""
+    out = fact
+    for dim, fk, pk in dims:
+        out = out.join(dim.withColumnRenamed(pk, fk), fk)
+    return out
+
+
+def snowflake_join(fact: DataFrame, fk: str, chain: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Follow a dimension hierarchy from a fact (for example version, then project).
+
+    ``chain`` lists (dimension, its key, its key into the next level); the
+    last level's link is ignored.  The levels are joined among themselves
+    first, so the fact, by far the largest side, is shuffled once.
+    """
+    first, first_pk, link = chain[0]
+    levels = first.withColumnRenamed(first_pk, fk)
+    for dim, pk, next_link in chain[1:]:
+        levels = levels.join(dim.withColumnRenamed(pk, link), link)
+        link = next_link
+    return fact.join(levels, fk)
+
+
 def drill_across(downloads: DataFrame, activity: DataFrame) -> DataFrame:
     """Join the two day-and-project facts; downloads drive, activity-only days are dropped."""
     return downloads.join(activity, ["day_id", "project_id"], "left")

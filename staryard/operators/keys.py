@@ -51,7 +51,7 @@ def sequence_keys(keys: DataFrame, order: list[str], id_col: str, partitions: in
     return numbered.drop(_PART, _POS, _OFFSET)
 
 
-def dense_keys(df: DataFrame, order: list[str], id_col: str) -> DataFrame:
+def dense_rank_keys(df: DataFrame, order: list[str], id_col: str) -> DataFrame:
     """``dense_rank`` of ``order`` over all rows of ``df``: distinct values numbered, joined back."""
     numbered = sequence_keys(df.select(*order).distinct(), order, id_col)
     return df.join(numbered, order)

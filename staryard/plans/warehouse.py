@@ -175,7 +175,7 @@ def project_activity_from_fact(fact: DataFrame, repos: DataFrame, projects: Data
     mapping = facts.match_by_name(repos, projects).join(
         repos.select(F.col("repo_id").alias("repo_fk"), "repo_name", "user_name"), ["repo_name", "user_name"]
     )
-    named = per_repo.join(mapping.select("repo_fk", F.col("project_id").alias("project_fk")), "repo_fk")
+    named = facts.remap_fact(per_repo, mapping.select("repo_fk", F.col("project_id").alias("project_fk")), "repo_fk")
     return named.groupBy("day_fk", "project_fk").agg(
         *[checked_int(F.sum(m), m).alias(m) for m in facts.ACTIVITY]
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staryard.config import DEFAULT_RUN, RunSettings
 from staryard.operators import datasets as ds
+from staryard.operators.analytics import latest_rows
 from staryard.operators import dimensions as dims
 from staryard.operators import quality as q
 from staryard.plans import warehouse as wh
@@ -295,7 +296,7 @@ def report_from_tables(fact: DataFrame, calendar: DataFrame, projects: DataFrame
         F.col("project_id").alias("project_fk"), "project_name")
     rows = fact.join(F.broadcast(one), "project_fk").join(
         F.broadcast(calendar.select(F.col("day_id").alias("day_fk"), "_date")), "day_fk")
-    return rows.orderBy(F.col("_date").desc()).limit(n).select(
+    return latest_rows(rows, "_date", n).select(
         "_date", "project_name", "number_of_downloads", "number_of_forks", "number_of_commits",
         "number_of_closed_pull_requests",
     )

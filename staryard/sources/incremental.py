@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staryard.sources import fs
-from staryard.sources.landing import path_day, restore_quoted_empty, tsv_read_options
+from staryard.sources.landing import day_from_path, restore_quoted_empty, tsv_read_options
 
 # Files older than this, relative to the newest file seen, would be skipped by
 # the file stream; a late file with an old modification time must still load.
@@ -35,11 +35,12 @@ def definition_hash(schema: T.StructType, options: dict[str, str]) -> str:
 
 
 def _with_checked_day(df: DataFrame, schema: T.StructType) -> DataFrame:
-    day = path_day(F.col("_metadata.file_path"))
-    checked = F.when(day == F.col("day_id"), F.col("day_id")).otherwise(
+    """Rows keyed by their file's day; a row whose ``day_id`` differs from it fails the load."""
+    with_day = day_from_path(df)
+    checked = F.when(F.col("_path_day") == F.col("day_id"), F.col("_path_day")).otherwise(
         F.raise_error(F.concat(F.lit("row day differs from its file's day: "), F.col("_metadata.file_path")))
     )
-    out = restore_quoted_empty(df.withColumn("_checked_day", checked), schema)
+    out = restore_quoted_empty(with_day.withColumn("_checked_day", checked), schema)
     return out.select(*[c for c in schema.fieldNames() if c != "day_id"], F.col("_checked_day").alias("day_id"))
 
 

@@ -107,6 +107,11 @@ def path_day(path: Column) -> Column:
     ).try_cast("int")
 
 
+def day_from_path(df: DataFrame, column: str = "_path_day") -> DataFrame:
+    """Add each row's day taken from its landed file's ``YYYY/MM/DD/`` path."""
+    return df.withColumn(column, path_day(F.col("_metadata.file_path")))
+
+
 def restore_quoted_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Turn the reader's quoted-empty marker back into ''."""
     return df.select(
@@ -128,5 +133,4 @@ def tsv_read_options() -> dict[str, str]:
 def read_daily_tsv(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
     """Typed batch read of landed files with each row's day taken from its path (``_path_day``)."""
     raw = spark.read.schema(schema).options(**tsv_read_options()).csv(glob)
-    with_path = raw.withColumn("_path_day", path_day(F.col("_metadata.file_path")))
-    return restore_quoted_empty(with_path, schema)
+    return restore_quoted_empty(day_from_path(raw), schema)

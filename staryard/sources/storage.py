@@ -20,6 +20,11 @@ def write_columnar(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
     df.write.mode(mode).option("compression", "zstd").parquet(path)
 
 
+def sort_table(df: DataFrame, keys: list[str]) -> DataFrame:
+    """A table in key order (a distributed range sort)."""
+    return df.orderBy(*keys)
+
+
 def write_sorted(df: DataFrame, path: str, keys: list[str], mode: str = "errorifexists") -> None:
     """Store a dimension in key order, so Parquet min/max statistics skip by id."""
-    df.orderBy(*keys).write.mode(mode).parquet(path)
+    sort_table(df, keys).write.mode(mode).parquet(path)
