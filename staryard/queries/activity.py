@@ -257,3 +257,30 @@ SELECT m.day_id AS day_fk, p.project_id AS project_fk, CAST(m.downloads AS INT)
        CAST(m.closed AS INT) AS number_of_closed_pull_requests, CAST(m.day_id % 11 AS SMALLINT) AS _day_chunk
 FROM m JOIN ({PROJECT_IDS_SQL}) p ON p.project_name = m.project
 """
+
+
+def repo_activity_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and owner: active repositories and forks, commits and closed pull requests over all of them.
+
+    Owner is ``user``, or ``Unknown`` when NULL or empty.  Rows are first
+    reduced per day, owner and repository, so a busy owner is combined inside
+    each task before the shuffle.
+    """
+    act = read_raw_repo_activity(spark, tables_dir)
+    per_repo = act.groupBy("day_id", owner_or_unknown("user").alias("owner"), "repo").agg(
+        *[F.sum(m).alias(m) for m in ACTIVITY]
+    )
+    return per_repo.groupBy("day_id", "owner").agg(
+        F.count("repo").alias("repositories"),
+        F.sum("number_of_forks").alias("forks"),
+        F.sum("number_of_commits").alias("commits"),
+        F.sum("number_of_closed_pull_requests").alias("closed_pull_requests"),
+    )
+
+
+REPO_ACTIVITY_BY_OWNER_SQL = """
+SELECT day_id, coalesce(nullif("user", ''), 'Unknown') AS owner, count(DISTINCT repository) AS repositories,
+       CAST(sum(number_of_forks) AS BIGINT) AS forks, CAST(sum(number_of_commits) AS BIGINT) AS commits,
+       CAST(sum(number_of_closed_pull_requests) AS BIGINT) AS closed_pull_requests
+FROM repo_activity_extract GROUP BY 1, 2
+"""

@@ -132,3 +132,38 @@ REPEATED_EXTRACT_ROWS_SQL = """
 SELECT day_id, project, project_version, python_version, installer, number_of_downloads, count(*) AS copies
 FROM download_extract GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def project_download_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly downloads per project against the previous calendar week, to spot rising projects.
+
+    Weeks start on Monday.  The previous week is matched by date (an
+    equi-join on the week seven days earlier), so a week without downloads is
+    a gap, not a neighbour: ``previous_downloads`` and ``growth`` are NULL
+    when the project had no download in the week before.
+    """
+    from staryard.functions import day_date, week_start
+
+    raw = read_raw_downloads(spark, tables_dir)
+    weekly = raw.groupBy(week_start(day_date("day_id")).alias("week_start"), "project").agg(
+        F.sum("number_of_downloads").alias("downloads")
+    )
+    previous = weekly.select(
+        F.date_add("week_start", 7).alias("week_start"), "project", F.col("downloads").alias("previous_downloads")
+    )
+    joined = weekly.join(previous, ["week_start", "project"], "left")
+    return joined.select(
+        "week_start", "project", "downloads", "previous_downloads",
+        (F.col("downloads") / F.col("previous_downloads") - 1).cast("double").alias("growth"),
+    )
+
+
+PROJECT_DOWNLOAD_GROWTH_SQL = """
+WITH w AS (
+  SELECT CAST(date_trunc('week', strptime(CAST(day_id AS VARCHAR), '%Y%m%d')) AS DATE) AS week_start, project,
+         CAST(sum(number_of_downloads) AS BIGINT) AS downloads
+  FROM download_extract GROUP BY 1, 2)
+SELECT w.week_start, w.project, w.downloads, p.downloads AS previous_downloads,
+       w.downloads / p.downloads - 1 AS growth
+FROM w LEFT JOIN w p ON p.project = w.project AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""

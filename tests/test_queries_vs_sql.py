@@ -14,6 +14,8 @@ CASES = [
     (downloads.versions_per_project, downloads.VERSIONS_PER_PROJECT_SQL),
     (downloads.new_projects_per_day, downloads.NEW_PROJECTS_PER_DAY_SQL),
     (downloads.repeated_extract_rows, downloads.REPEATED_EXTRACT_ROWS_SQL),
+    (downloads.project_download_growth, downloads.PROJECT_DOWNLOAD_GROWTH_SQL),
+    (activity.repo_activity_by_owner, activity.REPO_ACTIVITY_BY_OWNER_SQL),
     (activity.top_repos_by_commits, activity.TOP_REPOS_BY_COMMITS_SQL),
     (activity.daily_activity_totals, activity.DAILY_ACTIVITY_TOTALS_SQL),
     (activity.weekly_project_activity, activity.WEEKLY_PROJECT_ACTIVITY_SQL),
