@@ -133,6 +133,11 @@ def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettin
         v.table("installer"), v.table("python_version"),
     )
     _store("download_counts_data_set", ds.label_columns(data_set, ds.DOWNLOAD_LABELS), path)
+
+
+def write_download_attributes(spark: SparkSession, path: str) -> None:
+    """Attribute table of the stored download data set."""
+    v = Version(spark, path)
     _store("download_counts_attributes",
            ds.attribute_values(v.table("download_counts_data_set"), ds.DOWNLOAD_ATTRIBUTES), path)
 
@@ -149,6 +154,11 @@ def write_repo_mart(spark: SparkSession, raw_activity: DataFrame, settings: RunS
     _store("repo_activity", facts.fact_repo_activity(raw_activity, v.table("repo")), path)
     data_set = ds.repo_activity_data_set(v.table("repo_activity"), v.table("day"), v.table("repo"))
     _store("repo_activity_data_set", ds.label_columns(data_set, ds.REPO_LABELS), path)
+
+
+def write_repo_attributes(spark: SparkSession, path: str) -> None:
+    """Attribute table of the stored repository activity data set."""
+    v = Version(spark, path)
     _store("repo_activity_attributes",
            ds.attribute_values(v.table("repo_activity_data_set"), ds.REPO_ATTRIBUTES), path)
 
@@ -185,15 +195,17 @@ def write_project_mart(spark: SparkSession, path: str) -> None:
     """Merge the stored download and repository marts of ``path`` per day and project."""
     v = Version(spark, path)
     activity = project_activity_from_fact(v.table("repo_activity"), v.table("repo"), v.table("project"))
-    _store("python_repo_activity", activity.select(
-        F.col("day_fk").alias("day_id"), F.col("project_fk").alias("project_id"), *facts.ACTIVITY), path)
     downloads = project_downloads_from_fact(v.table("download_counts"), v.table("project_version"))
-    merged = downloads.join(
-        v.table("python_repo_activity").select(
-            F.col("day_id").alias("day_fk"), F.col("project_id").alias("project_fk"), *facts.ACTIVITY),
-        ["day_fk", "project_fk"], "left",
-    ).select("day_fk", "project_fk", "number_of_downloads", *facts.ACTIVITY, day_chunk("day_fk").alias("_day_chunk"))
-    _store("project_activity", merged, path)
+    merged = facts.drill_across(
+        downloads.withColumnsRenamed({"day_fk": "day_id", "project_fk": "project_id"}),
+        activity.withColumnsRenamed({"day_fk": "day_id", "project_fk": "project_id"}),
+    ).select(F.col("day_id").alias("day_fk"), F.col("project_id").alias("project_fk"), "number_of_downloads",
+             *facts.ACTIVITY, day_chunk("day_id").alias("_day_chunk"))
+    run_concurrently(
+        lambda: _store("python_repo_activity", activity.select(
+            F.col("day_fk").alias("day_id"), F.col("project_fk").alias("project_id"), *facts.ACTIVITY), path),
+        lambda: _store("project_activity", merged, path),
+    )
     data_set = ds.project_activity_data_set(v.table("project_activity"), v.table("day"), v.table("project"))
     _store("project_activity_data_set", ds.label_columns(data_set, ds.PROJECT_LABELS), path)
     _store("project_activity_attributes",
@@ -264,22 +276,49 @@ def foreign_key_checks(v: Version, tables: set[str]) -> list[tuple[str, DataFram
 def audit_report(spark: SparkSession, path: str, tables: list[str], raw: DataFrame | None = None,
                  raw_activity: DataFrame | None = None, raw_names: tuple[str, str] = ("raw_downloads",
                                                                                       "raw_repo_activity")) -> DataFrame:
-    """One violation count per check and target over a stored version: (check, target, violations)."""
+    """One violation count per check and target over a stored version: (check, target, violations).
+
+    Every check is a small aggregation of its own; they run as concurrent
+    Spark jobs and each returns one number, so the report holds one row per
+    check and target (a fixed, small count) whatever the data size.
+    """
     v = Version(spark, path)
     present = set(tables)
-    parts = []
-    nn = not_null_checks(raw, raw_activity, raw_names[0], raw_names[1], "repo")
-    if nn is not None:
-        parts.append(nn.select(F.lit("not_null").alias("check"),
-                               F.concat_ws(".", "table_name", "column_name").alias("target"),
-                               F.col("null_rows").alias("violations")))
-    for name, report in primary_key_checks(v, present):
-        parts.append(_violations("primary_key", name, report, "rows"))
-    for name, report in unique_checks(v, present):
-        parts.append(_violations("unique", name, report, "rows"))
-    for name, report in foreign_key_checks(v, present):
-        parts.append(_violations("foreign_key", name, report, "rows"))
-    return q.union_all(parts)
+    counts: list[tuple[str, str, Callable[[], int]]] = []
+    if raw is not None or raw_activity is not None:
+        nn = not_null_checks(raw, raw_activity, raw_names[0], raw_names[1], "repo")
+        names = [(raw_names[0], c) for c in RAW_DOWNLOAD_REQUIRED] if raw is not None else []
+        names += [(raw_names[1], c) for c in RAW_ACTIVITY_REQUIRED] if raw_activity is not None else []
+        null_rows = {}
+
+        def null_counts() -> None:
+            for r in nn.collect():
+                null_rows[(r["table_name"], r["column_name"])] = r["null_rows"]
+
+        counts.append(("", "", null_counts))
+    else:
+        names, null_rows = [], {}
+
+    def total(report: DataFrame) -> Callable[[], int]:
+        return lambda: report.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+
+    checks = [("primary_key", n, r) for n, r in primary_key_checks(v, present)]
+    checks += [("unique", n, r) for n, r in unique_checks(v, present)]
+    checks += [("foreign_key", n, r) for n, r in foreign_key_checks(v, present)]
+    results: dict[tuple[str, str], int] = {}
+
+    def run(item) -> None:
+        check, target, fn = item
+        value = fn()
+        if check:
+            results[(check, target)] = int(value)
+
+    items = counts + [(c, t, total(r)) for c, t, r in checks]
+    with ThreadPoolExecutor(max_workers=min(8, len(items))) as pool:
+        list(pool.map(run, items))
+    rows = [("not_null", f"{t}.{c}", int(null_rows[(t, c)])) for t, c in names]
+    rows += [(c, t, results[(c, t)]) for c, t, _ in checks]
+    return spark.createDataFrame(rows, "check string, target string, violations bigint")
 
 
 # -------------------------------------------------------------------- publish
@@ -298,8 +337,15 @@ def write_all(spark: SparkSession, raw: DataFrame | None, raw_activity: DataFram
     if raw_activity is not None:
         steps.append(lambda: write_repo_mart(spark, raw_activity, settings, path, with_calendar=False))
     run_concurrently(*steps)
+    # Attribute tables read only their data set, so they run beside the merge.
+    finals = []
+    if raw is not None:
+        finals.append(lambda: write_download_attributes(spark, path))
+    if raw_activity is not None:
+        finals.append(lambda: write_repo_attributes(spark, path))
     if raw is not None and raw_activity is not None:
-        write_project_mart(spark, path)
+        finals.append(lambda: write_project_mart(spark, path))
+    run_concurrently(*finals)
 
 
 def build_and_publish(spark: SparkSession, root: str, raw: DataFrame | None, raw_activity: DataFrame | None,
