@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staryard.functions import day_date
 from staryard.operators.facts import snowflake_join, star_join
 
 # Column name -> stored label of the three data sets.
@@ -134,7 +133,3 @@ def attribute_values(data_set: DataFrame, attributes: list[str]) -> DataFrame:
         .groupBy("attribute", "value")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-
-
-def with_date(df: DataFrame, day_col: str = "day_id", out: str = "_date") -> DataFrame:
-    return df.withColumn(out, day_date(day_col))

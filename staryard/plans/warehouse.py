@@ -214,12 +214,6 @@ def write_project_mart(spark: SparkSession, path: str) -> None:
 
 # ---------------------------------------------------------------------- audit
 
-def _violations(check: str, target: str, report: DataFrame, count_col: str) -> DataFrame:
-    return report.agg(F.coalesce(F.sum(count_col), F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(check).alias("check"), F.lit(target).alias("target"), "violations"
-    )
-
-
 def not_null_checks(raw: DataFrame | None, raw_activity: DataFrame | None,
                     download_name: str = "download_extract", activity_name: str = "repo_activity_extract",
                     activity_repo_label: str = "repository") -> DataFrame | None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staryard.functions import checked_int, owner_or_unknown, week_start
+from staryard.functions import owner_or_unknown, week_start
 from staryard.operators import dimensions as dims
 from staryard.operators import facts
 from staryard.operators.analytics import top_k

@@ -292,7 +292,7 @@ def report_from_tables(fact: DataFrame, calendar: DataFrame, projects: DataFrame
     The project filter is applied to the project dimension first, so the fact
     join keeps one project's rows; the final sort is a top-n.
     """
-    one = projects.where(F.col("project_name") == F.lit(project)).select(
+    one = ds.slice_equal(projects, "project_name", project).select(
         F.col("project_id").alias("project_fk"), "project_name")
     rows = fact.join(F.broadcast(one), "project_fk").join(
         F.broadcast(calendar.select(F.col("day_id").alias("day_fk"), "_date")), "day_fk")

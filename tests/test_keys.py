@@ -34,3 +34,13 @@ def test_two_column_order(spark):
     pairs = spark.createDataFrame([("b", "1"), ("a", "2"), ("a", "10"), ("B", "9")], "p string, v string")
     got = {tuple(r) for r in sequence_keys(pairs, ["p", "v"], "id", partitions=2).collect()}
     assert got == {("B", "9", 1), ("a", "10", 2), ("a", "2", 3), ("b", "1", 4)}
+
+
+def test_rank_and_dense_rank_keys(spark):
+    from staryard.operators.keys import dense_rank_keys, rank_keys
+
+    rows = spark.createDataFrame([("b", "1"), ("a", "2"), ("a", "1"), ("b", "1")], "p string, v string")
+    ranked = {tuple(r) for r in rank_keys(rows, ["p", "v"], "id").collect()}
+    assert ranked == {("a", "1", 1), ("a", "2", 2), ("b", "1", 3)}
+    dense = sorted(tuple(r) for r in dense_rank_keys(rows, ["p"], "pid").collect())
+    assert dense == [("a", "1", 1), ("a", "2", 1), ("b", "1", 2), ("b", "1", 2)]
