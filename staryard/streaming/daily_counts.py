@@ -8,6 +8,11 @@ result is exactly once without keeping every group in streaming state.
 Reading the counts sums the partials per group, which is associative, so any
 order and any batch sizes give the same totals.  The shard ``day_id`` decides
 the day, so late rows are never dropped by a watermark.
+
+:func:`compact` folds the partials of every batch up to a given id into one
+snapshot under ``<sink>/_snapshots/upto=<id>``; reads then take the newest
+snapshot plus only the batches after it, so the work of a read stays
+proportional to the data, not to the number of batches run so far.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staryard.operators import extract
+from staryard.sources import fs
 
 DOWNLOAD_KEYS = extract.DOWNLOAD_GROUP
 REPO_KEYS = extract.REPO_GROUP
@@ -68,15 +74,68 @@ def partial_repo_sums(batch: DataFrame) -> DataFrame:
     )
 
 
+DOWNLOAD_MEASURES = ["number_of_downloads"]
+REPO_MEASURES = extract.MEASURES
+
+
+def _snapshot_root(sink: str) -> str:
+    return f"{sink.rstrip('/')}/_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    """Id of the last batch folded into the newest snapshot, or None."""
+    ids = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, _snapshot_root(sink)) if n.startswith("upto=")]
+    return max(ids) if ids else None
+
+
+def _partials(spark: SparkSession, sink: str, keys: list[str], measures: list[str]) -> DataFrame:
+    """The newest snapshot plus the partials of every later batch (batch folders pruned by id)."""
+    upto = latest_snapshot(spark, sink)
+    batches = spark.read.parquet(sink)
+    if upto is None:
+        return batches.drop("batch")
+    newer = batches.where(F.col("batch") > upto).drop("batch")
+    snapshot = spark.read.parquet(f"{_snapshot_root(sink)}/upto={upto}")
+    return snapshot.select(*keys, *measures).unionByName(newer.select(*keys, *measures))
+
+
+def _summed(parts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def compact(spark: SparkSession, sink: str, keys: list[str], measures: list[str]) -> int | None:
+    """Fold every batch written so far into a new snapshot; returns its last batch id.
+
+    Batches already folded stay on disk but are no longer read.  A batch that
+    is replayed after the snapshot rewrites the same partials, so the snapshot
+    stays right.
+    """
+    ids = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, sink) if n.startswith("batch=")]
+    if not ids:
+        return None
+    upto = max(ids)
+    folded_upto = latest_snapshot(spark, sink)
+    if folded_upto == upto:
+        return upto
+    batches = spark.read.parquet(sink).where(F.col("batch") <= upto)
+    if folded_upto is not None:
+        batches = batches.where(F.col("batch") > folded_upto)
+    base = batches.select(*keys, *measures)
+    if folded_upto is not None:
+        snapshot = spark.read.parquet(f"{_snapshot_root(sink)}/upto={folded_upto}")
+        base = snapshot.select(*keys, *measures).unionByName(base)
+    _summed(base, keys, measures).write.parquet(f"{_snapshot_root(sink)}/upto={upto}")
+    return upto
+
+
 def read_download_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current daily download counts: the partials of every committed batch summed per group."""
-    parts = spark.read.parquet(sink).drop("batch")
-    return parts.groupBy(*DOWNLOAD_KEYS).agg(F.sum("number_of_downloads").alias("number_of_downloads"))
+    """Current daily download counts: snapshot and later partials summed per group."""
+    return _summed(_partials(spark, sink, DOWNLOAD_KEYS, DOWNLOAD_MEASURES), DOWNLOAD_KEYS, DOWNLOAD_MEASURES)
 
 
 def read_repo_activity(spark: SparkSession, sink: str) -> DataFrame:
     """Current daily repository activity: partials summed, then only active, named groups kept."""
-    parts = spark.read.parquet(sink).drop("batch")
+    parts = _partials(spark, sink, REPO_KEYS, REPO_MEASURES)
     totals = parts.groupBy(*REPO_KEYS).agg(
         F.sum("number_of_forks").alias("number_of_forks"),
         F.sum("number_of_commits").alias("number_of_commits"),

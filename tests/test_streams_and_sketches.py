@@ -61,3 +61,22 @@ def test_approx_top_projects_bounds(spark, sf01):
     est = {r["project"]: r["est_downloads"] for r in out}
     assert all(abs(est[p] - exact[p]) <= 0.005 * n for p in est)
     assert {p for p, c in exact.items() if c >= 0.02 * n} <= est.keys()
+
+
+def test_compaction_keeps_totals(spark, sf001, scratch):
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    log = _split_log(spark, sf001, src, 3)
+    want = sorted((tuple(r) for r in extract.daily_download_counts(log).collect()), key=repr)
+    sink, cp = f"{scratch}/sink", f"{scratch}/cp"
+    schema = log.schema
+    dc.run_stream(dc.log_stream(spark, src, "part0.parquet", schema), dc.partial_download_counts, sink, cp)
+    first = dc.compact(spark, sink, dc.DOWNLOAD_KEYS, dc.DOWNLOAD_MEASURES)
+    assert first == 0
+    stream = dc.log_stream(spark, src, "part*.parquet", schema, max_files_per_trigger=1)
+    dc.run_stream(stream, dc.partial_download_counts, sink, cp)
+    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink).collect()), key=repr)
+    assert got == want
+    assert dc.compact(spark, sink, dc.DOWNLOAD_KEYS, dc.DOWNLOAD_MEASURES) == 2
+    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink).collect()), key=repr)
+    assert got == want
