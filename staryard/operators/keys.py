@@ -32,11 +32,17 @@ def sequence_keys(keys: DataFrame, order: list[str], id_col: str, partitions: in
 
     ``keys`` must hold distinct rows with non-NULL ``order`` columns.  The
     result is range-partitioned and sorted by ``order`` (so also by id).
+    Without ``partitions`` the range count follows the shuffle setting and
+    adaptive execution may merge neighbouring small ranges, which keeps them
+    in order, so a ten-name dimension does not become thousands of files.
     """
     spark = keys.sparkSession
     work_root(spark)  # make sure a checkpoint folder is set
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = keys.repartitionByRange(n, *order).checkpoint(eager=True)
+    if partitions:
+        ranged = keys.repartitionByRange(partitions, *order)
+    else:
+        ranged = keys.repartitionByRange(*order)
+    ranged = ranged.checkpoint(eager=True)
     placed = ranged.sortWithinPartitions(*order).withColumn("_mono", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright("_mono", _ROW_BITS).cast("int").alias(_PART),
