@@ -17,13 +17,15 @@ def raw_table_root(warehouse_root: str, table: str) -> str:
 
 def load_raw_tables(spark: SparkSession, landing_root: str, warehouse_root: str,
                     max_files_per_trigger: int | None = None) -> None:
-    """Append the rows of newly landed files of both feeds to their raw tables."""
-    reload_on_change(spark, f"{landing_root.rstrip('/')}/*/*/*/{DOWNLOAD_FILE}", RAW_DOWNLOAD_SCHEMA,
-                     raw_table_root(warehouse_root, "download_counts"),
-                     max_files_per_trigger=max_files_per_trigger)
-    reload_on_change(spark, f"{landing_root.rstrip('/')}/*/*/*/{REPO_ACTIVITY_FILE}", RAW_REPO_ACTIVITY_SCHEMA,
-                     raw_table_root(warehouse_root, "repo_activity"),
-                     max_files_per_trigger=max_files_per_trigger)
+    """Append the rows of newly landed files of both feeds to their raw tables (two concurrent streams)."""
+    wh.run_concurrently(
+        lambda: reload_on_change(spark, f"{landing_root.rstrip('/')}/*/*/*/{DOWNLOAD_FILE}", RAW_DOWNLOAD_SCHEMA,
+                                 raw_table_root(warehouse_root, "download_counts"),
+                                 max_files_per_trigger=max_files_per_trigger),
+        lambda: reload_on_change(spark, f"{landing_root.rstrip('/')}/*/*/*/{REPO_ACTIVITY_FILE}",
+                                 RAW_REPO_ACTIVITY_SCHEMA, raw_table_root(warehouse_root, "repo_activity"),
+                                 max_files_per_trigger=max_files_per_trigger),
+    )
 
 
 def refresh_warehouse(spark: SparkSession, landing_root: str, warehouse_root: str,
