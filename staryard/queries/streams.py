@@ -15,7 +15,7 @@ def stream_download_counts(spark: SparkSession, tables_dir: str, run_dir: str |
     schema = read_table(spark, tables_dir, DOWNLOAD_LOG).schema
     stream = dc.log_stream(spark, tables_dir, f"{DOWNLOAD_LOG}.parquet", schema)
     dc.run_stream(stream, dc.partial_download_counts, f"{run}/counts", f"{run}/_checkpoint")
-    return dc.read_download_counts(spark, f"{run}/counts")
+    return dc.read_download_counts(spark, f"{run}/counts", schema)
 
 
 def stream_repo_activity(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -24,4 +24,4 @@ def stream_repo_activity(spark: SparkSession, tables_dir: str, run_dir: str | No
     schema = read_table(spark, tables_dir, REPO_EVENT_LOG).schema
     stream = dc.log_stream(spark, tables_dir, f"{REPO_EVENT_LOG}.parquet", schema)
     dc.run_stream(stream, dc.partial_repo_sums, f"{run}/activity", f"{run}/_checkpoint")
-    return dc.read_repo_activity(spark, f"{run}/activity")
+    return dc.read_repo_activity(spark, f"{run}/activity", schema)

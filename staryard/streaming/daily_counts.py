@@ -1,22 +1,25 @@
 """Daily counts maintained from a log read as a stream.
 
 Each micro-batch is reduced to partial daily counts (one row per group of
-the batch) and written to ``<sink>/batch=<id>``, overwriting that batch's
-folder.  A batch replayed after a stop gets the same id and the same input
-files, so it replaces its own earlier output instead of adding to it: the
-result is exactly once without keeping every group in streaming state.
+the batch) and written to a fresh folder ``<sink>/batch=<id>/run=<uuid>``;
+a create-only marker ``<sink>/_committed/batch=<id>.run=<uuid>`` then
+names the folder that holds the batch.  A batch replayed after a stop finds
+its marker and writes nothing, and a folder left by a run that stopped
+before its marker is never read, so the result is exactly once without
+deleting anything and without keeping every group in streaming state.
 Reading the counts sums the partials per group, which is associative, so any
 order and any batch sizes give the same totals.  The shard ``day_id`` decides
 the day, so late rows are never dropped by a watermark.
 
-:func:`compact` folds the partials of every batch up to a given id into one
-snapshot under ``<sink>/_snapshots/upto=<id>``; reads then take the newest
-snapshot plus only the batches after it, so the work of a read stays
+:func:`compact` folds the partials of every committed batch up to a given id
+into one snapshot under ``<sink>/_snapshots/upto=<id>``; reads then take the
+newest snapshot plus only the batches after it, so the work of a read stays
 proportional to the data, not to the number of batches run so far.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +33,28 @@ DOWNLOAD_KEYS = extract.DOWNLOAD_GROUP
 REPO_KEYS = extract.REPO_GROUP
 
 
+def _committed_root(sink: str) -> str:
+    return f"{sink.rstrip('/')}/_committed"
+
+
+def committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
+    """Batch id -> folder of its committed partials."""
+    out = {}
+    for path in fs.list_files(spark, _committed_root(sink)):
+        name = path.rstrip("/").split("/")[-1]
+        batch, run = name.split(".", 1)
+        out[int(batch.split("=", 1)[1])] = f"{sink.rstrip('/')}/{batch}/{run}"
+    return out
+
+
 def _partial_writer(sink: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        spark = batch.sparkSession
+        if batch_id in committed_batches(spark, sink):
+            return  # a replay of a batch whose partials are already committed
+        run = f"run={uuid.uuid4().hex[:12]}"
+        reduce(batch).write.parquet(f"{sink.rstrip('/')}/batch={batch_id}/{run}")
+        fs.write_text(spark, f"{_committed_root(sink)}/batch={batch_id}.{run}", run)
 
     return write
 
@@ -88,15 +110,29 @@ def latest_snapshot(spark: SparkSession, sink: str) -> int | None:
     return max(ids) if ids else None
 
 
-def _partials(spark: SparkSession, sink: str, keys: list[str], measures: list[str]) -> DataFrame:
-    """The newest snapshot plus the partials of every later batch (batch folders pruned by id)."""
+def _batch_partials(spark: SparkSession, sink: str, after: int | None, upto: int | None,
+                    keys: list[str], measures: list[str]) -> DataFrame | None:
+    folders = [path for b, path in sorted(committed_batches(spark, sink).items())
+               if (after is None or b > after) and (upto is None or b <= upto)]
+    if not folders:
+        return None
+    return spark.read.parquet(*folders).select(*keys, *measures)
+
+
+def _partials(spark: SparkSession, sink: str, keys: list[str], measures: list[str],
+              upto_batch: int | None = None) -> DataFrame | None:
+    """The newest snapshot plus the partials of the committed batches after it (up to ``upto_batch``)."""
     upto = latest_snapshot(spark, sink)
-    batches = spark.read.parquet(sink)
-    if upto is None:
-        return batches.drop("batch")
-    newer = batches.where(F.col("batch") > upto).drop("batch")
-    snapshot = spark.read.parquet(f"{_snapshot_root(sink)}/upto={upto}")
-    return snapshot.select(*keys, *measures).unionByName(newer.select(*keys, *measures))
+    newer = _batch_partials(spark, sink, upto, upto_batch, keys, measures)
+    parts = [] if newer is None else [newer]
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{_snapshot_root(sink)}/upto={upto}").select(*keys, *measures))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _summed(parts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -104,41 +140,33 @@ def _summed(parts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame
 
 
 def compact(spark: SparkSession, sink: str, keys: list[str], measures: list[str]) -> int | None:
-    """Fold every batch written so far into a new snapshot; returns its last batch id.
+    """Fold every committed batch into a new snapshot; returns its last batch id.
 
-    Batches already folded stay on disk but are no longer read.  A batch that
-    is replayed after the snapshot rewrites the same partials, so the snapshot
-    stays right.
+    Batches already folded stay on disk but are no longer read.
     """
-    ids = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, sink) if n.startswith("batch=")]
-    if not ids:
+    batches = committed_batches(spark, sink)
+    if not batches:
         return None
-    upto = max(ids)
+    upto = max(batches)
     folded_upto = latest_snapshot(spark, sink)
     if folded_upto == upto:
         return upto
-    batches = spark.read.parquet(sink).where(F.col("batch") <= upto)
-    if folded_upto is not None:
-        batches = batches.where(F.col("batch") > folded_upto)
-    base = batches.select(*keys, *measures)
-    if folded_upto is not None:
-        snapshot = spark.read.parquet(f"{_snapshot_root(sink)}/upto={folded_upto}")
-        base = snapshot.select(*keys, *measures).unionByName(base)
-    _summed(base, keys, measures).write.parquet(f"{_snapshot_root(sink)}/upto={upto}")
+    _summed(_partials(spark, sink, keys, measures, upto), keys, measures).write.parquet(
+        f"{_snapshot_root(sink)}/upto={upto}")
     return upto
 
 
-def read_download_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current daily download counts: snapshot and later partials summed per group."""
-    return _summed(_partials(spark, sink, DOWNLOAD_KEYS, DOWNLOAD_MEASURES), DOWNLOAD_KEYS, DOWNLOAD_MEASURES)
+def read_download_counts(spark: SparkSession, sink: str, log_schema: T.StructType) -> DataFrame:
+    """Current daily download counts: snapshot and later committed partials summed per group."""
+    parts = _partials(spark, sink, DOWNLOAD_KEYS, DOWNLOAD_MEASURES)
+    if parts is None:
+        return partial_download_counts(spark.createDataFrame([], log_schema))
+    return _summed(parts, DOWNLOAD_KEYS, DOWNLOAD_MEASURES)
 
 
-def read_repo_activity(spark: SparkSession, sink: str) -> DataFrame:
+def read_repo_activity(spark: SparkSession, sink: str, log_schema: T.StructType) -> DataFrame:
     """Current daily repository activity: partials summed, then only active, named groups kept."""
     parts = _partials(spark, sink, REPO_KEYS, REPO_MEASURES)
-    totals = parts.groupBy(*REPO_KEYS).agg(
-        F.sum("number_of_forks").alias("number_of_forks"),
-        F.sum("number_of_commits").alias("number_of_commits"),
-        F.sum("number_of_closed_pull_requests").alias("number_of_closed_pull_requests"),
-    )
-    return extract.keep_active_groups(totals)
+    if parts is None:
+        parts = partial_repo_sums(spark.createDataFrame([], log_schema))
+    return extract.keep_active_groups(_summed(parts, REPO_KEYS, REPO_MEASURES))

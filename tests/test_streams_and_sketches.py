@@ -28,6 +28,10 @@ def test_stream_restarts_without_double_counting(spark, sf001, scratch):
     schema = log.schema
     sink, cp = f"{scratch}/sink", f"{scratch}/cp"
     dc.run_stream(dc.log_stream(spark, src, "part0.parquet", schema), dc.partial_download_counts, sink, cp)
+    # A folder left by a run that stopped before committing its batch is never read.
+    spark.createDataFrame([(20240301, "ghost", "1", None, "pip", 1000)],
+                          "day_id int, project string, project_version string, python_version string, "
+                          "installer string, number_of_downloads bigint").write.parquet(f"{sink}/batch=1/run=stopped")
     # Replay the last batch as after a crash between the sink write and the commit.
     last = max(int(n) for n in os.listdir(f"{cp}/commits") if n.isdigit())
     for name in (str(last), f".{last}.crc"):
@@ -35,7 +39,7 @@ def test_stream_restarts_without_double_counting(spark, sf001, scratch):
             os.remove(f"{cp}/commits/{name}")
     stream = dc.log_stream(spark, src, "part*.parquet", schema, max_files_per_trigger=1)
     dc.run_stream(stream, dc.partial_download_counts, sink, cp)
-    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink).collect()), key=repr)
+    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink, schema).collect()), key=repr)
     assert got == want
 
 
@@ -75,8 +79,8 @@ def test_compaction_keeps_totals(spark, sf001, scratch):
     assert first == 0
     stream = dc.log_stream(spark, src, "part*.parquet", schema, max_files_per_trigger=1)
     dc.run_stream(stream, dc.partial_download_counts, sink, cp)
-    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink).collect()), key=repr)
+    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink, schema).collect()), key=repr)
     assert got == want
     assert dc.compact(spark, sink, dc.DOWNLOAD_KEYS, dc.DOWNLOAD_MEASURES) == 2
-    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink).collect()), key=repr)
+    got = sorted((tuple(r) for r in dc.read_download_counts(spark, sink, schema).collect()), key=repr)
     assert got == want
