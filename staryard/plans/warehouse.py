@@ -85,7 +85,8 @@ def run_concurrently(*steps: Callable[[], None]) -> None:
         f.result()
 
 
-def _store(name: str, df: DataFrame, path: str) -> None:
+def store_table(name: str, df: DataFrame, path: str) -> None:
+    """Store one warehouse table under a version: facts by day, data sets as zstd columns, dimensions in id order."""
     target = f"{path}/{name}"
     if name in PARTITIONED:
         write_partitioned(df, target, "day_fk")
@@ -110,35 +111,35 @@ def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettin
     """Write calendar, download dimensions, fact, data set and attribute table under ``path``."""
     v = Version(spark, path)
     if with_calendar:
-        _store("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
+        store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
 
     def projects_and_versions() -> None:
-        _store("project", dims.dim_project(raw), path)
+        store_table("project", dims.dim_project(raw), path)
         keyed = dims.project_versions(raw, v.table("project"))
-        _store("project_version", dims.dim_project_version(keyed), path)
+        store_table("project_version", dims.dim_project_version(keyed), path)
 
     run_concurrently(
         projects_and_versions,
-        lambda: _store("installer", dims.dim_installer(raw), path),
-        lambda: _store("python_version", dims.dim_python_version(raw), path),
+        lambda: store_table("installer", dims.dim_installer(raw), path),
+        lambda: store_table("python_version", dims.dim_python_version(raw), path),
     )
     stored_versions = v.table("project_version").join(
         v.table("project").select(F.col("project_id").alias("project_fk"), F.col("project_name").alias("project")),
         "project_fk",
     ).select("project", F.col("project_version_name").alias("project_version"), "project_version_id")
     fact = facts.fact_download_counts(raw, stored_versions, v.table("installer"), v.table("python_version"))
-    _store("download_counts", fact, path)
+    store_table("download_counts", fact, path)
     data_set = ds.download_counts_data_set(
         v.table("download_counts"), v.table("day"), v.table("project_version"), v.table("project"),
         v.table("installer"), v.table("python_version"),
     )
-    _store("download_counts_data_set", ds.label_columns(data_set, ds.DOWNLOAD_LABELS), path)
+    store_table("download_counts_data_set", ds.label_columns(data_set, ds.DOWNLOAD_LABELS), path)
 
 
 def write_download_attributes(spark: SparkSession, path: str) -> None:
     """Attribute table of the stored download data set."""
     v = Version(spark, path)
-    _store("download_counts_attributes",
+    store_table("download_counts_attributes",
            ds.attribute_values(v.table("download_counts_data_set"), ds.DOWNLOAD_ATTRIBUTES), path)
 
 
@@ -149,17 +150,17 @@ def write_repo_mart(spark: SparkSession, raw_activity: DataFrame, settings: RunS
     """Write the repository dimension, fact, data set and attribute table under ``path``."""
     v = Version(spark, path)
     if with_calendar:
-        _store("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
-    _store("repo", dims.dim_repo(raw_activity), path)
-    _store("repo_activity", facts.fact_repo_activity(raw_activity, v.table("repo")), path)
+        store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
+    store_table("repo", dims.dim_repo(raw_activity), path)
+    store_table("repo_activity", facts.fact_repo_activity(raw_activity, v.table("repo")), path)
     data_set = ds.repo_activity_data_set(v.table("repo_activity"), v.table("day"), v.table("repo"))
-    _store("repo_activity_data_set", ds.label_columns(data_set, ds.REPO_LABELS), path)
+    store_table("repo_activity_data_set", ds.label_columns(data_set, ds.REPO_LABELS), path)
 
 
 def write_repo_attributes(spark: SparkSession, path: str) -> None:
     """Attribute table of the stored repository activity data set."""
     v = Version(spark, path)
-    _store("repo_activity_attributes",
+    store_table("repo_activity_attributes",
            ds.attribute_values(v.table("repo_activity_data_set"), ds.REPO_ATTRIBUTES), path)
 
 
@@ -202,13 +203,13 @@ def write_project_mart(spark: SparkSession, path: str) -> None:
     ).select(F.col("day_id").alias("day_fk"), F.col("project_id").alias("project_fk"), "number_of_downloads",
              *facts.ACTIVITY, day_chunk("day_id").alias("_day_chunk"))
     run_concurrently(
-        lambda: _store("python_repo_activity", activity.select(
+        lambda: store_table("python_repo_activity", activity.select(
             F.col("day_fk").alias("day_id"), F.col("project_fk").alias("project_id"), *facts.ACTIVITY), path),
-        lambda: _store("project_activity", merged, path),
+        lambda: store_table("project_activity", merged, path),
     )
     data_set = ds.project_activity_data_set(v.table("project_activity"), v.table("day"), v.table("project"))
-    _store("project_activity_data_set", ds.label_columns(data_set, ds.PROJECT_LABELS), path)
-    _store("project_activity_attributes",
+    store_table("project_activity_data_set", ds.label_columns(data_set, ds.PROJECT_LABELS), path)
+    store_table("project_activity_attributes",
            ds.attribute_values(v.table("project_activity_data_set"), ds.PROJECT_ATTRIBUTES), path)
 
 
@@ -324,7 +325,7 @@ def write_all(spark: SparkSession, raw: DataFrame | None, raw_activity: DataFram
     The calendar goes first; the download and repository marts are
     independent and are written concurrently; the merged mart reads both.
     """
-    _store("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
+    store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
     steps = []
     if raw is not None:
         steps.append(lambda: write_download_mart(spark, raw, settings, path, with_calendar=False))

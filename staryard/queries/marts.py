@@ -15,7 +15,7 @@ from staryard.operators.analytics import latest_rows
 from staryard.operators import dimensions as dims
 from staryard.operators import quality as q
 from staryard.plans import warehouse as wh
-from staryard.sources import publish
+from staryard.sources import fs, publish
 from staryard.sources.fs import new_run_dir
 from staryard.sources.tables import read_raw_downloads, read_raw_repo_activity
 
@@ -29,7 +29,7 @@ def _build(spark: SparkSession, tables_dir: str, downloads: bool, repos: bool, n
 
 def _store_only(spark: SparkSession, name: str, table: str, df: DataFrame) -> wh.Version:
     path = new_run_dir(spark, name)
-    wh._store(table, df, path)
+    wh.store_table(table, df, path)
     return wh.Version(spark, path)
 
 
@@ -62,9 +62,9 @@ def dim_project_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project-version dimension with its parent key, stored in id order."""
     raw = read_raw_downloads(spark, tables_dir)
     path = new_run_dir(spark, "dim_project_version")
-    wh._store("project", dims.dim_project(raw), path)
+    wh.store_table("project", dims.dim_project(raw), path)
     v = wh.Version(spark, path)
-    wh._store("project_version", dims.dim_project_version(dims.project_versions(raw, v.table("project"))), path)
+    wh.store_table("project_version", dims.dim_project_version(dims.project_versions(raw, v.table("project"))), path)
     return v.table("project_version")
 
 
@@ -348,11 +348,11 @@ def dimension_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     act = read_raw_repo_activity(spark, tables_dir)
     path = new_run_dir(spark, "dimensions")
     v = wh.Version(spark, path)
-    wh._store("project", dims.dim_project(raw), path)
-    wh._store("project_version", dims.dim_project_version(dims.project_versions(raw, v.table("project"))), path)
-    wh._store("installer", dims.dim_installer(raw), path)
-    wh._store("python_version", dims.dim_python_version(raw), path)
-    wh._store("repo", dims.dim_repo(act), path)
+    wh.store_table("project", dims.dim_project(raw), path)
+    wh.store_table("project_version", dims.dim_project_version(dims.project_versions(raw, v.table("project"))), path)
+    wh.store_table("installer", dims.dim_installer(raw), path)
+    wh.store_table("python_version", dims.dim_python_version(raw), path)
+    wh.store_table("repo", dims.dim_repo(act), path)
     present = {"project", "project_version", "installer", "python_version", "repo"}
     return q.union_all([report for _, report in wh.primary_key_checks(v, present)])
 
@@ -378,8 +378,6 @@ def audit_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = wh.audit_report(spark, v.path, ALL_TABLES, raw, act, ("download_extract", "repo_activity_extract"))
     report = report.select("check", "target", "violations")
     if not report.where("violations > 0").limit(1).collect():
-        from staryard.sources import fs
-
         fs.write_text(spark, f"{v.path}/{publish.MARKER}", v.path)
     return report
 
