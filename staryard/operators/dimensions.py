@@ -42,6 +42,17 @@ def distinct_project_versions(raw: DataFrame) -> DataFrame:
     return distinct_members(raw, ["project", "project_version"])
 
 
+def numbered_project_versions(raw: DataFrame) -> DataFrame:
+    """Distinct (project, version) pairs numbered by project, then version (``project_version_id``)."""
+    return sequence_keys(distinct_project_versions(raw), ["project", "project_version"], "project_version_id")
+
+
+def attach_projects(versions: DataFrame, projects: DataFrame) -> DataFrame:
+    """Add each numbered version's ``project_id`` from the project dimension."""
+    parents = projects.select(F.col("project_name").alias("project"), "project_id")
+    return versions.join(parents, "project")
+
+
 def project_versions(raw: DataFrame, projects: DataFrame) -> DataFrame:
     """Distinct (project, version) pairs with both keys.
 
@@ -49,10 +60,7 @@ def project_versions(raw: DataFrame, projects: DataFrame) -> DataFrame:
     numbered by project then version) and ``project_id`` (the project's id in
     ``projects``, the project dimension).
     """
-    pairs = distinct_project_versions(raw)
-    versions = sequence_keys(pairs, ["project", "project_version"], "project_version_id")
-    parents = projects.select(F.col("project_name").alias("project"), "project_id")
-    return versions.join(parents, "project")
+    return attach_projects(numbered_project_versions(raw), projects)
 
 
 def dim_project(raw: DataFrame) -> DataFrame:

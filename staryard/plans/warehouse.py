@@ -113,16 +113,20 @@ def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettin
     if with_calendar:
         store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
 
-    def projects_and_versions() -> None:
-        store_table("project", dims.dim_project(raw), path)
-        keyed = dims.project_versions(raw, v.table("project"))
-        store_table("project_version", dims.dim_project_version(keyed), path)
+    numbered = {}
+
+    def number_versions() -> None:
+        # Version ids need no project ids, so both keys are assigned side by side.
+        numbered["versions"] = dims.numbered_project_versions(raw)
 
     run_concurrently(
-        projects_and_versions,
+        lambda: store_table("project", dims.dim_project(raw), path),
+        number_versions,
         lambda: store_table("installer", dims.dim_installer(raw), path),
         lambda: store_table("python_version", dims.dim_python_version(raw), path),
     )
+    keyed = dims.attach_projects(numbered["versions"], v.table("project"))
+    store_table("project_version", dims.dim_project_version(keyed), path)
     stored_versions = v.table("project_version").join(
         v.table("project").select(F.col("project_id").alias("project_fk"), F.col("project_name").alias("project")),
         "project_fk",
