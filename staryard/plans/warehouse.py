@@ -108,7 +108,7 @@ def store_table(name: str, df: DataFrame, path: str) -> None:
 
 def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettings, path: str,
                         with_calendar: bool = True) -> None:
-    """Write calendar, download dimensions, fact, data set and attribute table under ``path``."""
+    """Write the download dimensions, fact and flat data set (and the calendar if asked) under ``path``."""
     v = Version(spark, path)
     if with_calendar:
         store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
@@ -144,14 +144,14 @@ def write_download_attributes(spark: SparkSession, path: str) -> None:
     """Attribute table of the stored download data set."""
     v = Version(spark, path)
     store_table("download_counts_attributes",
-           ds.attribute_values(v.table("download_counts_data_set"), ds.DOWNLOAD_ATTRIBUTES), path)
+                ds.attribute_values(v.table("download_counts_data_set"), ds.DOWNLOAD_ATTRIBUTES), path)
 
 
 # ------------------------------------------------------------------ repo mart
 
 def write_repo_mart(spark: SparkSession, raw_activity: DataFrame, settings: RunSettings, path: str,
                     with_calendar: bool = True) -> None:
-    """Write the repository dimension, fact, data set and attribute table under ``path``."""
+    """Write the repository dimension, fact and flat data set (and the calendar if asked) under ``path``."""
     v = Version(spark, path)
     if with_calendar:
         store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
@@ -165,7 +165,7 @@ def write_repo_attributes(spark: SparkSession, path: str) -> None:
     """Attribute table of the stored repository activity data set."""
     v = Version(spark, path)
     store_table("repo_activity_attributes",
-           ds.attribute_values(v.table("repo_activity_data_set"), ds.REPO_ATTRIBUTES), path)
+                ds.attribute_values(v.table("repo_activity_data_set"), ds.REPO_ATTRIBUTES), path)
 
 
 # ----------------------------------------------------------- merged project mart
@@ -214,7 +214,7 @@ def write_project_mart(spark: SparkSession, path: str) -> None:
     data_set = ds.project_activity_data_set(v.table("project_activity"), v.table("day"), v.table("project"))
     store_table("project_activity_data_set", ds.label_columns(data_set, ds.PROJECT_LABELS), path)
     store_table("project_activity_attributes",
-           ds.attribute_values(v.table("project_activity_data_set"), ds.PROJECT_ATTRIBUTES), path)
+                ds.attribute_values(v.table("project_activity_data_set"), ds.PROJECT_ATTRIBUTES), path)
 
 
 # ---------------------------------------------------------------------- audit
