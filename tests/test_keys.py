@@ -44,3 +44,19 @@ def test_rank_and_dense_rank_keys(spark):
     assert ranked == {("a", "1", 1), ("a", "2", 2), ("b", "1", 3)}
     dense = sorted(tuple(r) for r in dense_rank_keys(rows, ["p"], "pid").collect())
     assert dense == [("a", "1", 1), ("a", "2", 1), ("b", "1", 2), ("b", "1", 2)]
+
+
+def test_ids_follow_utf8_byte_order_on_random_names(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.text(min_size=1, max_size=6), min_size=1, max_size=60, unique=True),
+           st.integers(min_value=1, max_value=9))
+    def check(names, parts):
+        df = spark.createDataFrame([(n,) for n in names], "name string")
+        got = {r["name"]: r["id"] for r in sequence_keys(df, ["name"], "id", partitions=parts).collect()}
+        want = {n: i + 1 for i, n in enumerate(sorted(names, key=lambda s: s.encode("utf-8")))}
+        assert got == want
+
+    check()
