@@ -100,11 +100,18 @@ def export_daily_tsv(
 
 
 def path_day(path: Column) -> Column:
-    """``yyyyMMdd`` of a landed file's ``YYYY/MM/DD/<feed>/<file>`` path (absolute URI accepted)."""
-    pattern = r"(\d{4})/(\d{2})/(\d{2})/[^/]+/[^/]+$"
-    return F.concat(
-        F.regexp_extract(path, pattern, 1), F.regexp_extract(path, pattern, 2), F.regexp_extract(path, pattern, 3)
-    ).try_cast("int")
+    """``yyyyMMdd`` of a landed file's path (absolute URI accepted).
+
+    Two layouts are read: ``YYYY/MM/DD/<feed>/<file>`` and a ``dt=yyyyMMdd``
+    folder anywhere above the file.  Anything else gives NULL.
+    """
+    dated = r"(\d{4})/(\d{2})/(\d{2})/[^/]+/[^/]+$"
+    from_folders = F.concat(
+        F.regexp_extract(path, dated, 1), F.regexp_extract(path, dated, 2), F.regexp_extract(path, dated, 3)
+    )
+    from_dt = F.regexp_extract(path, r"/dt=(\d{8})/", 1)
+    found = F.when(from_folders != "", from_folders).when(from_dt != "", from_dt)
+    return found.try_cast("int")
 
 
 def day_from_path(df: DataFrame, column: str = "_path_day") -> DataFrame:

@@ -99,3 +99,14 @@ def test_changed_schema_reloads(spark, scratch):
     table = read_current(spark, f"{scratch}/raw", wider)
     assert table.count() == 4
     assert dict(table.dtypes)["number_of_downloads"] == "bigint"
+
+
+def test_path_day_layouts(spark):
+    from pyspark.sql import functions as F
+
+    from staryard.sources.landing import path_day
+
+    paths = ["file:/x/2024/03/01/pypi/downloads-v2.csv.gz", "s3a://b/feed/dt=20240302/part-0.csv.gz",
+             "file:/x/other/file.csv.gz"]
+    df = spark.createDataFrame([(p,) for p in paths], "p string")
+    assert [r["d"] for r in df.select(path_day(F.col("p")).alias("d")).collect()] == [20240301, 20240302, None]
