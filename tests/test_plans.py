@@ -61,3 +61,37 @@ def test_extract_reads_only_the_nested_fields_it_uses(spark, sf001):
     plan = _plan(extracts.new_download_counts(spark, sf001))
     assert "file:struct<project:string,version:string>" in plan
     assert "filename" not in plan and "system" not in plan
+
+
+def test_hot_version_key_is_split_by_skew_join(spark):
+    from pyspark.sql import functions as F
+
+    from staryard.operators import facts
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Half of the fact rows carry one project and version.
+        rows = spark.range(60000).select(
+            F.when(F.col("id") % 2 == 0, F.lit("hot"))
+            .otherwise(F.concat(F.lit("p"), (F.col("id") % 500).cast("string"))).alias("project"),
+            F.lit("1.0").alias("project_version"),
+        )
+        dim = rows.distinct().withColumn("project_version_id", F.monotonically_increasing_id())
+        out = facts.lookup_key(rows, dim, ["project", "project_version"], "project_version_id")
+        assert len(out.collect()) == 60000
+        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
