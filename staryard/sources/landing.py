@@ -94,7 +94,13 @@ def export_daily_tsv(
             continue
         if len(parts) != 1:
             raise RuntimeError(f"expected one file for day {day}, found {len(parts)}")
-        fs.rename(spark, parts[0], landed_file(root, day, file_name))
+        target = landed_file(root, day, file_name)
+        try:
+            fs.rename(spark, parts[0], target)
+        except Exception:
+            if fs.exists(spark, target):
+                continue  # another run landed this day first
+            raise
         written.append(day)
     return written
 

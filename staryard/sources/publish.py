@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staryard.sources import fs
 
 MARKER = "_PUBLISHED"
+RESERVED = "_RESERVED"
 _PREFIX = "v"
 
 
@@ -35,13 +36,22 @@ def _seqs(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def new_version(spark: SparkSession, root: str) -> str:
-    """Reserve the next version folder under ``root`` and return its path."""
+def new_version(spark: SparkSession, root: str, attempts: int = 20) -> str:
+    """Reserve the next version folder under ``root`` and return its path.
+
+    The reservation is a file created only if absent, so two runs starting at
+    once never share a version: the loser moves on to the next number.
+    """
     seqs = _seqs(spark, root)
     seq = (seqs[-1] if seqs else 0) + 1
-    path = f"{root.rstrip('/')}/{_version_name(seq)}"
-    fs.mkdirs(spark, path)
-    return path
+    for _ in range(attempts):
+        path = f"{root.rstrip('/')}/{_version_name(seq)}"
+        try:
+            fs.write_text(spark, f"{path}/{RESERVED}", path)
+            return path
+        except Exception:
+            seq += 1
+    raise RuntimeError(f"could not reserve a version under {root}")
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:

@@ -88,3 +88,11 @@ def test_clean_audit_reports_every_check_with_zero(spark, scratch):
     report = wh.audit_report(spark, v.path, tables, _raw(spark), _act(spark)).collect()
     assert len(report) == 26
     assert {r["violations"] for r in report} == {0}
+
+
+def test_versions_are_reserved_once(spark, scratch):
+    from staryard.sources.publish import new_version
+
+    first = new_version(spark, scratch)
+    second = new_version(spark, scratch)
+    assert first != second and first.endswith("v00000001") and second.endswith("v00000002")
