@@ -21,33 +21,27 @@ from staryard.llm.corpus import documents, text_or_empty
 LONGEST_RUN = 10_000
 
 
-def mark_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest_run: int = LONGEST_RUN
-) -> DataFrame:
-    """``docs`` with ``_keep_id``, ``_group_size`` and ``_text`` for the group of equal texts that a row is in.
-
-    A NULL text equals an empty one.  ``_keep_id`` is the largest id of the
-    group (NULL only if all its ids are).  Rows whose text has more than
-    ``longest_run`` copies are resolved without sorting.
+def equal_text_groups(rows: DataFrame, longest_run: int = LONGEST_RUN) -> DataFrame:
+    """``rows`` (``id``, ``text`` without NULLs, and any others) with their group's ``keep_id`` and ``group_size``.
+
+    ``keep_id`` is the group's largest id, NULL only if all its ids are.  Rows
+    whose text has more than ``longest_run`` copies are resolved without sorting.
     """
-    rows = docs.withColumn("_text", text_or_empty(text_col)).withColumn("_mark", F.xxhash64("_text"))
-    counts = rows.groupBy("_mark").agg(F.count(F.lit(1)).alias("_copies"))
-    crowded = counts.where(F.col("_copies") > longest_run).select("_mark", F.lit(True).alias("_crowded"))
-    flagged = rows.join(crowded, "_mark", "left")
-
-    run = Window.partitionBy("_text")
-    sorted_part = (
-        flagged.where(F.col("_crowded").isNull())
-        .repartitionByRange("_text")
-        .withColumn("_keep_id", F.max(id_col).over(run))
-        .withColumn("_group_size", F.count(F.lit(1)).over(run))
-    )
-    crowded_rows = flagged.where(F.col("_crowded"))
-    totals = crowded_rows.groupBy("_text").agg(
-        F.max(id_col).alias("_keep_id"), F.count(F.lit(1)).alias("_group_size")
+    marked = rows.withColumn("mark", F.xxhash64("text"))
+    counts = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("copies"))
+    crowded = counts.where(F.col("copies") > longest_run).select("mark", F.lit(True).alias("crowded"))
+    flagged = marked.join(crowded, "mark", "left").drop("mark")
+
+    run = Window.partitionBy("text")
+    lined_up = (
+        flagged.where(F.col("crowded").isNull())
+        .repartitionByRange("text")
+        .withColumn("keep_id", F.max("id").over(run))
+        .withColumn("group_size", F.count(F.lit(1)).over(run))
     )
-    columns = [*docs.columns, "_text", "_keep_id", "_group_size"]
-    return sorted_part.select(columns).unionByName(crowded_rows.join(totals, "_text").select(columns))
+    many = flagged.where(F.col("crowded"))
+    totals = many.groupBy("text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return lined_up.unionByName(many.join(totals, "text")).drop("crowded")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -57,14 +51,25 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     NULL text equals an empty one.  Rows that repeat the largest id are all
     marked kept.  Other columns are ignored; an empty table gives an empty result.
     """
-    marked = mark_duplicates(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_raw")), "_id", "_raw", **options)
-    return marked.select(
-        F.col("_id").alias(id_col),
-        F.col("_keep_id").alias("keep_id"),
-        F.col("_group_size").alias("group_size"),
-        F.col("_id").eqNullSafe(F.col("_keep_id")).alias("kept"),
-        F.sha2("_text", 256).alias("text_sha256"),
+    groups = equal_text_groups(docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text")), **options)
+    return groups.select(
+        F.col("id").alias(id_col),
+        "keep_id",
+        "group_size",
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )
+
+
+def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with all its columns, less every row whose text is also found under a larger id."""
+    rest = [docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in (id_col, text_col)]
+    rows = docs.select(
+        docs[id_col].alias("id"), text_or_empty(docs[text_col]).alias("text"), docs[text_col].isNull().alias("absent"), *rest
     )
+    back = {id_col: F.col("id"), text_col: F.when(~F.col("absent"), F.col("text"))}
+    kept = equal_text_groups(rows).where(F.col("id").eqNullSafe(F.col("keep_id")))
+    return kept.select(*[back.get(c, F.col(f"c{i}")).alias(c) for i, c in enumerate(docs.columns)])
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ class AttentionModel:
         }
 
 
-def train(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: int = 64, seed: int = 7) -> AttentionModel:
+def train(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1200, batch: int = 64, seed: int = 7) -> AttentionModel:
     """Fits the model to documents' passages by Adam.  With one label only, every score is that label's share."""
     random = np.random.default_rng(seed)
     shapes = {"e": (FEATURES, HIDDEN), "v": (HIDDEN, GATE), "u": (HIDDEN, GATE), "a": (GATE,), "w": (HIDDEN,)}
@@ -106,7 +106,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12, batch: i
     model = AttentionModel(every.mean(axis=0), every.std(axis=0) + np.float32(0.01), p)
     first = {k: np.zeros_like(x) for k, x in p.items()}
     second = {k: np.zeros_like(x) for k, x in p.items()}
-    step = 0
+    epochs, step = -(-steps * batch // len(bags)), 0
     for epoch in range(epochs):
         rate = 0.004 * (1 - epoch / epochs)
         order = random.permutation(len(bags))

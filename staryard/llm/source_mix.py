@@ -169,6 +169,17 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, each row as often as the mix takes it."""
+    taken = mix_sources(docs).where(F.col("copies") > 0).select(F.col("doc_id").alias("taken_id"), "copies").distinct()
+    copy = "copy number in the mix"
+    return (
+        docs.join(taken, docs["doc_id"] == taken["taken_id"])
+        .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias(copy))
+        .drop(copy)
+    )
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a training mix takes from each document, given its source's target."""
     mixed = mix_sources(documents(spark, tables_dir))
