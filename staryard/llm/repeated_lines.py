@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staryard.llm.corpus import SPACES, documents, text_or_empty
+from staryard.llm.corpus import SPACES, documents, stored, text_or_empty
 
 MIN_KEY_CHARS = 10
 MIN_DOCUMENTS = 2
@@ -59,7 +59,7 @@ def drop_repeated_lines(
     rows = docs.select(F.col(id_col).alias("_id"), text_or_empty(text_col).alias("_text")).withColumn(
         "_mark", F.xxhash64("_text")
     )
-    lines = _lines(rows.where(F.col("_id").isNotNull()))
+    lines = stored(_lines(rows.where(F.col("_id").isNotNull())), "line-keys")
     holders = lines.groupBy("h1", "h2").agg(
         F.min("_id").alias("first"), F.max("_id").alias("last"), F.count(F.lit(1)).alias("rows")
     )
