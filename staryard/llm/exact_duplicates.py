@@ -1,9 +1,11 @@
 """Exact deduplication by sorting texts until equal ones are neighbours.
 
-Rows are range-partitioned by their text (Spark samples the splitters) and
-sorted within each partition, spilling to disk as needed.  Equal texts then
-stand next to each other, and the window over each run compares neighbours in
-full, so no fingerprint decides what is equal.
+Rows are range-partitioned by content and sorted within each partition,
+spilling to disk as needed.  Equal texts then stand next to each other, and the
+window over each run compares neighbours in full, so no fingerprint decides
+what is equal.  Spark samples the splitters and sends them to its driver; to
+keep them short, they are a text's first 64 characters and a fingerprint, which
+also parts texts that begin alike.
 
 A text with very many copies would put its whole run into one task.  Such
 texts are found first from counts of 64-bit fingerprints, which combine before
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from staryard.llm.corpus import documents, text_or_empty
 
 LONGEST_RUN = 10_000
+SPLITTER_CHARS = 64
 
 
 def equal_text_groups(rows: DataFrame, longest_run: int = LONGEST_RUN) -> DataFrame:
@@ -30,18 +33,18 @@ def equal_text_groups(rows: DataFrame, longest_run: int = LONGEST_RUN) -> DataFr
     marked = rows.withColumn("mark", F.xxhash64("text"))
     counts = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("copies"))
     crowded = counts.where(F.col("copies") > longest_run).select("mark", F.lit(True).alias("crowded"))
-    flagged = marked.join(crowded, "mark", "left").drop("mark")
+    flagged = marked.join(crowded, "mark", "left").withColumn("head", F.substring("text", 1, SPLITTER_CHARS))
 
-    run = Window.partitionBy("text")
+    run = Window.partitionBy("head", "mark", "text")
     lined_up = (
         flagged.where(F.col("crowded").isNull())
-        .repartitionByRange("text")
+        .repartitionByRange("head", "mark")
         .withColumn("keep_id", F.max("id").over(run))
         .withColumn("group_size", F.count(F.lit(1)).over(run))
     )
     many = flagged.where(F.col("crowded"))
     totals = many.groupBy("text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return lined_up.unionByName(many.join(totals, "text")).drop("crowded")
+    return lined_up.unionByName(many.join(totals, "text")).drop("crowded", "head", "mark")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
