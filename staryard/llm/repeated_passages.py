@@ -150,12 +150,12 @@ def _windows(load):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("window", "anchor", "id", "at", "state")
         for batch in batches:
-            doc_ids = batch.column(0).to_numpy(zero_copy_only=False)
+            doc_ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)  # such rows have no open stretches
             wanted = batch.column(2).to_pylist()
             texts, marks = text_bytes(batch), []
             for spans, text in zip(wanted, texts, strict=True):
                 edge = np.zeros(len(text) // 2 + 2, dtype=np.int32)
-                for s in spans:
+                for s in spans or ():
                     edge[s["at"]] += 1
                     edge[s["at"] + s["count"]] -= 1
                 marks.append(np.cumsum(edge) > 0)
@@ -222,7 +222,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     groups = known.mapInArrow(_suffixes(load), SUFFIXES).repartition("anchor")
     settled = stored(groups.mapInArrow(_settle_groups, "id long, at long, count long, state long"), "passage-stretches")
     unsure = settled.where(F.col("state") == OPEN).groupBy("id").agg(spans)
-    windows = known.join(unsure, "id").select("id", "text", "spans").mapInArrow(
+    # An outer join, like the last one, so that both use the same shuffle of the texts.
+    windows = rows.join(unsure, "id", "left").select("id", "text", "spans").mapInArrow(
         _windows(load), "window long, anchor long, id long, at long, state long"
     )
     covered = settled.where(F.col("state") == COVERED).select("id", "at", "count").unionByName(
