@@ -169,7 +169,7 @@ def shingle_sets(rows: DataFrame, width: int, percent: int, load: np.ndarray) ->
                         n,
                         int(mark[0].view(np.int64)),
                         int(mark[1].view(np.int64)),
-                        np.packbits(odd.astype(np.uint8)).tobytes(),
+                        np.packbits(odd.astype(np.uint8)).view(np.int64),
                         np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64),
                     )
                 )
@@ -180,17 +180,35 @@ def shingle_sets(rows: DataFrame, width: int, percent: int, load: np.ndarray) ->
                     pa.array(n, pa.int64()),
                     pa.array(m1, pa.int64()),
                     pa.array(m2, pa.int64()),
-                    pa.array(bitmap, pa.binary()),
+                    pa.array(bitmap, pa.list_(pa.int64())),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
                 names=["id", "n", "m1", "m2", "bitmap", "keys"],
             )
 
-    return rows.mapInArrow(describe, "id long, n long, m1 long, m2 long, bitmap binary, keys array<long>")
+    return rows.mapInArrow(describe, "id long, n long, m1 long, m2 long, bitmap array<long>, keys array<long>")
 
 
-def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+def _may_link(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that sizes and bitmaps don't rule out: sets differ in as many places as their bitmaps at least."""
+    one, two = (distinct.select(F.col("id").alias(c), F.col("n").alias(f"n{c}"), F.col("bitmap").alias(f"bits{c}")) for c in "ab")
+    differ = sum(F.bit_count(F.get("bitsa", i).bitwiseXOR(F.get("bitsb", i))) for i in range(BITMAP_BITS // 64))
+    return (
+        pairs.join(one, "a")
+        .join(two, "b")
+        .where(differ * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb")))
+        .select("a", "b")
+    )
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; only their texts are read again."""
+    pairs = stored(pairs, "candidate-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    members = stored(
+        rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_full_sets(width), "id long, shingles array<long>"),
+        "candidate-sets",
+    )
     left = members.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = members.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -242,7 +260,7 @@ def _similar_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
     key, first, second, block, ids, sizes, groups = (
         table[c].to_numpy() for c in ("key", "first", "second", "block", "id", "n", "component")
     )
-    bitmaps = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(len(ids), BITMAP_BITS // 64)
+    bitmaps = table["bitmap"].combine_chunks().flatten().to_numpy().reshape(len(ids), BITMAP_BITS // 64)
     found = [np.zeros((2, 0), np.int64)]
     x = np.arange(len(ids))
     for step in range(1, len(ids)):
@@ -287,20 +305,13 @@ def near_duplicates(
     entries = distinct.select("id", "n", F.explode("keys").alias("key"))
     heads = entries.groupBy("key").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("length"))
     lists = stored(entries.join(heads.where(F.col("length") > 1), "key").select("key", "id", "n", "head"), "shingle-lists")
-    members = stored(
-        rows.join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-            _full_sets(width), "id long, shingles array<long>"
-        ),
-        "listed-sets",
-    )
-
     stars = (
         lists.where(F.col("id") != F.col("head.id"))
         .where(F.least("n", "head.n") * 100 >= percent * F.greatest("n", "head.n"))
         .select(F.col("head.id").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
-    links = _linked(stars, members, percent).checkpoint()
+    links = _linked(_may_link(stars, distinct, percent), rows, width, percent).checkpoint()
     parts = connected_components(links)
     labelled = (
         lists.select("key", "id", "n")
@@ -308,7 +319,7 @@ def near_duplicates(
         .withColumn("component", F.coalesce("component", "id"))
         .join(distinct.select("id", "bitmap"), "id")
     )
-    more = _linked(_unsettled_pairs(labelled, percent), members, percent)
+    more = _linked(_unsettled_pairs(labelled, percent), rows, width, percent)
     components = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
 
     return (
