@@ -260,7 +260,7 @@ def _similar_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
     key, first, second, block, ids, sizes, groups = (
         table[c].to_numpy() for c in ("key", "first", "second", "block", "id", "n", "component")
     )
-    bitmaps = table["bitmap"].combine_chunks().flatten().to_numpy().reshape(len(ids), BITMAP_BITS // 64)
+    bitmaps = table["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), BITMAP_BITS // 64)
     found = [np.zeros((2, 0), np.int64)]
     x = np.arange(len(ids))
     for step in range(1, len(ids)):
