@@ -65,6 +65,7 @@ def add_bitmaps(by_weight: list[list[np.ndarray]]) -> list[np.ndarray]:
     """Binary digits, lowest first, of the sum of bitmaps that each count 2**weight.
 
     Three bitmaps of one weight become one of that weight and a carry of the next.
+    Without any bitmap there are no digits.
     """
     digits = []
     weight = 0
@@ -89,8 +90,8 @@ def add_bitmaps(by_weight: list[list[np.ndarray]]) -> list[np.ndarray]:
                 maps = maps[:1] ^ maps[1:]
         digits.append(maps[0])
         weight += 1
-    empty = np.zeros_like(next(d for d in digits if d is not None)) if any(d is not None for d in digits) else None
-    return [empty if d is None else d for d in digits]
+    filled = [d for d in digits if d is not None]
+    return [np.zeros_like(filled[0]) if d is None else d for d in digits] if filled else []
 
 
 def score_slices(query: np.ndarray, low: np.ndarray, slices: np.ndarray) -> tuple[int, list[np.ndarray]]:
