@@ -42,6 +42,7 @@ CELLS_PER_ROW = 4096
 BITMAP_BITS = 256
 LIST_COST = 64  # most entries of one list that the boundary reckons with
 BLOCK = 4096  # sets of one list that are compared in one task
+BROADCAST_IDS = 2_000_000  # about 64 MB in each executor
 
 _SUBSET = np.uint64(0xA0761D6478BD642F)
 
@@ -196,15 +197,21 @@ def _may_link(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(one, "a")
         .join(two, "b")
+        .where(F.least("na", "nb") * 100 >= percent * F.greatest("na", "nb"))
         .where(differ * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb")))
         .select("a", "b")
     )
 
 
 def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; only their texts are read again."""
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; only their texts are read again.
+
+    The ids of these texts are broadcast while there are few of them, so the other texts aren't shuffled.
+    """
     pairs = stored(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     members = stored(
         rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_full_sets(width), "id long, shingles array<long>"),
         "candidate-sets",
@@ -302,22 +309,17 @@ def near_duplicates(
         "distinct-sets",
     )
 
-    entries = distinct.select("id", "n", F.explode("keys").alias("key"))
-    heads = entries.groupBy("key").agg(F.min(F.struct("id", "n")).alias("head"), F.count(F.lit(1)).alias("length"))
-    lists = stored(entries.join(heads.where(F.col("length") > 1), "key").select("key", "id", "n", "head"), "shingle-lists")
-    stars = (
-        lists.where(F.col("id") != F.col("head.id"))
-        .where(F.least("n", "head.n") * 100 >= percent * F.greatest("n", "head.n"))
-        .select(F.col("head.id").alias("a"), F.col("id").alias("b"))
-        .distinct()
-    )
+    entries = distinct.select("id", F.explode("keys").alias("key"))
+    heads = entries.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
+    lists = stored(entries.join(heads.where(F.col("head") < F.col("last")).drop("last"), "key"), "shingle-lists")
+    stars = lists.where(F.col("id") != F.col("head")).select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     links = _linked(_may_link(stars, distinct, percent), rows, width, percent).checkpoint()
     parts = connected_components(links)
     labelled = (
-        lists.select("key", "id", "n")
+        lists.select("key", "id")
         .join(parts, "id", "left")
         .withColumn("component", F.coalesce("component", "id"))
-        .join(distinct.select("id", "bitmap"), "id")
+        .join(distinct.select("id", "n", "bitmap"), "id")
     )
     more = _linked(_unsettled_pairs(labelled, percent), rows, width, percent)
     components = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
