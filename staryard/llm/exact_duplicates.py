@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staryard.llm.corpus import documents, text_or_empty
+from staryard.llm.corpus import documents, stored, text_or_empty
 
 LONGEST_RUN = 10_000
 SPLITTER_CHARS = 64
@@ -32,7 +32,8 @@ def equal_text_groups(rows: DataFrame, longest_run: int = LONGEST_RUN) -> DataFr
     """
     marked = rows.withColumn("mark", F.xxhash64("text"))
     counts = marked.groupBy("mark").agg(F.count(F.lit(1)).alias("copies"))
-    crowded = counts.where(F.col("copies") > longest_run).select("mark", F.lit(True).alias("crowded"))
+    # Stored, so that the planner knows how few they are and joins them without shuffling the texts.
+    crowded = stored(counts.where(F.col("copies") > longest_run).select("mark", F.lit(True).alias("crowded")), "crowded-texts")
     flagged = marked.join(crowded, "mark", "left").withColumn("head", F.substring("text", 1, SPLITTER_CHARS))
 
     run = Window.partitionBy("head", "mark", "text")
