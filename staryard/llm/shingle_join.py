@@ -18,8 +18,9 @@ shingles gives right results; this one keeps lists short.
 Equal sets are joined first and stand for all their documents.  In each list,
 every set is compared with the smallest id.  Most groups of copies are then
 connected, and only sets of different groups that still share a list are
-compared further: bitmaps rule out most of these pairs, and the rest are
-compared exactly.
+compared further.  Bitmaps rule out most pairs without reading their texts; a
+short one of fixed length goes first, then one as long as the set needs.  What
+is left is compared exactly.
 """
 
 from __future__ import annotations
@@ -98,6 +99,20 @@ def subset_keys(own: np.ndarray, least: int) -> np.ndarray:
     return mix(np.concatenate(keys))
 
 
+def parity_bitmap(own: np.ndarray, bits: int) -> np.ndarray:
+    """Bit i tells whether an odd number of shingles fall on i, so two sets differ in at least as many places as their bitmaps."""
+    places = (own & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def differing_bits(one: bytes, two: bytes) -> int:
+    """In how many places two bitmaps of power-of-two lengths differ, the longer one folded to the shorter one's length."""
+    x, y = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+    words = min(len(x), len(y))
+    folded = np.bitwise_xor.reduce(np.concatenate([x.reshape(-1, words), y.reshape(-1, words)]), axis=0)
+    return int(np.bitwise_count(folded).sum())
+
+
 def text_bytes(batch: pa.RecordBatch, column: int = 1) -> list[bytes]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
@@ -147,7 +162,7 @@ def _counter_rows(counters: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_sets(rows: DataFrame, width: int, percent: int, load: np.ndarray) -> DataFrame:
-    """Per row of ``rows`` (``id``, ``text``): set size ``n``, its 128-bit mark, a bitmap and the keys it is found by."""
+    """Per row of ``rows`` (``id``, ``text``): set size ``n``, its 128-bit mark, two bitmaps and the keys it is found by."""
     shared = rows.sparkSession.sparkContext.broadcast(load)
     sizes = Sizes(percent, float(load.mean()))
 
@@ -164,17 +179,17 @@ def shingle_sets(rows: DataFrame, width: int, percent: int, load: np.ndarray) ->
                 if n and sizes.needs_lists(n):
                     keys.append(own[np.argsort(rank[cells(own)], kind="stable")[: sizes.listed(n)]])
                 mark = mix(own ^ np.uint64(1)).sum(dtype=np.uint64), mix(own ^ np.uint64(2)).sum(dtype=np.uint64)
-                odd = np.bincount((own & np.uint64(BITMAP_BITS - 1)).astype(np.int64), minlength=BITMAP_BITS) & 1
                 out.append(
                     (
                         n,
                         int(mark[0].view(np.int64)),
                         int(mark[1].view(np.int64)),
-                        np.packbits(odd.astype(np.uint8)).view(np.int64),
+                        parity_bitmap(own, BITMAP_BITS).view(np.int64),
+                        parity_bitmap(own, max(BITMAP_BITS, 1 << n.bit_length())).tobytes(),
                         np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64),
                     )
                 )
-            n, m1, m2, bitmap, keys = zip(*out, strict=True) if out else ([], [], [], [], [])
+            n, m1, m2, bitmap, wide, keys = zip(*out, strict=True) if out else [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -182,12 +197,13 @@ def shingle_sets(rows: DataFrame, width: int, percent: int, load: np.ndarray) ->
                     pa.array(m1, pa.int64()),
                     pa.array(m2, pa.int64()),
                     pa.array(bitmap, pa.list_(pa.int64())),
+                    pa.array(wide, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
                 ],
-                names=["id", "n", "m1", "m2", "bitmap", "keys"],
+                names=["id", "n", "m1", "m2", "bitmap", "wide", "keys"],
             )
 
-    return rows.mapInArrow(describe, "id long, n long, m1 long, m2 long, bitmap array<long>, keys array<long>")
+    return rows.mapInArrow(describe, "id long, n long, m1 long, m2 long, bitmap array<long>, wide binary, keys array<long>")
 
 
 def _may_link(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -203,15 +219,30 @@ def _may_link(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; only their texts are read again.
+def _may_link_closely(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that the longer bitmaps don't rule out either."""
 
-    The ids of these texts are broadcast while there are few of them, so the other texts aren't shuffled.
-    """
-    pairs = stored(pairs, "candidate-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(i).to_pylist() for i in range(2, 5)]
+            keep = [differing_bits(x, y) * (100 + percent) <= (100 - percent) * both for both, x, y in zip(*columns, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    one, two = (distinct.select(F.col("id").alias(c), F.col("n").alias(f"n{c}"), F.col("wide").alias(f"wide{c}")) for c in "ab")
+    found = pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("na") + F.col("nb")).alias("both"), "widea", "wideb")
+    return found.mapInArrow(near, "a long, b long")
+
+
+def few_or_all(ids: DataFrame, name: str) -> DataFrame:
+    """``ids`` stored, and broadcast to whatever joins them while they are few, so that texts needn't be shuffled."""
+    ids = stored(ids, name)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _linked(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; only their texts are read again."""
+    pairs = stored(_may_link_closely(pairs, distinct, percent), "candidate-pairs")
+    wanted = few_or_all(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
     members = stored(
         rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_full_sets(width), "id long, shingles array<long>"),
         "candidate-sets",
@@ -305,7 +336,7 @@ def near_duplicates(
     marks = ["n", "m1", "m2"]
     groups = filled.groupBy(*marks).agg(F.min("id").alias("first"))
     distinct = stored(
-        filled.join(groups, marks).where(F.col("id") == F.col("first")).select("id", "n", "bitmap", "keys").dropDuplicates(["id"]),
+        filled.join(groups, marks).where(F.col("id") == F.col("first")).select("id", "n", "bitmap", "wide", "keys").dropDuplicates(["id"]),
         "distinct-sets",
     )
 
@@ -313,7 +344,7 @@ def near_duplicates(
     heads = entries.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last"))
     lists = stored(entries.join(heads.where(F.col("head") < F.col("last")).drop("last"), "key"), "shingle-lists")
     stars = lists.where(F.col("id") != F.col("head")).select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
-    links = _linked(_may_link(stars, distinct, percent), rows, width, percent).checkpoint()
+    links = _linked(_may_link(stars, distinct, percent), distinct, rows, width, percent).checkpoint()
     parts = connected_components(links)
     labelled = (
         lists.select("key", "id")
@@ -321,7 +352,7 @@ def near_duplicates(
         .withColumn("component", F.coalesce("component", "id"))
         .join(distinct.select("id", "n", "bitmap"), "id")
     )
-    more = _linked(_unsettled_pairs(labelled, percent), rows, width, percent)
+    more = _linked(_unsettled_pairs(labelled, percent), distinct, rows, width, percent)
     components = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
 
     return (
@@ -352,7 +383,7 @@ def _full_sets(width: int):
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with all its columns, keeping of each group of linked documents only the one with the smallest ``doc_id``."""
     groups = near_duplicates(docs, width, percent)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    dropped = few_or_all(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
