@@ -1,7 +1,8 @@
 """Command line: run one job over a tables folder, or the daily refresh.
 
     python -m staryard run JOB TABLES_DIR OUT        # store a job's result as Parquet at OUT
-    python -m staryard refresh LANDING WAREHOUSE [--first-day D] [--run-day D]
+    python -m staryard extract TABLES_DIR LANDING [--first-day D] [--last-day D]   # land new log days
+    python -m staryard refresh LANDING WAREHOUSE --run-day D [--first-day D]
     python -m staryard list                          # names of the jobs
 
 The Spark session comes from the environment (spark-submit or defaults).
@@ -41,7 +42,12 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("landing")
     refresh.add_argument("warehouse")
     refresh.add_argument("--first-day", type=dt.date.fromisoformat, default=DEFAULT_RUN.first_day)
-    refresh.add_argument("--run-day", type=dt.date.fromisoformat, default=DEFAULT_RUN.run_day)
+    refresh.add_argument("--run-day", type=dt.date.fromisoformat, required=True)
+    land = sub.add_parser("extract", help="land one file per new log day, for both logs")
+    land.add_argument("tables_dir")
+    land.add_argument("landing")
+    land.add_argument("--first-day", type=dt.date.fromisoformat)
+    land.add_argument("--last-day", type=dt.date.fromisoformat)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -54,6 +60,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("staryard").getOrCreate()
     if args.command == "run":
         jobs()[args.job](spark, args.tables_dir).write.parquet(args.out)
+    elif args.command == "extract":
+        for job in (extracts.extract_download_counts, extracts.extract_repo_activity):
+            job(spark, args.tables_dir, args.landing, args.first_day, args.last_day)
     else:
         from staryard.plans.refresh import refresh_warehouse
 

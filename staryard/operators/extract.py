@@ -91,19 +91,18 @@ def event_measures(df: DataFrame) -> DataFrame:
     A fork counts 1; a push counts its ``distinct_size`` (a quoted number counts)
     when above 0; a pull-request event counts 1 when its action is ``closed``.
     Any other case is NULL, not 0, so a day without such events sums to NULL.
-    An unreadable (cut-off) or NULL payload counts nothing, for forks too.
+    A fork counts whatever its payload; an unreadable (cut-off) or NULL payload counts nothing else.
     """
     path = repo_path("repo.url")
     size = json_integer("payload", "$.distinct_size")
     action = json_text("payload", "$.action")
-    readable = json_text("payload", "$").isNotNull()
     return df.select(
         "event_id",
         "day_id",
         "type",
         path_part(path, 0).alias("owner"),
         path_part(path, 1).alias("repository"),
-        F.when((F.col("type") == "ForkEvent") & readable, F.lit(1)).alias("forks"),
+        F.when(F.col("type") == "ForkEvent", F.lit(1)).alias("forks"),
         F.when((F.col("type") == "PushEvent") & (size > 0), size).alias("commits"),
         F.when((F.col("type") == "PullRequestEvent") & (action == "closed"), F.lit(1)).alias("closed"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from staryard.config import DEFAULT_RUN, DOWNLOAD_FILE, REPO_ACTIVITY_FILE, RunSettings
 from staryard.functions import empty_as_null
@@ -35,11 +36,15 @@ def refresh_warehouse(spark: SparkSession, landing_root: str, warehouse_root: st
     All marts go under one new version whose marker is written last; a failed
     audit raises and leaves the previous version published.  A run that stops
     part-way leaves an unmarked version readers never see, and the file
-    stream's checkpoint makes the rerun load each file exactly once.
+    stream's checkpoint makes the rerun load each file exactly once.  Raw rows
+    without a project, version or repository name are set aside: they stay in
+    the raw tables but take no part in the marts.
     """
     load_raw_tables(spark, landing_root, warehouse_root)
     raw = read_current(spark, raw_table_root(warehouse_root, "download_counts"), RAW_DOWNLOAD_SCHEMA)
     act = read_current(spark, raw_table_root(warehouse_root, "repo_activity"), RAW_REPO_ACTIVITY_SCHEMA)
     # An empty owner or installer arrives as NULL from the files; keep that meaning for '' too.
     act = act.withColumn("user", empty_as_null("user"))
+    raw = raw.where((F.col("project") != "") & (F.col("project_version") != ""))
+    act = act.where(F.col("repo") != "")
     return wh.build_and_publish(spark, f"{warehouse_root.rstrip('/')}/marts", raw, act, settings)

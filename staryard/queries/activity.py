@@ -15,6 +15,8 @@ from staryard.functions import owner_or_unknown, week_start
 from staryard.operators import dimensions as dims
 from staryard.operators import facts
 from staryard.operators.analytics import top_k
+from staryard.sources.fs import new_run_dir
+from staryard.sources.storage import write_partitioned
 from staryard.sources.tables import read_raw_downloads, read_raw_repo_activity
 
 ACTIVITY = facts.ACTIVITY
@@ -245,9 +247,12 @@ GROUP BY 1, 2, 3
 
 
 def fact_project_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged fact at day and project grain, computed from both extract tables."""
+    """Merged fact at day and project grain, computed from both extract tables and stored partitioned by day."""
     raw = read_raw_downloads(spark, tables_dir)
-    return facts.fact_project_activity(raw, read_raw_repo_activity(spark, tables_dir), dims.dim_project(raw))
+    fact = facts.fact_project_activity(raw, read_raw_repo_activity(spark, tables_dir), dims.dim_project(raw))
+    path = new_run_dir(spark, "fact_project_activity")
+    write_partitioned(fact, path, "day_fk")
+    return spark.read.schema(fact.schema).parquet(path).select(fact.columns)
 
 
 FACT_PROJECT_ACTIVITY_SQL = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staryard.config import UNKNOWN_INSTALLER, UNKNOWN_PYTHON_VERSION
@@ -167,3 +167,32 @@ SELECT w.week_start, w.project, w.downloads, p.downloads AS previous_downloads,
        w.downloads / p.downloads - 1 AS growth
 FROM w LEFT JOIN w p ON p.project = w.project AND p.week_start = w.week_start - INTERVAL 7 DAY
 """
+
+
+def version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project version's daily share of its project's downloads, by days since the version first appeared."""
+    daily = (
+        read_raw_downloads(spark, tables_dir)
+        .groupBy("project", "project_version", "day_id")
+        .agg(F.sum("number_of_downloads").alias("downloads"))
+    )
+    date = lambda day: F.to_date(day.cast("string"), "yyyyMMdd")
+    first = F.min("day_id").over(Window.partitionBy("project", "project_version"))
+    of_project = F.sum("downloads").over(Window.partitionBy("project", "day_id"))
+    return daily.select(
+        "project", "project_version", "day_id",
+        F.date_diff(date(F.col("day_id")), date(first)).alias("days_since_first"),
+        "downloads",
+        F.when(of_project != 0, F.col("downloads") / of_project).alias("share"),
+    )
+
+
+VERSION_ADOPTION_SQL = """
+WITH d AS (SELECT project, project_version, day_id, CAST(sum(number_of_downloads) AS BIGINT) AS downloads,
+                  CAST(strptime(CAST(day_id AS VARCHAR), '%Y%m%d') AS DATE) AS day
+           FROM download_extract GROUP BY ALL)
+SELECT project, project_version, day_id,
+       CAST(day - min(day) OVER (PARTITION BY project, project_version) AS INT) AS days_since_first, downloads,
+       downloads / nullif(sum(downloads) OVER (PARTITION BY project, day_id), 0) AS share
+FROM d
+"""

@@ -29,51 +29,48 @@ REPO_COLUMNS = ["day_id", "user", "repository", "number_of_forks", "number_of_co
                 "number_of_closed_pull_requests"]
 
 
-# Shard days an extract run is asked for.
-EXTRACT_FIRST_DAY = dt.date(2024, 2, 27)
-EXTRACT_LAST_DAY = dt.date(2024, 3, 12)
+def _days_of(table: DataFrame) -> set[int]:
+    # One small row per day: bounded by the calendar, not by the data volume.
+    return {r["day_id"] for r in table.select("day_id").distinct().collect() if r["day_id"] is not None}
 
 
-def _landed_days(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    # One row per landed day: bounded by the calendar, not by the data volume.
-    return read_table(spark, tables_dir, table).select("day_id").distinct()
+def new_days(log: DataFrame, landed: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
+             allow_missing: bool = True) -> list[int]:
+    """The log's days from ``first`` to ``last`` (by default all of them) that ``landed`` doesn't hold.
 
-
-def _range_days(first: dt.date, last: dt.date) -> list[int]:
-    n = (last - first).days + 1
-    return [int((first + dt.timedelta(days=i)).strftime("%Y%m%d")) for i in range(max(n, 0))]
-
-
-def new_download_counts(spark: SparkSession, tables_dir: str, first: dt.date = EXTRACT_FIRST_DAY,
-                        last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = True,
-                        days: list[int] | None = None) -> DataFrame:
-    """Daily download counts of the requested log days not yet landed.
-
-    Only the shards of the range (or of ``days``) are scanned, the day
-    predicate being pushed into the scan; the nested fields are projected
-    before the anti-join so that only they are read.  A missing log day is
-    tolerated unless ``allow_missing`` is False.
+    Unless ``allow_missing``, a day without log rows inside the range stops the extract.
     """
-    log = require_days(spark, read_table(spark, tables_dir, DOWNLOAD_LOG), first, last, allow_missing)
-    if days is not None:
-        log = log.where(F.col("day_id").isin(days))
-    rows = extract.download_rows(log).join(_landed_days(spark, tables_dir, DOWNLOAD_EXTRACT), "day_id", "left_anti")
-    return extract.count_downloads(rows).select(*DOWNLOAD_COLUMNS)
-
+    days = _days_of(log)
+    bounds = [min(days, default=None), max(days, default=None)]
+    for i, day in enumerate((first, last)):
+        if day is not None:
+            bounds[i] = int(day.strftime("%Y%m%d"))
+    if None in bounds:
+        return []
+    if not allow_missing:
+        start, end = (dt.datetime.strptime(str(d), "%Y%m%d").date() for d in bounds)
+        require_days(log.sparkSession, log, start, end, allow_missing=False)
+    return sorted(d for d in days - _days_of(landed) if bounds[0] <= d <= bounds[1])
+
+
+def new_download_counts(spark: SparkSession, tables_dir: str, days: list[int] | None = None) -> DataFrame:
+    """Daily download counts of the given log days, by default those not yet landed.
+
+    The days are a short list that filters the scan, so rows are counted where
+    they are read and only counts are shuffled.
+    """
+    log = read_table(spark, tables_dir, DOWNLOAD_LOG)
+    if days is None:
+        days = new_days(log, read_table(spark, tables_dir, DOWNLOAD_EXTRACT))
+    return extract.daily_download_counts(log.where(F.col("day_id").isin(days))).select(*DOWNLOAD_COLUMNS)
 
-def new_repo_activity(spark: SparkSession, tables_dir: str, first: dt.date = EXTRACT_FIRST_DAY,
-                      last: dt.date = EXTRACT_LAST_DAY, allow_missing: bool = False,
-                      days: list[int] | None = None) -> DataFrame:
-    """Daily repository activity of the requested log days not yet landed.
 
-    A missing repository-event day stops the extract unless ``allow_missing``.
-    """
-    log = require_days(spark, read_table(spark, tables_dir, REPO_EVENT_LOG), first, last, allow_missing)
-    if days is not None:
-        log = log.where(F.col("day_id").isin(days))
-    measures = extract.event_measures(extract.filter_event_types(log))
-    fresh = measures.join(_landed_days(spark, tables_dir, REPO_ACTIVITY_EXTRACT), "day_id", "left_anti")
-    return extract.sum_activity(fresh).select(*REPO_COLUMNS)
+def new_repo_activity(spark: SparkSession, tables_dir: str, days: list[int] | None = None) -> DataFrame:
+    """Daily repository activity of the given log days, by default those not yet landed."""
+    log = read_table(spark, tables_dir, REPO_EVENT_LOG)
+    if days is None:
+        days = new_days(log, read_table(spark, tables_dir, REPO_ACTIVITY_EXTRACT), allow_missing=False)
+    return extract.daily_repo_activity(log.where(F.col("day_id").isin(days))).select(*REPO_COLUMNS)
 
 
 # Daily counts of a log as DuckDB SQL, over every log day.
@@ -87,7 +84,6 @@ GROUP BY ALL
 DAILY_REPO_ACTIVITY_SQL = """
 WITH e AS (
   SELECT day_id, type, replace(repo.url, 'https://api.codehub.example/repos/', '') AS path,
-         json_valid(payload) IS TRUE AS ok,
          CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.action') END AS action,
          CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract_string(payload, '$.distinct_size') AS BIGINT) END
            AS size
@@ -95,7 +91,7 @@ WITH e AS (
 g AS (
   SELECT day_id, split_part(path, '/', 1) AS "user",
          CASE WHEN strpos(path, '/') > 0 THEN split_part(path, '/', 2) END AS repository,
-         CAST(sum(CASE WHEN type = 'ForkEvent' AND ok THEN 1 END) AS BIGINT) AS number_of_forks,
+         CAST(sum(CASE WHEN type = 'ForkEvent' THEN 1 END) AS BIGINT) AS number_of_forks,
          CAST(sum(CASE WHEN type = 'PushEvent' AND size > 0 THEN size END) AS BIGINT) AS number_of_commits,
          CAST(sum(CASE WHEN type = 'PullRequestEvent' AND action = 'closed' THEN 1 END) AS BIGINT)
            AS number_of_closed_pull_requests
@@ -125,16 +121,17 @@ ORDER BY d.day_id DESC LIMIT 10
 
 
 def extract_download_counts(spark: SparkSession, tables_dir: str, landing_root: str | None = None,
-                            first: dt.date = EXTRACT_FIRST_DAY, last: dt.date = EXTRACT_LAST_DAY) -> DataFrame:
-    """Land the daily download counts of every new log day of the range; returns the landed rows.
+                            first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Land the daily download counts of every new log day (of the range, if given); returns the landed rows.
 
     One gzip TSV with a header per day at ``YYYY/MM/DD/pypi/downloads-v2.csv.gz``.
     Days whose file exists are left out before the log is scanned, so a rerun
     reads and writes nothing new.
     """
     root = landing_root or new_run_dir(spark, "landing")
-    days = days_to_land(spark, root, DOWNLOAD_FILE, _range_days(first, last))
-    counts = new_download_counts(spark, tables_dir, first, last, days=days)
+    log, landed = (read_table(spark, tables_dir, t) for t in (DOWNLOAD_LOG, DOWNLOAD_EXTRACT))
+    days = days_to_land(spark, root, DOWNLOAD_FILE, new_days(log, landed, first, last))
+    counts = new_download_counts(spark, tables_dir, days)
     export_daily_tsv(spark, counts, root, DOWNLOAD_FILE, days=days)
     return landed_download_rows(spark, root)
 
@@ -152,14 +149,17 @@ def landed_download_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_repo_activity(spark: SparkSession, tables_dir: str, landing_root: str | None = None,
-                          first: dt.date = EXTRACT_FIRST_DAY, last: dt.date = EXTRACT_LAST_DAY) -> DataFrame:
-    """Land the daily repository activity of every new log day of the range; returns the landed rows.
+                          first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Land the daily repository activity of every new log day (of the range, if given); returns the landed rows.
+
+    A day inside the range without any event stops the extract.
 
     One gzip TSV with a header per day at ``YYYY/MM/DD/github/repo-activity-v1.csv.gz``.
     """
     root = landing_root or new_run_dir(spark, "landing")
-    days = days_to_land(spark, root, REPO_ACTIVITY_FILE, _range_days(first, last))
-    activity = new_repo_activity(spark, tables_dir, first, last, days=days)
+    log, landed = (read_table(spark, tables_dir, t) for t in (REPO_EVENT_LOG, REPO_ACTIVITY_EXTRACT))
+    days = days_to_land(spark, root, REPO_ACTIVITY_FILE, new_days(log, landed, first, last, allow_missing=False))
+    activity = new_repo_activity(spark, tables_dir, days)
     export_daily_tsv(spark, activity, root, REPO_ACTIVITY_FILE, days=days)
     return landed_repo_rows(spark, root)
 
@@ -182,14 +182,17 @@ def report_from_logs(spark: SparkSession, tables_dir: str, project: str = "quill
 
     Daily counts are made from every log day, empty installer or owner read
     as NULL (as after a file round trip), then merged per day and project.
+    Both scans are filtered by the project's name first.
     """
-    downloads = extract.daily_download_counts(read_table(spark, tables_dir, DOWNLOAD_LOG)).select(
+    log = read_table(spark, tables_dir, DOWNLOAD_LOG).where(F.col("file.project") == project)
+    events = read_table(spark, tables_dir, REPO_EVENT_LOG).where(F.col("repo.url").contains(f"/{project}"))
+    downloads = extract.daily_download_counts(log).select(
         "day_id", "project", "project_version",
         empty_as_null("python_version").alias("python_version"),
         empty_as_null("installer").alias("installer"),
         checked_int("number_of_downloads", "number_of_downloads").alias("number_of_downloads"),
     )
-    activity = extract.daily_repo_activity(read_table(spark, tables_dir, REPO_EVENT_LOG)).select(
+    activity = extract.daily_repo_activity(events).select(
         "day_id", empty_as_null("user").alias("user"), F.col("repository").alias("repo"),
         *[checked_int(m, m).alias(m) for m in facts.ACTIVITY],
     )

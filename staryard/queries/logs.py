@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staryard.config import MIRROR_INSTALLERS, REPO_URL_PREFIX
+from staryard.config import MIRROR_INSTALLERS, REPO_URL_PREFIX, UNKNOWN_INSTALLER
 from staryard.functions import minor_version, path_part, repo_path
 from staryard.operators import extract
 from staryard.sources.tables import DOWNLOAD_LOG, REPO_EVENT_LOG, missing_days, read_table, scan_day_range
@@ -102,14 +102,13 @@ def repo_event_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPO_EVENT_MEASURES_SQL = f"""
 WITH e AS (
   SELECT event_id, day_id, type, replace(repo.url, '{REPO_URL_PREFIX}', '') AS path,
-         json_valid(payload) IS TRUE AS ok,
          CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.action') END AS action,
          CASE WHEN json_valid(payload) THEN TRY_CAST(json_extract_string(payload, '$.distinct_size') AS BIGINT) END
            AS size
   FROM repo_event_log WHERE type IN ('ForkEvent', 'PushEvent', 'PullRequestEvent'))
 SELECT event_id, day_id, type, split_part(path, '/', 1) AS owner,
        CASE WHEN strpos(path, '/') > 0 THEN split_part(path, '/', 2) END AS repository,
-       CASE WHEN type = 'ForkEvent' AND ok THEN 1 END AS forks,
+       CASE WHEN type = 'ForkEvent' THEN 1 END AS forks,
        CASE WHEN type = 'PushEvent' AND size > 0 THEN size END AS commits,
        CASE WHEN type = 'PullRequestEvent' AND action = 'closed' THEN 1 END AS closed
 FROM e
@@ -175,3 +174,26 @@ def approx_top_projects(spark: SparkSession, tables_dir: str, k: int = 20, track
     return top_k(ranked, k, [F.col("est_downloads").desc(), F.col("project").asc()]).select(
         "rank", "project", "est_downloads"
     )
+
+
+def installer_version_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per installer, the share of its kept downloads made with each installer version (NULL: none sent)."""
+    installer, version = F.col("details.installer.name"), F.col("details.installer.version")
+    kept = extract.exclude_mirrors(
+        read_table(spark, tables_dir, DOWNLOAD_LOG).select(
+            installer.alias("installer"), F.when(version != "", version).alias("installer_version")
+        )
+    )
+    named = kept.withColumn("installer", F.when(F.col("installer") == "", UNKNOWN_INSTALLER).otherwise(F.col("installer")))
+    counts = named.groupBy("installer", "installer_version").agg(F.count(F.lit(1)).alias("downloads"))
+    return counts.withColumn("share", F.col("downloads") / F.sum("downloads").over(Window.partitionBy("installer")))
+
+
+INSTALLER_VERSION_SHARE_SQL = """
+WITH k AS (SELECT CASE WHEN details.installer.name = '' THEN 'Unknown installer' ELSE details.installer.name END AS installer,
+                  nullif(details.installer.version, '') AS installer_version
+           FROM download_log WHERE details.installer.name <> 'bandersnatch')
+SELECT installer, installer_version, count(*) AS downloads,
+       count(*) / sum(count(*)) OVER (PARTITION BY installer) AS share
+FROM k GROUP BY 1, 2
+"""

@@ -264,6 +264,20 @@ def browse_project_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select_data_set(wh.current(spark, root), "project_activity")
 
 
+def browse_download_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published download data set with its default columns."""
+    root = new_run_dir(spark, "warehouse")
+    wh.build_and_publish(spark, root, read_raw_downloads(spark, tables_dir), None)
+    return select_data_set(wh.current(spark, root), "download_counts")
+
+
+def browse_repo_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published repository activity data set with its default columns."""
+    root = new_run_dir(spark, "warehouse")
+    wh.build_and_publish(spark, root, None, read_raw_repo_activity(spark, tables_dir))
+    return select_data_set(wh.current(spark, root), "repo_activity")
+
+
 BROWSE_PROJECT_ACTIVITY_SQL = f"""
 SELECT activity_date, project, number_of_downloads, number_of_forks, number_of_commits,
        number_of_closed_pull_requests FROM ({PROJECT_ACTIVITY_DATA_SET_SQL})
@@ -369,17 +383,22 @@ def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.union_all([report for _, report in wh.foreign_key_checks(v, set(ALL_TABLES))])
 
 
-def audit_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Every integrity check over a built warehouse, one violation count per check and target.
 
-    The version is marked published only when every count is 0.
+    The report is stored beside the version.  Any violation stops the run
+    with :class:`AuditFailed` and leaves the previous version published.
     """
-    v, raw, act = _write_warehouse(spark, tables_dir, "warehouse")
-    report = wh.audit_report(spark, v.path, ALL_TABLES, raw, act, ("download_extract", "repo_activity_extract"))
-    report = report.select("check", "target", "violations")
-    if not report.where("violations > 0").limit(1).collect():
-        fs.write_text(spark, f"{v.path}/{publish.MARKER}", v.path)
-    return report
+    raw, act = read_raw_downloads(spark, tables_dir), read_raw_repo_activity(spark, tables_dir)
+
+    def audit(path: str) -> DataFrame:
+        report = wh.audit_report(spark, path, ALL_TABLES, raw, act, ("download_extract", "repo_activity_extract"))
+        report.select("check", "target", "violations").write.parquet(f"{path}/audit")
+        return publish.read_published(spark, path, "audit")
+
+    version = publish.publish_snapshot(
+        spark, root or new_run_dir(spark, "warehouse"), lambda path: wh.write_all(spark, raw, act, DEFAULT_RUN, path), audit)
+    return publish.read_published(spark, version, "audit")
 
 
 def reconcile_download_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def stream_download_counts(spark: SparkSession, tables_dir: str, run_dir: str |
     """Daily download counts kept current from the download log read as a stream."""
     run = run_dir or new_run_dir(spark, "stream_download_counts")
     schema = read_table(spark, tables_dir, DOWNLOAD_LOG).schema
-    stream = dc.log_stream(spark, tables_dir, f"{DOWNLOAD_LOG}.parquet", schema)
+    stream = dc.table_stream(spark, tables_dir, DOWNLOAD_LOG, schema)
     dc.run_stream(stream, dc.partial_download_counts, f"{run}/counts", f"{run}/_checkpoint")
     return dc.read_download_counts(spark, f"{run}/counts", schema)
 
@@ -22,6 +22,6 @@ def stream_repo_activity(spark: SparkSession, tables_dir: str, run_dir: str | No
     """Daily repository activity kept current from the repository event log read as a stream."""
     run = run_dir or new_run_dir(spark, "stream_repo_activity")
     schema = read_table(spark, tables_dir, REPO_EVENT_LOG).schema
-    stream = dc.log_stream(spark, tables_dir, f"{REPO_EVENT_LOG}.parquet", schema)
+    stream = dc.table_stream(spark, tables_dir, REPO_EVENT_LOG, schema)
     dc.run_stream(stream, dc.partial_repo_sums, f"{run}/activity", f"{run}/_checkpoint")
     return dc.read_repo_activity(spark, f"{run}/activity", schema)

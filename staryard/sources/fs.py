@@ -23,6 +23,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def any_match(spark: SparkSession, glob: str) -> bool:
+    """Whether at least one file or folder matches a glob pattern."""
+    fs, p = _fs_and_path(spark, glob)
+    return len(fs.globStatus(p) or []) > 0
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)

@@ -139,11 +139,13 @@ def restore_quoted_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def tsv_read_options() -> dict[str, str]:
-    """Reader options: fixed schema bound by position, header skipped, short rows fail."""
-    return {**TSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "true", "emptyValue": _QUOTED_EMPTY}
+    """Reader options: fixed schema bound by position, header skipped, short rows fail, quoted text may hold line breaks."""
+    return {**TSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "true", "emptyValue": _QUOTED_EMPTY}
 
 
 def read_daily_tsv(spark: SparkSession, glob: str, schema: T.StructType) -> DataFrame:
-    """Typed batch read of landed files with each row's day taken from its path (``_path_day``)."""
+    """Typed batch read of landed files with each row's day taken from its path (``_path_day``); empty if no file matches."""
+    if not fs.any_match(spark, glob):
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("_path_day", T.IntegerType())]))
     raw = spark.read.schema(schema).options(**tsv_read_options()).csv(glob)
     return restore_quoted_empty(day_from_path(raw), schema)

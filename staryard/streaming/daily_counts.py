@@ -2,8 +2,8 @@
 
 Each micro-batch is reduced to partial daily counts (one row per group of
 the batch) and written to a fresh folder ``<sink>/batch=<id>/run=<uuid>``;
-a create-only marker ``<sink>/_committed/batch=<id>.run=<uuid>`` then
-names the folder that holds the batch.  A batch replayed after a stop finds
+a create-only marker ``<sink>/_committed/batch=<id>`` then names the folder
+that holds the batch.  A batch replayed after a stop finds
 its marker and writes nothing, and a folder left by a run that stopped
 before its marker is never read, so the result is exactly once without
 deleting anything and without keeping every group in streaming state.
@@ -12,8 +12,9 @@ order and any batch sizes give the same totals.  The shard ``day_id`` decides
 the day, so late rows are never dropped by a watermark.
 
 :func:`compact` folds the partials of every committed batch up to a given id
-into one snapshot under ``<sink>/_snapshots/upto=<id>``; reads then take the
-newest snapshot plus only the batches after it, so the work of a read stays
+into one snapshot, which counts once a create-only marker
+``<sink>/_snapshots/upto=<id>`` names its folder; reads then take the newest
+snapshot plus only the batches after it, so the work of a read stays
 proportional to the data, not to the number of batches run so far.
 """
 
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 
 from staryard.operators import extract
 from staryard.sources import fs
+from staryard.sources.incremental import MAX_FILE_AGE
+from staryard.sources.tables import table_path
 
 DOWNLOAD_KEYS = extract.DOWNLOAD_GROUP
 REPO_KEYS = extract.REPO_GROUP
@@ -37,24 +40,24 @@ def _committed_root(sink: str) -> str:
     return f"{sink.rstrip('/')}/_committed"
 
 
-def committed_batches(spark: SparkSession, sink: str) -> dict[int, str]:
-    """Batch id -> folder of its committed partials."""
-    out = {}
-    for path in fs.list_files(spark, _committed_root(sink)):
-        name = path.rstrip("/").split("/")[-1]
-        batch, run = name.split(".", 1)
-        out[int(batch.split("=", 1)[1])] = f"{sink.rstrip('/')}/{batch}/{run}"
-    return out
+def _marked_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the markers ``<name>=<id>`` in a folder."""
+    return sorted(int(path.rsplit("=", 1)[1]) for path in fs.list_files(spark, folder))
+
+
+def committed_batches(spark: SparkSession, sink: str) -> list[int]:
+    return _marked_ids(spark, _committed_root(sink))
 
 
 def _partial_writer(sink: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in committed_batches(spark, sink):
+        marker = f"{_committed_root(sink)}/batch={batch_id}"
+        if fs.exists(spark, marker):
             return  # a replay of a batch whose partials are already committed
-        run = f"run={uuid.uuid4().hex[:12]}"
-        reduce(batch).write.parquet(f"{sink.rstrip('/')}/batch={batch_id}/{run}")
-        fs.write_text(spark, f"{_committed_root(sink)}/batch={batch_id}.{run}", run)
+        run = f"batch={batch_id}/run={uuid.uuid4().hex[:12]}"
+        reduce(batch).write.parquet(f"{sink.rstrip('/')}/{run}")
+        fs.write_text(spark, marker, run)
 
     return write
 
@@ -73,10 +76,23 @@ def run_stream(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], sink
 def log_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet log folder read as a stream of its files matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    return _file_stream(spark, schema, max_files_per_trigger).option("pathGlobFilter", file_glob).parquet(folder)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A Parquet table read as a stream, be it stored as one file or as a folder of files."""
+    path = table_path(tables_dir, name)
+    if fs.is_dir(spark, path):
+        return _file_stream(spark, schema).parquet(path)
+    return log_stream(spark, tables_dir, f"{name}.parquet", schema)
+
+
+def _file_stream(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None = None):
+    # A late file with an old modification time must be read too.
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader
 
 
 def partial_download_counts(batch: DataFrame) -> DataFrame:
@@ -106,14 +122,13 @@ def _snapshot_root(sink: str) -> str:
 
 def latest_snapshot(spark: SparkSession, sink: str) -> int | None:
     """Id of the last batch folded into the newest snapshot, or None."""
-    ids = [int(n.split("=", 1)[1]) for n in fs.list_dirs(spark, _snapshot_root(sink)) if n.startswith("upto=")]
-    return max(ids) if ids else None
+    return max(_marked_ids(spark, _snapshot_root(sink)), default=None)
 
 
 def _batch_partials(spark: SparkSession, sink: str, after: int | None, upto: int | None,
                     keys: list[str], measures: list[str]) -> DataFrame | None:
-    folders = [path for b, path in sorted(committed_batches(spark, sink).items())
-               if (after is None or b > after) and (upto is None or b <= upto)]
+    folders = [f"{sink.rstrip('/')}/" + fs.read_text(spark, f"{_committed_root(sink)}/batch={b}")
+               for b in committed_batches(spark, sink) if (after is None or b > after) and (upto is None or b <= upto)]
     if not folders:
         return None
     return spark.read.parquet(*folders).select(*keys, *measures)
@@ -126,7 +141,8 @@ def _partials(spark: SparkSession, sink: str, keys: list[str], measures: list[st
     newer = _batch_partials(spark, sink, upto, upto_batch, keys, measures)
     parts = [] if newer is None else [newer]
     if upto is not None:
-        parts.append(spark.read.parquet(f"{_snapshot_root(sink)}/upto={upto}").select(*keys, *measures))
+        folder = fs.read_text(spark, f"{_snapshot_root(sink)}/upto={upto}")
+        parts.append(spark.read.parquet(f"{_snapshot_root(sink)}/{folder}").select(*keys, *measures))
     if not parts:
         return None
     out = parts[0]
@@ -151,8 +167,9 @@ def compact(spark: SparkSession, sink: str, keys: list[str], measures: list[str]
     folded_upto = latest_snapshot(spark, sink)
     if folded_upto == upto:
         return upto
-    _summed(_partials(spark, sink, keys, measures, upto), keys, measures).write.parquet(
-        f"{_snapshot_root(sink)}/upto={upto}")
+    folder = f"run-{uuid.uuid4().hex[:12]}"
+    _summed(_partials(spark, sink, keys, measures, upto), keys, measures).write.parquet(f"{_snapshot_root(sink)}/{folder}")
+    fs.write_text(spark, f"{_snapshot_root(sink)}/upto={upto}", folder)
     return upto
 
 

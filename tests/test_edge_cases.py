@@ -52,7 +52,7 @@ def test_daily_repo_activity(spark):
     }
 
 
-def test_unreadable_payload_counts_nothing(spark):
+def test_unreadable_payload_counts_only_forks(spark):
     # Made-up events: a cut-off payload, a NULL payload and a quoted size.
     events = [
         (20240101, "PushEvent", "u1/a", '{"distinct_size":5'),
@@ -61,7 +61,7 @@ def test_unreadable_payload_counts_nothing(spark):
         (20240101, "PullRequestEvent", "u1/a", '{"action":"closed"'),
     ]
     out = extract.event_measures(repo_log(spark, events)).select("forks", "commits", "closed").collect()
-    assert [tuple(r) for r in out] == [(None, None, None), (None, None, None), (None, 4, None), (None, None, None)]
+    assert [tuple(r) for r in out] == [(None, None, None), (1, None, None), (None, 4, None), (None, None, None)]
 
 
 @pytest.fixture(scope="module")

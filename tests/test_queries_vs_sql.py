@@ -32,6 +32,8 @@ CASES = [
     (logs.python_minor_versions, logs.PYTHON_MINOR_VERSIONS_SQL),
     (logs.repo_url_parts, logs.REPO_URL_PARTS_SQL),
     (logs.repo_event_measures, logs.REPO_EVENT_MEASURES_SQL),
+    (logs.installer_version_share, logs.INSTALLER_VERSION_SHARE_SQL),
+    (downloads.version_adoption, downloads.VERSION_ADOPTION_SQL),
     (logs.missing_log_days, logs.MISSING_LOG_DAYS_SQL),
     (logs.download_log_day_range, logs.DOWNLOAD_LOG_DAY_RANGE_SQL),
     (marts.dim_day, marts.DIM_DAY_SQL),
