@@ -170,11 +170,17 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, each row as often as the mix takes it."""
-    taken = mix_sources(docs).where(F.col("copies") > 0).select(F.col("doc_id").alias("taken_id"), "copies").distinct()
+    """``docs`` with all its columns, each row as often as the mix takes it, rows without an id or source included."""
+    taken = (
+        mix_sources(docs)
+        .where(F.col("copies") > 0)
+        .groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_source"))
+        .agg(F.max("copies").alias("copies"))
+    )
+    same = docs["doc_id"].eqNullSafe(taken["taken_id"]) & docs["source"].eqNullSafe(taken["taken_source"])
     copy = "copy number in the mix"
     return (
-        docs.join(taken, docs["doc_id"] == taken["taken_id"])
+        docs.join(taken, same)
         .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1).cast("long"), taken["copies"])).alias(copy))
         .drop(copy)
     )

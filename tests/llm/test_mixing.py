@@ -56,6 +56,15 @@ def test_mixed_documents_repeat_rows(spark):
     assert {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == copies
 
 
+def test_mixed_documents_keep_rows_without_id_or_source(spark):
+    rows = [(None, "a b", None, None, None), (1, "c d", None, "s", None), (1, "c d e", None, "t", None), (2, None, None, "t", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    copies = {(r["doc_id"], r["source"]): r["copies"] for r in mix_sources(docs).collect() if r["copies"]}
+    mixed = mixed_documents(docs).groupBy("doc_id", "source").count().collect()
+    assert (None, None) in copies
+    assert {(r["doc_id"], r["source"]): r["count"] for r in mixed} == copies
+
+
 def test_empty_table_and_sources_without_words(spark):
     assert mix_sources(with_extra_columns(spark.createDataFrame([], SCHEMA))).count() == 0
     rows = [(1, None, None, "a", None), (2, "", None, None, None), (3, "x y", None, "b", None), (3, "x y", None, "b", None)]
