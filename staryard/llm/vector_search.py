@@ -194,7 +194,7 @@ def nearest(
     """For each query row, the ``k`` other rows with the highest inner product of quantised vectors.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go
-    to the smaller id.  Vectors that are NULL or hold a NULL or non-finite
+    to the smaller id.  Empty vectors score 0 with each other.  Vectors that are NULL or hold a NULL or non-finite
     component take no part, nor do rows without an id; vectors are compared
     only with others of their length.  Rows with the query's own id are left
     out.  A query row that is repeated counts once.  Other columns are ignored.
@@ -218,14 +218,15 @@ def nearest(
                 ids = np.frombuffer(row["ids"], np.int64)
                 low = np.frombuffer(row["low"], np.int64)
                 words = -(-len(ids) // 64)
-                slices = np.frombuffer(row["slices"], np.uint64).reshape(len(low), -1, words)
+                slices = np.frombuffer(row["slices"], np.uint64)
+                slices = slices.reshape(len(low), len(slices) // (len(low) * words) if len(low) else 1, words)
                 present = np.packbits(np.ones(len(ids), np.uint8), bitorder="little")
                 everyone = np.zeros(words * 8, np.uint8)
                 everyone[: len(present)] = present
                 everyone = everyone.view(np.uint64)
                 query_ids = np.frombuffer(row["query_ids"], np.int64)
                 found = []
-                for query_id, query in zip(query_ids, np.frombuffer(row["queries"], np.int64).reshape(-1, len(low)), strict=True):
+                for query_id, query in zip(query_ids, np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), len(low)), strict=True):
                     base, digits = score_slices(query, low, slices)
                     allowed = everyone.copy()
                     for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):

@@ -14,7 +14,7 @@ from tests.llm.rows import SCHEMA, odd_documents
 
 
 def brute_force_search(rows, queries, k=20, scale=64):
-    usable = {i: np.floor(np.array(v, dtype=float) * scale).astype(int) for i, v in rows if v and all(x is not None and np.isfinite(x) for x in v)}
+    usable = {i: np.floor(np.array(v, dtype=float) * scale).astype(int) for i, v in rows if v is not None and all(x is not None and np.isfinite(x) for x in v)}
     for q in queries:
         if q in usable:
             scores = sorted((-int(usable[q] @ v), i) for i, v in usable.items() if i != q and len(v) == len(usable[q]))
@@ -28,6 +28,7 @@ def test_search_matches_brute_force(spark, monkeypatch, block):
     rows = [(i, rng.normal(0, 1, 7).round(1).tolist()) for i in range(300)]
     rows += [(400 + i, rows[0][1]) for i in range(30)]  # ties
     rows += [(500, None), (520, [1.0, None] + [0.0] * 5), (540, [float("nan")] * 7), (560, [float("inf")] * 7), (580, [0.0] * 7)]
+    rows += [(600, []), (601, []), (620, [])]
     df = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, id string")
     got = nearest(df, df.where("vec_id % 20 = 0")).collect()
     assert sorted(map(tuple, got)) == sorted(brute_force_search(rows, [i for i, _ in rows if i % 20 == 0]))
