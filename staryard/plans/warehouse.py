@@ -89,7 +89,7 @@ def store_table(name: str, df: DataFrame, path: str) -> None:
     """Store one warehouse table under a version: facts by day, data sets as zstd columns, dimensions in id order."""
     target = f"{path}/{name}"
     if name in PARTITIONED:
-        write_partitioned(df, target, "day_fk")
+        write_partitioned(df, target, "day_fk", order=("project_fk",) if name == "project_activity" else ())
     elif name.endswith("_data_set"):
         write_columnar(df, target)
     elif name.endswith("_attributes"):

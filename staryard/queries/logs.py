@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from staryard.config import MIRROR_INSTALLERS, REPO_URL_PREFIX, UNKNOWN_INSTALLER
 from staryard.functions import minor_version, path_part, repo_path
 from staryard.operators import extract
+from staryard.operators.analytics import top_k
 from staryard.sources.tables import DOWNLOAD_LOG, REPO_EVENT_LOG, missing_days, read_table, scan_day_range
 
 # Shard days the log jobs are asked for.
 LOG_FIRST_DAY = dt.date(2024, 2, 27)
 LOG_LAST_DAY = dt.date(2024, 3, 12)
 
+# Groups of tasks whose frequent-items sketches are merged before the last merge.
+SKETCH_GROUPS = 512
+
 
 def flatten_download_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every download log row with its nested fields lifted to named columns."""
@@ -155,22 +159,23 @@ def approx_distinct_projects_per_day(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
-def approx_top_projects(spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 10000) -> DataFrame:
+def approx_top_projects(spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 4096) -> DataFrame:
     """Most downloaded projects of the kept log rows, estimated in one pass by a frequent-items sketch.
 
-    Each task builds a bounded sketch of at most ``tracked`` items, sketches are
-    merged, and the ``k`` heaviest items are reported.  With ``tracked`` items
+    Each task builds a bounded sketch of at most ``tracked`` items.  Sketches
+    are merged within ``SKETCH_GROUPS`` groups of tasks first, so the last task
+    merges that many at most, however large the log.  With ``tracked`` items
     the count error stays below about 3.5 / tracked of all rows, well inside
     half a percent, and every project above 2% of the rows is kept.
     """
     log = read_table(spark, tables_dir, DOWNLOAD_LOG)
     kept = log.select(F.col("file.project").alias("project"), F.col("details.installer.name").alias("installer"))
     kept = extract.exclude_mirrors(kept).where(F.col("project").isNotNull())
-    sketch = kept.agg(F.expr(f"approx_top_k(project, {k}, {tracked})").alias("top"))
-    items = sketch.select(F.inline("top"))
+    grouped = kept.withColumn("part", F.spark_partition_id() % SKETCH_GROUPS).groupBy("part")
+    sketches = grouped.agg(F.expr(f"approx_top_k_accumulate(project, {tracked})").alias("sketch"))
+    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    items = merged.select(F.expr(f"inline(approx_top_k_estimate(sketch, {k}))"))
     ranked = items.select(F.col("item").alias("project"), F.col("count").cast("bigint").alias("est_downloads"))
-    from staryard.operators.analytics import top_k
-
     return top_k(ranked, k, [F.col("est_downloads").desc(), F.col("project").asc()]).select(
         "rank", "project", "est_downloads"
     )

@@ -296,8 +296,11 @@ def project_activity_report(spark: SparkSession, tables_dir: str, project: str =
         wh.build_and_publish(spark, root, read_raw_downloads(spark, tables_dir),
                              read_raw_repo_activity(spark, tables_dir))
     version = wh.current(spark, root)
-    return report_from_tables(version.table("project_activity"), version.table("day"), version.table("project"),
-                              project, n)
+    fact, projects = version.table("project_activity"), version.table("project")
+    found = ds.slice_equal(projects, "project_name", project).select("project_id").first()
+    if found:  # filters the scan; without such a project, the join leaves nothing
+        fact = fact.where(F.col("project_fk") == found["project_id"])
+    return report_from_tables(fact, version.table("day"), projects, project, n)
 
 
 def report_from_tables(fact: DataFrame, calendar: DataFrame, projects: DataFrame, project: str, n: int) -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: str, mode: str = "errorifexists", order: tuple[str, ...] = ()
+) -> None:
     """Store a table as Parquet partitioned by ``by`` (days for raw tables and facts).
 
     The rebalance hint lets adaptive execution size the write tasks by the
     partition column and split a skewed day over several files, instead of
-    one task per day or one file per day per task.
+    one task per day or one file per day per task.  Within each file, rows are
+    sorted by ``order``, so that readers filtering by it skip most row groups.
     """
-    df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
+    df.hint("rebalance", by).sortWithinPartitions(by, *order).write.mode(mode).partitionBy(by).parquet(path)
 
 
 def write_columnar(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

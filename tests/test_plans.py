@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from staryard.queries import activity, downloads, extracts, logs
+from staryard.queries import activity, downloads, extracts, logs, marts
 
 QUERIES = [
     downloads.top_projects_by_downloads, downloads.project_download_rank_by_day, downloads.installer_share_by_day,
@@ -51,6 +51,16 @@ def test_top_k_per_day_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+def test_top_projects_sketches_merge_in_two_steps(spark, sf001):
+    plan = _plan(logs.approx_top_projects(spark, sf001))
+    assert "approx_top_k_combine" in plan and "hashpartitioning(part" in plan
+
+
+def test_project_report_filters_the_scan_of_the_fact(spark, sf001):
+    plan = _plan(marts.project_activity_report(spark, sf001))
+    assert "EqualTo(project_fk," in plan
+
+
 def test_day_range_is_pushed_into_the_scan(spark, sf001):
     plan = _plan(logs.download_log_day_range(spark, sf001))
     assert "GreaterThanOrEqual(day_id,20240301)" in plan and "LessThanOrEqual(day_id,20240307)" in plan
