@@ -27,7 +27,9 @@ _OFFSET = "_key_offset"
 _ROW_BITS = 33
 
 
-def sequence_keys(keys: DataFrame, order: list[str], id_col: str, partitions: int | None = None) -> DataFrame:
+def sequence_keys(
+    keys: DataFrame, order: list[str], id_col: str, partitions: int | None = None, id_type: str = "int"
+) -> DataFrame:
     """Number the distinct rows of ``keys`` 1..n by ``order`` (binary text order).
 
     ``keys`` must hold distinct rows with non-NULL ``order`` columns.  The
@@ -52,7 +54,7 @@ def sequence_keys(keys: DataFrame, order: list[str], id_col: str, partitions: in
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
     numbered = placed.join(F.broadcast(offsets), _PART).withColumn(
-        id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("int")
+        id_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast(id_type)
     )
     return numbered.drop(_PART, _POS, _OFFSET)
 
