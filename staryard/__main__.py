@@ -3,6 +3,7 @@
     python -m staryard run JOB TABLES_DIR OUT        # store a job's result as Parquet at OUT
     python -m staryard extract TABLES_DIR LANDING [--first-day D] [--last-day D]   # land new log days
     python -m staryard refresh LANDING WAREHOUSE --run-day D [--first-day D]
+    python -m staryard backfill TABLES_DIR WAREHOUSE --first-day D --last-day D    # recount loaded download days
     python -m staryard list                          # names of the jobs
 
 The Spark session comes from the environment (spark-submit or defaults).
@@ -15,9 +16,11 @@ import datetime as dt
 import inspect
 
 from staryard.config import DEFAULT_RUN, RunSettings
-from staryard.queries import activity, downloads, extracts, logs, marts, streams
+from staryard.plans.refresh import refresh_warehouse
+from staryard.queries import activity, contributors, downloads, extracts, logs, marts, streams
+from staryard.sources.tables import DOWNLOAD_LOG, read_table
 
-_MODULES = [downloads, activity, logs, marts, extracts, streams]
+_MODULES = [downloads, activity, contributors, logs, marts, extracts, streams]
 
 
 def jobs() -> dict:
@@ -25,8 +28,8 @@ def jobs() -> dict:
     out = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
+            needed = [p for p, value in inspect.signature(fn).parameters.items() if value.default is value.empty]
+            if fn.__module__ == module.__name__ and not name.startswith("_") and needed == ["spark", "tables_dir"]:
                 out[name] = fn
     return out
 
@@ -48,6 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     land.add_argument("landing")
     land.add_argument("--first-day", type=dt.date.fromisoformat)
     land.add_argument("--last-day", type=dt.date.fromisoformat)
+    recount = sub.add_parser("backfill", help="recount loaded download days from the log and replace them")
+    recount.add_argument("tables_dir")
+    recount.add_argument("warehouse")
+    recount.add_argument("--first-day", type=dt.date.fromisoformat, required=True)
+    recount.add_argument("--last-day", type=dt.date.fromisoformat, required=True)
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -63,11 +71,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "extract":
         for job in (extracts.extract_download_counts, extracts.extract_repo_activity):
             job(spark, args.tables_dir, args.landing, args.first_day, args.last_day)
+    elif args.command == "backfill":
+        log = read_table(spark, args.tables_dir, DOWNLOAD_LOG)
+        extracts.backfill_download_days(spark, log, args.warehouse, args.first_day, args.last_day)
     else:
-        from staryard.plans.refresh import refresh_warehouse
-
         version = refresh_warehouse(spark, args.landing, args.warehouse,
-                                    RunSettings(first_day=args.first_day, run_day=args.run_day))
+                                    RunSettings(first_day=args.first_day, run_day=args.run_day), set_aside_unnamed=True)
         print(version.path)
 
 

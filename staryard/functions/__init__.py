@@ -8,6 +8,7 @@ from staryard.functions.columns import (
     day_date,
     day_key,
     empty_as_null,
+    is_missing,
     json_integer,
     json_text,
     label_or_unknown,
@@ -26,6 +27,7 @@ __all__ = [
     "day_date",
     "day_key",
     "empty_as_null",
+    "is_missing",
     "json_integer",
     "json_text",
     "label_or_unknown",

@@ -6,6 +6,9 @@ expressions stay inside whole-stage code generation and need no Python worker.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,6 +117,11 @@ def empty_as_null(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
+def is_missing(*columns: str) -> Column:
+    """Whether any of the text columns is NULL or empty."""
+    return reduce(or_, (F.coalesce(F.col(c) == "", F.lit(True)) for c in columns))
+
+
 def label_or_unknown(c: Column | str, label: str) -> Column:
     """The text, or ``label`` when it is NULL or empty."""
     return F.coalesce(empty_as_null(c), F.lit(label))

@@ -76,14 +76,12 @@ def fact_repo_activity(raw_activity: DataFrame, repos: DataFrame) -> DataFrame:
 
 
 def match_by_name(repos: DataFrame, projects: DataFrame) -> DataFrame:
-    """Map each repository key to the project of the exact same name; the owner is ignored.
+    """``repos`` with the ``project_id`` of the exact same name, without those that have none; the owner is ignored.
 
     Matching is case-sensitive with no trimming, so many owners' repositories
     can map to one project and a name differing only in case maps to none.
     """
-    return repos.join(
-        projects.select(F.col("project_name").alias("repo_name"), "project_id"), "repo_name"
-    ).select("repo_name", "user_name", "project_id")
+    return repos.join(projects.select(F.col("project_name").alias("repo_name"), "project_id"), "repo_name")
 
 
 def _activity_sums(df: DataFrame) -> list[Column]:
@@ -111,6 +109,13 @@ def project_download_totals(raw: DataFrame, projects: DataFrame) -> DataFrame:
     )
 
 
+def merge_by_name(raw: DataFrame, raw_activity: DataFrame) -> DataFrame:
+    """The merged fact's rows under project names, without any keys: (day_id, project, downloads and activity)."""
+    downloads = raw.groupBy("day_id", "project").agg(F.sum("number_of_downloads").alias("number_of_downloads"))
+    per_name = raw_activity.groupBy("day_id", F.col("repo").alias("project"))
+    return downloads.join(per_name.agg(*[F.sum(m).alias(m) for m in ACTIVITY]), ["day_id", "project"], "left")
+
+
 def remap_fact(fact: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """Keep the fact rows whose ``key`` has a mapping and attach the mapped keys."""
     return fact.join(mapping, key)

@@ -187,10 +187,10 @@ def project_downloads_from_fact(fact: DataFrame, versions: DataFrame) -> DataFra
 def project_activity_from_fact(fact: DataFrame, repos: DataFrame, projects: DataFrame) -> DataFrame:
     """Repository activity per day and project over all same-named repositories, from the repo fact."""
     per_repo = fact.groupBy("day_fk", "repo_fk").agg(*[F.sum(m).alias(m) for m in facts.ACTIVITY])
-    mapping = facts.match_by_name(repos, projects).join(
-        repos.select(F.col("repo_id").alias("repo_fk"), "repo_name", "user_name"), ["repo_name", "user_name"]
+    mapping = facts.match_by_name(repos, projects).select(
+        F.col("repo_id").alias("repo_fk"), F.col("project_id").alias("project_fk")
     )
-    named = facts.remap_fact(per_repo, mapping.select("repo_fk", F.col("project_id").alias("project_fk")), "repo_fk")
+    named = facts.remap_fact(per_repo, mapping, "repo_fk")
     return named.groupBy("day_fk", "project_fk").agg(
         *[checked_int(F.sum(m), m).alias(m) for m in facts.ACTIVITY]
     )
@@ -352,6 +352,8 @@ def build_and_publish(spark: SparkSession, root: str, raw: DataFrame | None, raw
     """Build whichever marts the raw tables allow, audit them, and publish them as one version.
 
     With both raw tables, all three marts are built and published together.
+    Required columns of the raw tables are checked first, since no mart can be
+    built from rows without them.
     """
     tables: list[str] = []
     if raw is not None:
@@ -365,7 +367,12 @@ def build_and_publish(spark: SparkSession, root: str, raw: DataFrame | None, raw
         write_all(spark, raw, raw_activity, settings, path)
 
     def audit(path: str) -> DataFrame:
-        return audit_report(spark, path, tables, raw, raw_activity)
+        return audit_report(spark, path, tables)
+
+    missing = not_null_checks(raw, raw_activity, "raw_downloads", "raw_repo_activity", "repo")
+    if missing is not None:
+        publish.require_clean(missing.select(F.lit("not_null").alias("check"), F.concat_ws(".", "table_name", "column_name").alias("target"),
+                                             F.col("null_rows").alias("violations")))
 
     return Version(spark, publish.publish_snapshot(spark, root, write_tables, audit))
 

@@ -8,7 +8,7 @@ combined inside each task and the joins see distinct keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.functions import owner_or_unknown, week_start
@@ -81,19 +81,9 @@ LEFT JOIN (SELECT day_id, repository, sum(number_of_forks) AS forks, sum(number_
 """
 
 
-def merged_project_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged fact rows with project names: (day_id, project, downloads and activity)."""
-    raw = read_raw_downloads(spark, tables_dir)
-    projects = dims.dim_project(raw)
-    merged = facts.fact_project_activity(raw, read_raw_repo_activity(spark, tables_dir), projects)
-    return merged.join(projects.withColumnRenamed("project_id", "project_fk"), "project_fk").select(
-        F.col("day_fk").alias("day_id"), F.col("project_name").alias("project"), "number_of_downloads", *ACTIVITY
-    )
-
-
 def weekly_project_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged project activity rolled up per ISO week (starting Monday) and project."""
-    daily = merged_project_days(spark, tables_dir)
+    daily = facts.merge_by_name(read_raw_downloads(spark, tables_dir), read_raw_repo_activity(spark, tables_dir))
     week = week_start(F.to_date(F.col("day_id").cast("string"), "yyyyMMdd")).alias("week_start")
     return daily.groupBy(week, "project").agg(
         F.sum("number_of_downloads").alias("downloads"),
@@ -289,3 +279,36 @@ SELECT day_id, coalesce(nullif("user", ''), 'Unknown') AS owner, count(DISTINCT
        CAST(sum(number_of_closed_pull_requests) AS BIGINT) AS closed_pull_requests
 FROM repo_activity_extract GROUP BY 1, 2
 """
+
+
+def download_activity_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project, how closely daily downloads move with forks, commits and closed pull requests of its repositories.
+
+    A day without activity counts as 0, days without downloads are left out.  A
+    correlation is NULL if one of both series never changes.  Tasks combine
+    partial moments, so no project's days have to meet in one place as rows.
+    """
+    days = facts.merge_by_name(read_raw_downloads(spark, tables_dir), read_raw_repo_activity(spark, tables_dir))
+    downloads = F.col("number_of_downloads")
+
+    def correlation(measure: str, name: str) -> Column:
+        value = F.coalesce(measure, F.lit(0))
+        varies = (F.min(downloads) < F.max(downloads)) & (F.min(value) < F.max(value))
+        found = F.try_divide(F.covar_pop(downloads, value), F.stddev_pop(downloads) * F.stddev_pop(value))
+        found = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found))
+        return F.when(varies, F.round(found, 6)).alias(name)
+
+    names = ["forks_corr", "commits_corr", "closed_corr"]
+    return days.groupBy("project").agg(F.count(F.lit(1)).alias("days"), *map(correlation, ACTIVITY, names))
+
+
+DOWNLOAD_ACTIVITY_CORRELATION_SQL = f"""
+WITH m AS (SELECT project, CAST(downloads AS DOUBLE) AS d, CAST(coalesce(forks, 0) AS DOUBLE) AS f,
+                  CAST(coalesce(commits, 0) AS DOUBLE) AS c, CAST(coalesce(closed, 0) AS DOUBLE) AS p
+           FROM ({MERGED_PROJECT_DAYS_SQL}))
+SELECT project, count(*) AS days,
+       CASE WHEN min(d) < max(d) AND min(f) < max(f) THEN round(corr(d, f), 6) END AS forks_corr,
+       CASE WHEN min(d) < max(d) AND min(c) < max(c) THEN round(corr(d, c), 6) END AS commits_corr,
+       CASE WHEN min(d) < max(d) AND min(p) < max(p) THEN round(corr(d, p), 6) END AS closed_corr
+FROM m GROUP BY project
+"""

@@ -196,3 +196,72 @@ SELECT project, project_version, day_id,
        downloads / nullif(sum(downloads) OVER (PARTITION BY project, day_id), 0) AS share
 FROM d
 """
+
+
+def download_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Download totals for every combination of project, installer and Python version and all their subtotals.
+
+    NULL in a column means all of its values together.  Rows are combined per
+    full combination first, so only those few are repeated for the subtotals.
+    """
+    columns = ["project", "installer", "python_version"]
+    labelled = read_raw_downloads(spark, tables_dir).groupBy(
+        "project",
+        label_or_unknown("installer", UNKNOWN_INSTALLER).alias("installer"),
+        label_or_unknown("python_version", UNKNOWN_PYTHON_VERSION).alias("python_version"),
+    )
+    finest = labelled.agg(F.sum("number_of_downloads").alias("finest"))
+    return finest.cube(*columns).agg(F.sum("finest").alias("downloads"))
+
+
+DOWNLOAD_CUBE_SQL = f"""
+SELECT project, installer, python_version, CAST(sum(number_of_downloads) AS BIGINT) AS downloads
+FROM (SELECT project, coalesce(nullif(installer, ''), '{UNKNOWN_INSTALLER}') AS installer,
+             coalesce(nullif(python_version, ''), '{UNKNOWN_PYTHON_VERSION}') AS python_version, number_of_downloads
+      FROM download_extract)
+GROUP BY CUBE (project, installer, python_version)
+"""
+
+
+def download_peaks(spark: SparkSession, tables_dir: str, days_before: int = 7, least: int = 100, times: int = 5) -> DataFrame:
+    """Days on which a project has at least ``times`` its usual downloads, the median of the landed days before.
+
+    Days without downloads count as 0 but are never stored: the window holds
+    the downloads of the few days before, and whatever is missing is 0.
+    """
+    daily = read_raw_downloads(spark, tables_dir).groupBy("day_id", "project").agg(F.sum("number_of_downloads").alias("downloads"))
+    landed = daily.select("day_id").distinct().withColumn("place", F.row_number().over(Window.orderBy("day_id")))
+    placed = daily.join(F.broadcast(landed), "day_id")  # one row for each landed day
+    own = Window.partitionBy("project").orderBy("place")
+    before = F.sort_array(F.collect_list("downloads").over(own.rangeBetween(-days_before, -1)))
+    middle = F.size("before") - (days_before + 1) // 2  # the missing days' zeros come first
+    usual = F.when(middle >= 0, F.get("before", middle)).otherwise(0)
+    known = placed.withColumn("before", before).withColumn("first", F.min("place").over(Window.partitionBy("project")))
+    return known.where(F.col("place") - F.col("first") >= days_before).withColumn("usual", usual).where(
+        (F.col("downloads") >= least) & (F.col("downloads") >= times * F.col("usual"))
+    ).select("project", "day_id", "downloads", "usual")
+
+
+DOWNLOAD_PEAKS_SQL = """
+WITH days AS (SELECT day_id, row_number() OVER (ORDER BY day_id) AS place FROM (SELECT DISTINCT day_id FROM download_extract)),
+names AS (SELECT DISTINCT project FROM download_extract),
+daily AS (SELECT n.project, d.day_id, d.place, coalesce(sum(x.number_of_downloads), 0) AS downloads
+          FROM names n CROSS JOIN days d LEFT JOIN download_extract x ON x.project = n.project AND x.day_id = d.day_id
+          GROUP BY ALL),
+known AS (SELECT *, median(downloads) OVER (PARTITION BY project ORDER BY place ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual,
+                 min(place) FILTER (downloads > 0) OVER (PARTITION BY project) AS first_place FROM daily)
+SELECT project, day_id, CAST(downloads AS BIGINT) AS downloads, CAST(usual AS BIGINT) AS usual FROM known
+WHERE place - first_place >= 7 AND downloads >= 100 AND downloads >= 5 * usual
+"""
+
+
+def daily_download_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the number of projects and the downloads that half, 90% and 99% of them don't exceed.
+
+    Each task sums up its projects' downloads in a small summary of the day,
+    and summaries are merged.  The rank of a value is off by 0.1% at most.
+    """
+    daily = read_raw_downloads(spark, tables_dir).groupBy("day_id", "project").agg(F.sum("number_of_downloads").alias("downloads"))
+    found = daily.groupBy("day_id").agg(
+        F.count(F.lit(1)).alias("projects"), F.percentile_approx("downloads", [0.5, 0.9, 0.99], 1000).alias("p"))
+    return found.select("day_id", "projects", *[F.col("p")[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])])

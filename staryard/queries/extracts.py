@@ -12,16 +12,22 @@ from staryard.functions import checked_int, empty_as_null
 from staryard.operators import dimensions as dims
 from staryard.operators import extract
 from staryard.operators import facts
+from staryard.plans.refresh import raw_table_root, refresh_warehouse
+from staryard.plans.warehouse import Version
 from staryard.queries.marts import report_from_tables
 from staryard.sources.fs import new_run_dir
+from staryard.sources.incremental import read_current
 from staryard.sources.landing import days_to_land, export_daily_tsv, read_daily_tsv
+from staryard.sources.replaced_days import SET_ASIDE, replace_days
 from staryard.sources.tables import (
     DOWNLOAD_EXTRACT,
     DOWNLOAD_LOG,
+    RAW_DOWNLOAD_SCHEMA,
     REPO_ACTIVITY_EXTRACT,
     REPO_EVENT_LOG,
     read_table,
     require_days,
+    scan_day_range,
 )
 
 DOWNLOAD_COLUMNS = ["day_id", "project", "project_version", "python_version", "installer", "number_of_downloads"]
@@ -38,19 +44,20 @@ def new_days(log: DataFrame, landed: DataFrame, first: dt.date | None = None, la
              allow_missing: bool = True) -> list[int]:
     """The log's days from ``first`` to ``last`` (by default all of them) that ``landed`` doesn't hold.
 
-    Unless ``allow_missing``, a day without log rows inside the range stops the extract.
+    Unless ``allow_missing``, a day without log rows stops the extract if it
+    lies after the last landed day and not after ``last``.
     """
-    days = _days_of(log)
-    bounds = [min(days, default=None), max(days, default=None)]
-    for i, day in enumerate((first, last)):
-        if day is not None:
-            bounds[i] = int(day.strftime("%Y%m%d"))
-    if None in bounds:
+    days, held = _days_of(log), _days_of(landed)
+    low = int(first.strftime("%Y%m%d")) if first else min(days, default=None)
+    high = int(last.strftime("%Y%m%d")) if last else max(days, default=None)
+    if low is None or high is None:
         return []
     if not allow_missing:
-        start, end = (dt.datetime.strptime(str(d), "%Y%m%d").date() for d in bounds)
+        start, end = (dt.datetime.strptime(str(d), "%Y%m%d").date() for d in (low, high))
+        if held:
+            start = max(start, dt.datetime.strptime(str(max(held)), "%Y%m%d").date() + dt.timedelta(days=1))
         require_days(log.sparkSession, log, start, end, allow_missing=False)
-    return sorted(d for d in days - _days_of(landed) if bounds[0] <= d <= bounds[1])
+    return sorted(d for d in days - held if low <= d <= high)
 
 
 def new_download_counts(spark: SparkSession, tables_dir: str, days: list[int] | None = None) -> DataFrame:
@@ -106,6 +113,14 @@ SELECT * FROM ({DAILY_DOWNLOAD_COUNTS_SQL}) WHERE day_id NOT IN (SELECT day_id F
 EXTRACT_REPO_ACTIVITY_SQL = f"""
 SELECT * FROM ({DAILY_REPO_ACTIVITY_SQL}) WHERE day_id NOT IN (SELECT day_id FROM repo_activity_extract)
 """
+# A landed table after the days 2024-02-27 to 2024-02-29 were recounted from the log.
+BACKFILL_DOWNLOAD_DAYS_SQL = f"""
+WITH recounted AS (SELECT DISTINCT day_id FROM download_log WHERE day_id BETWEEN 20240227 AND 20240229)
+SELECT * FROM download_extract WHERE day_id NOT IN (SELECT day_id FROM recounted)
+UNION ALL
+SELECT * REPLACE (CAST(number_of_downloads AS INT) AS number_of_downloads) FROM ({DAILY_DOWNLOAD_COUNTS_SQL})
+WHERE day_id IN (SELECT day_id FROM recounted) AND project IS NOT NULL AND project_version IS NOT NULL
+"""
 REPORT_FROM_LOGS_SQL = f"""
 WITH d AS (SELECT day_id, project, sum(number_of_downloads) AS downloads
            FROM ({DAILY_DOWNLOAD_COUNTS_SQL}) WHERE project IS NOT NULL GROUP BY 1, 2),
@@ -152,7 +167,7 @@ def extract_repo_activity(spark: SparkSession, tables_dir: str, landing_root: st
                           first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Land the daily repository activity of every new log day (of the range, if given); returns the landed rows.
 
-    A day inside the range without any event stops the extract.
+    A day without any event after the last landed day stops the extract.
 
     One gzip TSV with a header per day at ``YYYY/MM/DD/github/repo-activity-v1.csv.gz``.
     """
@@ -176,6 +191,39 @@ def landed_repo_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_daily_tsv(spark, f"{root}/*/*/*/{REPO_ACTIVITY_FILE}", schema).select(*REPO_COLUMNS)
 
 
+def refresh_from_logs(spark: SparkSession, tables_dir: str, landing_root: str, warehouse_root: str,
+                      settings: RunSettings = DEFAULT_RUN) -> Version:
+    """Daily run from both logs: land every new calendar day, load it, rebuild and audit the marts, publish one version.
+
+    Rows without a project, version or repository name are set aside by the
+    load.  A rerun extracts and loads nothing, and publishes the same rows.
+    """
+    for extract_days in (extract_download_counts, extract_repo_activity):
+        extract_days(spark, tables_dir, landing_root, settings.first_day, settings.last_day)
+    return refresh_warehouse(spark, landing_root, warehouse_root, settings, set_aside_unnamed=True)
+
+
+def backfill_download_days(spark: SparkSession, log: DataFrame, warehouse_root: str, first: dt.date,
+                           last: dt.date) -> DataFrame:
+    """Recount the log's days from ``first`` to ``last`` and replace them in the loaded raw download table.
+
+    Returns the table afterwards.  A day that the log lacks keeps its rows.
+    Counts without a project or version are set aside; empty text is a name of
+    its own here.  Readers see each day either before or after its replacement,
+    and a failed run changes nothing.
+    """
+    scanned = scan_day_range(log, first, last)
+    days = sorted(_days_of(scanned))
+    root = raw_table_root(warehouse_root, "download_counts")
+    if days:
+        counts = extract.daily_download_counts(scanned)
+        unnamed = F.col("project").isNull() | F.col("project_version").isNull()
+        replace_days(spark, root, days, counts.select(
+            *DOWNLOAD_COLUMNS[:-1], checked_int("number_of_downloads", "number_of_downloads").alias("number_of_downloads"),
+            unnamed.cast("int").alias(SET_ASIDE)))
+    return read_current(spark, root, RAW_DOWNLOAD_SCHEMA)
+
+
 def report_from_logs(spark: SparkSession, tables_dir: str, project: str = "quillpath", n: int = 10,
                      settings: RunSettings = DEFAULT_RUN) -> DataFrame:
     """The flagship report straight from both logs, in one run without landing files.

@@ -10,6 +10,11 @@ The table's location and checkpoint are keyed by a hash of the feed's schema
 and read options.  When that definition changes, the next run starts a new
 location and checkpoint, reads every landed file once under the new
 definition, and only then points readers at it.
+
+Rows without a required name can be set aside: the stream writes them into
+folders of their own, committed together with the other rows of the batch, and
+readers of the table don't see them.  Days that were replaced after loading are
+read from their replacement (see ``replaced_days``).
 """
 
 from __future__ import annotations
@@ -21,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staryard.functions import is_missing
 from staryard.sources import fs
-from staryard.sources.landing import day_from_path, restore_quoted_empty, tsv_read_options
+from staryard.sources.landing import day_from_path, restore_text, tsv_read_options
+from staryard.sources.replaced_days import SET_ASIDE, with_replaced_days
 
 # Files older than this, relative to the newest file seen, would be skipped by
 # the file stream; a late file with an old modification time must still load.
@@ -40,7 +47,7 @@ def _with_checked_day(df: DataFrame, schema: T.StructType) -> DataFrame:
     checked = F.when(F.col("_path_day") == F.col("day_id"), F.col("_path_day")).otherwise(
         F.raise_error(F.concat(F.lit("row day differs from its file's day: "), F.col("_metadata.file_path")))
     )
-    out = restore_quoted_empty(with_day.withColumn("_checked_day", checked), schema)
+    out = restore_text(with_day.withColumn("_checked_day", checked), schema)
     return out.select(*[c for c in schema.fieldNames() if c != "day_id"], F.col("_checked_day").alias("day_id"))
 
 
@@ -52,29 +59,38 @@ def load_new_files(
     checkpoint: str,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    required: list[str] | None = None,
 ) -> None:
     """Append the rows of landed files not loaded before to ``table_path`` (partitioned by day).
 
-    Runs the stream until every available file is processed, then stops.
+    Runs the stream until every available file is processed, then stops.  With
+    ``required``, rows in which one of these columns is NULL or empty are set aside.
     """
     opts = {**tsv_read_options(), **(options or {}), "maxFileAge": MAX_FILE_AGE}
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
     stream = spark.readStream.schema(schema).options(**opts).csv(landing_glob)
+    rows, folders = _with_checked_day(stream, schema), ["day_id"]
+    if required:
+        rows, folders = rows.withColumn(SET_ASIDE, is_missing(*required).cast("int")), [SET_ASIDE, "day_id"]
     query = (
-        _with_checked_day(stream, schema)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
-        .partitionBy("day_id")
+        .partitionBy(*folders)
         .trigger(availableNow=True)
         .start(table_path)
     )
     query.awaitTermination()
 
 
-def read_raw_table(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
-    """A loaded raw table in its schema's column order (only committed files are read)."""
-    return spark.read.parquet(table_path).select(*schema.fieldNames())
+def read_raw_table(spark: SparkSession, table_path: str, schema: T.StructType, set_aside: bool = False) -> DataFrame:
+    """A loaded raw table in its schema's column order (only committed files are read), or the rows set aside by its load."""
+    stored = spark.read.parquet(table_path)
+    if SET_ASIDE in stored.columns:
+        stored = stored.where(F.col(SET_ASIDE) == int(set_aside))
+    elif set_aside:
+        stored = stored.limit(0)
+    return stored.select(*schema.fieldNames())
 
 
 def _current_file(table_root: str) -> str:
@@ -96,6 +112,7 @@ def reload_on_change(
     table_root: str,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    required: list[str] | None = None,
 ) -> str:
     """Load new files under the current definition; a changed definition reloads every file once.
 
@@ -103,10 +120,10 @@ def reload_on_change(
     definition's table only after all of its files are loaded.
     """
     opts = options or {}
-    digest = definition_hash(schema, {**tsv_read_options(), **opts})
+    digest = definition_hash(schema, {**tsv_read_options(), **opts, **({SET_ASIDE: ",".join(required)} if required else {})})
     table_path = f"{table_root.rstrip('/')}/def-{digest}"
     checkpoint = f"{table_root.rstrip('/')}/_checkpoints/def-{digest}"
-    load_new_files(spark, landing_glob, schema, table_path, checkpoint, opts, max_files_per_trigger)
+    load_new_files(spark, landing_glob, schema, table_path, checkpoint, opts, max_files_per_trigger, required)
     if current_definition(spark, table_root) != digest:
         existing = fs.list_files(spark, _current_file(table_root))
         seq = len(existing) + 1
@@ -114,9 +131,10 @@ def reload_on_change(
     return table_path
 
 
-def read_current(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:
-    """The raw table under the definition readers currently use."""
+def read_current(spark: SparkSession, table_root: str, schema: T.StructType, set_aside: bool = False) -> DataFrame:
+    """The raw table under the definition readers currently use, with replaced days; or the rows set aside from it."""
     digest = current_definition(spark, table_root)
     if digest is None:
         raise FileNotFoundError(f"no loaded table under {table_root}")
-    return read_raw_table(spark, f"{table_root.rstrip('/')}/def-{digest}", schema)
+    loaded = read_raw_table(spark, f"{table_root.rstrip('/')}/def-{digest}", schema, set_aside)
+    return with_replaced_days(spark, table_root, loaded, set_aside)

@@ -28,7 +28,8 @@ TSV_OPTIONS = {
 }
 
 # Marker the reader gives a quoted empty field, so it can be told from a bare
-# empty field (NULL); it is turned back into '' right after parsing.
+# empty field (NULL); it is turned back into '' right after parsing.  A text that
+# begins with this character is written with one more in front.
 _QUOTED_EMPTY = "\u0000"
 
 
@@ -70,7 +71,14 @@ def export_daily_tsv(
     new_days = days_to_land(spark, root, file_name, days)
     if not new_days:
         return []
-    out = df.where(F.col("day_id").isin(new_days))
+    out = df.where(F.col("day_id").isin(new_days)).select(
+        *[
+            F.when(F.col(name).startswith(_QUOTED_EMPTY), F.concat(F.lit(_QUOTED_EMPTY), name)).otherwise(F.col(name)).alias(name)
+            if kind == "string"
+            else name
+            for name, kind in df.dtypes
+        ]
+    )
     if header:
         out = out.toDF(*header)
         day_col = header[0]
@@ -125,15 +133,15 @@ def day_from_path(df: DataFrame, column: str = "_path_day") -> DataFrame:
     return df.withColumn(column, path_day(F.col("_metadata.file_path")))
 
 
-def restore_quoted_empty(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn the reader's quoted-empty marker back into ''."""
+def restore_text(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn the reader's quoted-empty marker back into '', and drop the extra character before texts that begin with it."""
+
+    def restored(name: str) -> Column:
+        col = F.col(name)
+        return F.when(col.startswith(_QUOTED_EMPTY), F.substring(col, 2, 2**31 - 1)).otherwise(col).alias(name)
+
     return df.select(
-        *[
-            F.when(F.col(f.name) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ],
+        *[restored(f.name) if isinstance(f.dataType, T.StringType) else f.name for f in schema.fields],
         *[c for c in df.columns if c not in schema.fieldNames()],
     )
 
@@ -148,4 +156,4 @@ def read_daily_tsv(spark: SparkSession, glob: str, schema: T.StructType) -> Data
     if not fs.any_match(spark, glob):
         return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("_path_day", T.IntegerType())]))
     raw = spark.read.schema(schema).options(**tsv_read_options()).csv(glob)
-    return restore_quoted_empty(day_from_path(raw), schema)
+    return restore_text(day_from_path(raw), schema)

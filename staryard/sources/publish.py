@@ -68,6 +68,14 @@ def read_published(spark: SparkSession, version: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{version.rstrip('/')}/{table}")
 
 
+def require_clean(report: DataFrame) -> None:
+    """Raise :class:`AuditFailed` if a report (``check``, ``target``, ``violations``) counts any violation."""
+    failed = report.where("violations > 0").limit(20).collect()
+    if failed:
+        detail = ", ".join(f"{r['check']} {r['target']}={r['violations']}" for r in failed)
+        raise AuditFailed(f"audit found violations, version not published: {detail}")
+
+
 def publish_snapshot(
     spark: SparkSession,
     root: str,
@@ -83,10 +91,6 @@ def publish_snapshot(
     """
     version = new_version(spark, root)
     write_tables(version)
-    report = audit(version)
-    failed = report.where("violations > 0").limit(20).collect()
-    if failed:
-        detail = ", ".join(f"{r['check']} {r['target']}={r['violations']}" for r in failed)
-        raise AuditFailed(f"audit found violations, version not published: {detail}")
+    require_clean(audit(version))
     fs.write_text(spark, f"{version}/{MARKER}", version)
     return version

@@ -173,6 +173,12 @@ def compact(spark: SparkSession, sink: str, keys: list[str], measures: list[str]
     return upto
 
 
+def current_totals(spark: SparkSession, sink: str, keys: list[str], measures: list[str]) -> DataFrame | None:
+    """Snapshot and later committed partials summed per group; None before the first batch."""
+    parts = _partials(spark, sink, keys, measures)
+    return None if parts is None else _summed(parts, keys, measures)
+
+
 def read_download_counts(spark: SparkSession, sink: str, log_schema: T.StructType) -> DataFrame:
     """Current daily download counts: snapshot and later committed partials summed per group."""
     parts = _partials(spark, sink, DOWNLOAD_KEYS, DOWNLOAD_MEASURES)

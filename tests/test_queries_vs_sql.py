@@ -2,7 +2,7 @@
 
 import pytest
 
-from staryard.queries import activity, downloads, extracts, logs, marts, streams
+from staryard.queries import activity, contributors, downloads, extracts, logs, marts, streams
 from tests.oracle import diff
 
 CASES = [
@@ -36,6 +36,13 @@ CASES = [
     (downloads.version_adoption, downloads.VERSION_ADOPTION_SQL),
     (logs.missing_log_days, logs.MISSING_LOG_DAYS_SQL),
     (logs.download_log_day_range, logs.DOWNLOAD_LOG_DAY_RANGE_SQL),
+    (contributors.repo_bus_factor, contributors.REPO_BUS_FACTOR_SQL),
+    (contributors.returning_contributors, contributors.RETURNING_CONTRIBUTORS_SQL),
+    (contributors.fork_networks, contributors.FORK_NETWORKS_SQL),
+    (activity.download_activity_correlation, activity.DOWNLOAD_ACTIVITY_CORRELATION_SQL),
+    (downloads.download_cube, downloads.DOWNLOAD_CUBE_SQL),
+    (downloads.download_peaks, downloads.DOWNLOAD_PEAKS_SQL),
+    (streams.contributor_sessions, streams.CONTRIBUTOR_SESSIONS_SQL),
     (marts.dim_day, marts.DIM_DAY_SQL),
     (marts.dim_project, marts.DIM_PROJECT_SQL),
     (marts.dim_project_version, marts.DIM_PROJECT_VERSION_SQL),
