@@ -4,7 +4,8 @@ A tokenizer file is read on Spark's driver and broadcast: its size is that of
 one vocabulary, whatever the data.  Texts are split by the pattern that
 byte-level tokenizers share, and every piece is merged by token rank.  A text
 that holds an added token such as ``<|endoftext|>`` goes through the
-``tokenizers`` library itself, which decides what such strings mean.
+``tokenizers`` library itself, which decides what such strings mean.  So does a
+text with a very long run of white space, which the splitting pattern can't take.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from tokenizers import Tokenizer
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = regex.compile(PIECE_PATTERN)
 
+LONG_SPACE = 1 << 16  # the pattern fails on runs of a few hundred thousand characters
+LONG_SPACES = regex.compile(r"\s{%d}" % LONG_SPACE)
+
 MEMO_ENTRIES = 400_000
 MEMO_PIECE_CHARS = 64
 
@@ -61,11 +65,11 @@ class ByteBpe:
         self.whole: frozenset[str] = frozenset()
         self.memo: dict[str, int] = {}
 
-    def has_added(self, text: str) -> bool:
-        return any(t in text for t in self.added)
+    def needs_library(self, text: str) -> bool:
+        return any(t in text for t in self.added) or (len(text) >= LONG_SPACE and LONG_SPACES.search(text) is not None)
 
     def ids(self, text: str) -> list[int]:
-        if self.has_added(text):
+        if self.needs_library(text):
             return self.library.encode(text, add_special_tokens=False).ids
         return self.merger.encode_ordinary(text)
 
@@ -88,7 +92,7 @@ class ByteBpe:
 
     def count(self, text: str) -> int:
         """Number of tokens: one for each piece proven whole, merging only the others (remembered while short)."""
-        if self.has_added(text):
+        if self.needs_library(text):
             return len(self.library.encode(text, add_special_tokens=False).ids)
         pieces = PIECES.findall(text)
         memo = self.memo

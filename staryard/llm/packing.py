@@ -8,7 +8,8 @@ windows to the brim.  Only the level counts are searched, not the windows.
 
 When a task's input ends, the windows still open are emptied and their pieces
 laid end to end, cut wherever a window is full.  What is left after that is cut
-into sequences whose lengths are powers of two, which need no padding.
+into sequences whose lengths are powers of two, which need no padding.  Until then
+a task holds the tokens of its open windows, at most those of its own input.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from staryard.llm.corpus import documents, text_or_empty
 from staryard.llm.token_counts import CONTEXT_TOKENS, default_tokenizer
 
 END_OF_DOCUMENT = 0
-MOST_OPEN = 4096  # then open windows are emptied early, which bounds a task's memory
 
 FIELDS = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 SCHEMA = ", ".join(f"{f} long" for f in FIELDS)
@@ -36,11 +36,10 @@ SCHEMA = ", ".join(f"{f} long" for f in FIELDS)
 class Packer:
     """Places token arrays into windows of ``size`` tokens; ``rows`` collects finished pieces."""
 
-    def __init__(self, size: int, first_sequence: int = 0, most_open: int = MOST_OPEN):
-        self.size, self.sequence, self.most_open = size, first_sequence, most_open
+    def __init__(self, size: int, first_sequence: int = 0):
+        self.size, self.sequence = size, first_sequence
         self.levels = np.zeros(size + 1, dtype=np.int64)
         self.open: dict[int, list[list[tuple]]] = {}
-        self.n_open = 0
         self.rows: list[tuple] = []
 
     def add(self, doc, ids: np.ndarray) -> None:
@@ -71,16 +70,12 @@ class Packer:
         level = self.best_level(length)
         window = self.open[level].pop() if level else []
         self.levels[level] -= level > 0
-        self.n_open -= level > 0
         window.append(piece)
         if level + length == self.size:
             self.close(window)
         else:
             self.open.setdefault(level + length, []).append(window)
             self.levels[level + length] += 1
-            self.n_open += 1
-            if self.n_open > self.most_open:
-                self.refill()
 
     def close(self, window: list[tuple]) -> None:
         offset = 0
@@ -89,13 +84,12 @@ class Packer:
             offset += len(ids)
         self.sequence += 1
 
-    def refill(self, finish: bool = False) -> None:
-        """Empties the open windows, fills new ones by cutting, and at the end also closes what is left."""
-        pieces = [p for level in sorted(self.open, reverse=True) for window in self.open[level] for p in window]
+    def finish(self) -> None:
+        """Empties the open windows and fills new ones by cutting; what is left fills sequences of a power of two."""
+        pieces = [p for level in sorted(self.open, reverse=True) for window in self.open.pop(level) for p in window]
         self.levels[:] = 0
-        self.open, self.n_open = {}, 0
         left = sum(len(p[2]) for p in pieces)
-        window, room = [], self._next_size(left, finish)
+        window, room = [], self._next_size(left)
         for doc, start, ids, total in pieces:
             while len(ids):
                 part = ids[:room]
@@ -103,13 +97,10 @@ class Packer:
                 start, ids, room, left = start + len(part), ids[len(part) :], room - len(part), left - len(part)
                 if not room:
                     self.close(window)
-                    window, room = [], self._next_size(left, finish)
-        if window:
-            fill = sum(len(p[2]) for p in window)
-            self.open[fill], self.levels[fill], self.n_open = [window], 1, 1
+                    window, room = [], self._next_size(left)
 
-    def _next_size(self, left: int, finish: bool) -> int:
-        return self.size if left >= self.size or not finish else 1 << max(left.bit_length() - 1, 0)
+    def _next_size(self, left: int) -> int:
+        return self.size if left >= self.size else 1 << max(left.bit_length() - 1, 0)
 
 
 def pack_documents(
@@ -150,7 +141,7 @@ def pack_documents(
                 packer.add(doc, np.array(ids, dtype="<u4"))
             yield finished()
         if arrow_id is not None:
-            packer.refill(finish=True)
+            packer.finish()
             yield finished()
 
     schema = f"_id {id_type.simpleString()}, {SCHEMA}"

@@ -59,6 +59,17 @@ def test_sequences_hold_every_token_once(spark, sf001, library):
         assert padding < 0.02 * tokens
 
 
+@pytest.mark.parametrize("run", [" ", "\n", " \n", "a "])
+def test_very_long_runs_of_white_space(spark, library, run):
+    text = "start" + run * (2_000_000 // len(run)) + "end"
+    docs = spark.createDataFrame([(1, text, None, None, None), (2, "short", None, None, None)], SCHEMA)
+    ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], dtype="<u4")
+    assert by_id(count_tokens(docs, default_tokenizer()))[1]["n_tokens"] == len(ids) - 1
+    pieces = pack_documents(docs, default_tokenizer()).where("doc_id = 1").orderBy("start").collect()
+    assert sum(r["length"] for r in pieces) == len(ids)
+    assert all(r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes()) for r in pieces)
+
+
 def test_documents_go_to_the_level_with_the_least_sum_of_squares():
     packer = Packer(10)
     rng = np.random.default_rng(1)
