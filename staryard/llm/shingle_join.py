@@ -19,8 +19,14 @@ Equal sets are joined first and stand for all their documents.  In each list,
 every set is compared with the smallest id.  Most groups of copies are then
 connected, and only sets of different groups that still share a list are
 compared further.  Bitmaps rule out most pairs without reading their texts; a
-short one of fixed length goes first, then one as long as the set needs.  What
-is left is compared exactly.
+short one of fixed length goes first, then one as long as the set needs.
+
+A group of similar texts that aren't copies can hold very many such pairs.  They
+are never passed on one by one: a task that compares a list sends just enough of
+them to keep everything connected that they connect.  Sets connected in this way
+form a *candidate group*, whose members meet once, with their whole shingle sets,
+and are compared exactly.  Again only links that connect something are returned,
+so what is stored and shuffled grows with the number of sets.
 """
 
 from __future__ import annotations
@@ -43,6 +49,7 @@ CELLS_PER_ROW = 4096
 BITMAP_BITS = 256
 LIST_COST = 64  # most entries of one list that the boundary reckons with
 BLOCK = 4096  # sets of one list that are compared in one task
+GROUP_SHINGLES = 1 << 20  # shingles of one candidate group that a task compares with as many others
 BROADCAST_IDS = 2_000_000  # about 64 MB in each executor
 
 _SUBSET = np.uint64(0xA0761D6478BD642F)
@@ -239,14 +246,17 @@ def few_or_all(ids: DataFrame, name: str) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
 
+def _members(rows: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The full shingle sets (``id``, ``shingles``) of some ids; only their texts are read again."""
+    wanted = few_or_all(ids, "candidate-ids")
+    found = rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_full_sets(width), "id long, shingles array<long>")
+    return stored(found, "candidate-sets")
+
+
 def _linked(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough; only their texts are read again."""
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     pairs = stored(_may_link_closely(pairs, distinct, percent), "candidate-pairs")
-    wanted = few_or_all(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
-    members = stored(
-        rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_full_sets(width), "id long, shingles array<long>"),
-        "candidate-sets",
-    )
+    members = _members(rows, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), width)
     left = members.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = members.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -258,22 +268,41 @@ def _linked(pairs: DataFrame, distinct: DataFrame, rows: DataFrame, width: int,
     )
 
 
-def _unsettled_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a list but no component yet, less those that their sizes or bitmaps rule out.
+class Forest:
+    """Which of ``n`` things are connected so far, as an array with the same number for connected ones."""
+
+    def __init__(self, n: int):
+        self.root = np.arange(n)
+
+    def top(self, i: int) -> int:
+        while self.root[i] != i:
+            i = self.root[i]
+        return i
+
+    def connect(self, a: int, b: int) -> bool:
+        """Connects two things; false if they already were."""
+        a, b = self.top(a), self.top(b)
+        self.root[max(a, b)] = min(a, b)
+        return a != b
+
+    def flatten(self) -> None:
+        while ((higher := self.root[self.root]) != self.root).any():
+            self.root = higher
+
+
+def _unsettled_pairs(lists: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that connect all those which share a list but no component yet and may be linked.
 
     A long list is cut into blocks, and each task compares one pair of blocks.
     """
+    lists = lists.join(labelled.select("id", "component"), "id")
     mixed = lists.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("length")
     )
     blocks = F.ceil(F.col("length") / BLOCK)
-    dealt = (
-        lists.join(mixed.where(F.col("low") < F.col("high")), "key")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .withColumn("first", F.least("block", "other"))
-        .withColumn("second", F.greatest("block", "other"))
-        .select("key", "first", "second", "block", "id", "n", "component", "bitmap")
+    open_lists = lists.join(mixed.where(F.col("low") < F.col("high")).select("key", blocks.alias("blocks")), "key")
+    dealt = _in_pairs_of_blocks(open_lists.drop("component").join(labelled, "id")).select(
+        "key", "first", "second", "block", "id", "n", "component", "bitmap", "wide"
     )
 
     ordered = dealt.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
@@ -285,21 +314,33 @@ def _unsettled_pairs(lists: DataFrame, percent: int) -> DataFrame:
             table = pa.concat_tables([held, table]) if held else table
             keys = np.stack([table[c].to_numpy() for c in ("key", "first", "second")])
             last = len(table) - int((keys == keys[:, -1:]).all(axis=0).sum()) if len(table) else 0
-            yield _similar_pairs(table.slice(0, last), percent)
+            yield _connecting_pairs(table.slice(0, last), percent)
             held = table.slice(last)  # one pair of blocks at most
         if held:
-            yield _similar_pairs(held, percent)
+            yield _connecting_pairs(held, percent)
 
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _similar_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
-    """Pairs of rows in the same pair of blocks that may be linked, for a table sorted by ``key``, ``first``, ``second``."""
+def _in_pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Deals rows with an ``id`` into ``blocks`` blocks and repeats them for every pair of blocks (``first``, ``second``) they are part of."""
+    return (
+        members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("first", F.least("block", "other"))
+        .withColumn("second", F.greatest("block", "other"))
+    )
+
+
+def _connecting_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """For a table sorted by ``key``, ``first``, ``second``: pairs that connect all rows of a pair of blocks that may be linked."""
     key, first, second, block, ids, sizes, groups = (
         table[c].to_numpy() for c in ("key", "first", "second", "block", "id", "n", "component")
     )
     bitmaps = table["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), BITMAP_BITS // 64)
-    found = [np.zeros((2, 0), np.int64)]
+    wide = table["wide"].to_pylist()
+    forest = Forest(len(ids))
+    found = []
     x = np.arange(len(ids))
     for step in range(1, len(ids)):
         x = x[x + step < len(ids)]
@@ -308,14 +349,75 @@ def _similar_pairs(table: pa.Table, percent: int) -> pa.RecordBatch:
         if not len(x):
             break
         y = x + step
-        near = (groups[x] != groups[y]) & ((block[x] != block[y]) | (first[x] == second[x]))
+        near = (groups[x] != groups[y]) & (forest.root[x] != forest.root[y]) & ((block[x] != block[y]) | (first[x] == second[x]))
         near &= np.minimum(sizes[x], sizes[y]) * 100 >= percent * np.maximum(sizes[x], sizes[y])
         a, b = x[near], y[near]
         differ = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1, dtype=np.int64)
-        keep = differ * (100 + percent) <= (100 - percent) * (sizes[a] + sizes[b])
-        found.append(np.stack([ids[a[keep]], ids[b[keep]]]))
-    pairs = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], names=["a", "b"])
+        most = (100 - percent) * (sizes[a] + sizes[b])
+        keep = differ * (100 + percent) <= most
+        before = len(found)
+        for i, j, limit in zip(a[keep].tolist(), b[keep].tolist(), most[keep].tolist(), strict=True):
+            if differing_bits(wide[i], wide[j]) * (100 + percent) <= limit and forest.connect(i, j):
+                found.append((ids[i], ids[j]))
+        if len(found) > before:
+            forest.flatten()
+    return _pairs(found)
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    pairs = np.unique(np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _links_in_groups(pairs: DataFrame, labelled: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all linked sets of each candidate group, the components of ``pairs``.
+
+    ``labelled`` gives each set's ``component`` by the links found so far.  A
+    large group is cut into blocks, and each task compares one pair of blocks.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    groups = ids.join(connected_components(pairs).withColumnRenamed("component", "group"), "id", "left").withColumn(
+        "group", F.coalesce("group", "id")
+    )
+    members = _members(rows, ids, width).join(groups, "id").join(labelled, "id")
+    sizes = groups.join(labelled, "id").groupBy("group").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
+    dealt = _in_pairs_of_blocks(members.join(sizes, "group"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_links(table, percent)])
+
+    return dealt.groupBy("group", "first", "second").applyInArrow(compare, "a long, b long")
+
+
+def _links(table: pa.Table, percent: int) -> pa.RecordBatch:
+    """Linked pairs that connect all linked rows of one pair of blocks of a candidate group."""
+    ids, block, component = (table[c].to_numpy() for c in ("id", "block", "component"))
+    sets = table["shingles"].combine_chunks()
+    ends = np.cumsum(np.append(0, sets.value_lengths().to_numpy()))
+    places = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    sizes = np.diff(ends)
+    across = len(np.unique(block)) > 1
+    labels = np.unique(component, return_inverse=True)[1]
+    forest = Forest(int(labels.max(initial=-1)) + 1)
+    held = np.zeros(int(places.max(initial=-1)) + 1, dtype=bool)
+    found = []
+    for i in range(len(ids)):
+        apart = forest.root[labels[i + 1 :]] != forest.root[labels[i]]
+        apart &= np.minimum(sizes[i + 1 :], sizes[i]) * 100 >= percent * np.maximum(sizes[i + 1 :], sizes[i])
+        if across:
+            apart &= block[i + 1 :] != block[i]
+        others = np.flatnonzero(apart) + i + 1
+        if not len(others):
+            continue
+        own = places[ends[i] : ends[i + 1]]
+        held[own] = True
+        starts = np.cumsum(np.append(0, sizes[others][:-1]))
+        both = np.add.reduceat(held[np.concatenate([places[ends[j] : ends[j + 1]] for j in others])].astype(np.int64), starts)
+        held[own] = False
+        linked = others[both * 100 >= percent * (sizes[others] + sizes[i] - both)]
+        found += [(ids[i], ids[j]) for j in linked if forest.connect(labels[i], labels[j])]
+        forest.flatten()
+    return _pairs(found)
 
 
 def near_duplicates(
@@ -346,13 +448,9 @@ def near_duplicates(
     stars = lists.where(F.col("id") != F.col("head")).select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     links = _linked(_may_link(stars, distinct, percent), distinct, rows, width, percent).checkpoint()
     parts = connected_components(links)
-    labelled = (
-        lists.select("key", "id")
-        .join(parts, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(distinct.select("id", "n", "bitmap"), "id")
-    )
-    more = _linked(_unsettled_pairs(labelled, percent), distinct, rows, width, percent)
+    labelled = distinct.drop("keys").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = stored(_unsettled_pairs(lists.select("key", "id"), labelled, percent), "connecting-pairs")
+    more = _links_in_groups(pairs, labelled.select("id", "n", "component"), rows, width, percent).checkpoint()
     components = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
 
     return (

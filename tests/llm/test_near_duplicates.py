@@ -6,8 +6,8 @@ import string
 import pytest
 
 from staryard.llm import shingle_join
-from staryard.llm.components import connected_components
 from staryard.llm.shingle_join import near_duplicates, without_near_duplicates
+from staryard.operators.components import connected_components
 from tests.llm.rows import SCHEMA, WORD, by_id, odd_documents, texts_of, with_extra_columns
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -65,10 +65,34 @@ def test_sets_of_every_size_around_the_boundary(spark):
 
 def test_long_lists_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK", 4)
+    monkeypatch.setattr(shingle_join, "GROUP_SHINGLES", 300)
     docs = odd_documents(spark, copies=25, seed=9)
     assert result(near_duplicates(docs, 3, 80)) == brute_force(texts_of(docs), 3, 80)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_pairs_passed_on_grow_with_a_group_of_similar_texts(spark, monkeypatch, percent):
+    """Made-up texts of which each shares most words with all others, close to the threshold."""
+    passed = []
+    original = shingle_join._unsettled_pairs
+    monkeypatch.setattr(shingle_join, "_unsettled_pairs", lambda *a: passed.append(original(*a)) or passed[-1])
+    counts = []
+    for copies in (100, 200, 400):
+        rng = random.Random(copies)
+        base = [f"b{k}" for k in range(100)]
+        changes = {80: (9, 13), 90: (4, 7)}[percent]
+        texts = []
+        for i in range(copies):
+            words = list(base)
+            for k in rng.sample(range(100), rng.randint(*changes)):
+                words[k] = f"c{i}_{k}"
+            texts.append(" ".join(words))
+        docs = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], SCHEMA)
+        assert result(near_duplicates(docs, 1, percent)) == brute_force(dict(enumerate(texts)), 1, percent)
+        counts.append(passed[-1].count())
+    assert counts[-1] and all(found <= 2 * copies for found, copies in zip(counts, (100, 200, 400), strict=True))
+
+
 def test_real_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     assert result(near_duplicates(docs, 3, 90)) == brute_force(texts_of(docs), 3, 90)
