@@ -48,6 +48,21 @@ def test_takes_are_near_targets(spark, sf001, table):
     assert by_id(mix_sources(docs.repartition(7))) == got
 
 
+@pytest.mark.parametrize("share", [0.4, 1.2, 1.8])
+def test_documents_are_taken_as_often_as_expected(spark, share):
+    """Many sources that hold the same sizes stand for many draws of one source."""
+    sizes, draws = [1, 2, 3, 5, 8, 8, 13, 21, 34, 55, 89, 144, 3, 3, 20, 20, 20, 60, 60, 100], 600
+    rows = [(1000 * s + i, "w " * n, None, f"s{s:03}", None) for s in range(draws) for i, n in enumerate(sizes)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(1.0,), share=share).collect()
+    copies, expected = defaultdict(int), {}
+    for r in got:
+        copies[r["size"]] += r["copies"] / draws / sizes.count(r["size"])
+        expected[r["size"]] = r["expected"]
+    assert sum(n * expected[n] for n in sizes) == pytest.approx(share * sum(sizes))
+    assert expected[144] > 1.3 * expected[8] or expected[144] == 2
+    assert all(abs(copies[n] - expected[n]) < 0.15 for n in sizes)
+
+
 def test_mixed_documents_repeat_rows(spark):
     docs = odd_documents(spark)
     copies = {i: r["copies"] for i, r in by_id(mix_sources(docs)).items() if r["copies"]}
