@@ -8,7 +8,8 @@ learning): a document's score comes from the attention-weighted mean of its
 encoded passages.
 
 Training uses at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a
-hash of their ids, and runs on Spark's driver in NumPy.  Scoring covers every
+hash of their ids, with at most ``TRAINING_PASSAGES`` passages together (about
+100 MB), and runs on Spark's driver in NumPy.  Scoring covers every
 passage of every text and needs no shuffle.
 """
 
@@ -22,12 +23,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staryard.llm.corpus import documents, text_or_empty
+from staryard.llm.corpus import WORD_PATTERN, documents, text_or_empty
 from staryard.sources.tables import read_table
 
 PASSAGE_WORDS = 64
 FEATURES = 256 + 4
 TRAINING_DOCUMENTS = 6_000
+TRAINING_PASSAGES = 100_000
 THRESHOLD = 0.7
 HIDDEN, GATE = 24, 12
 HELD_OUT_FOLD, FOLDS = 2, 4
@@ -131,8 +133,20 @@ def held_out(id_col: str | Column = "doc_id") -> Column:
     return F.coalesce(F.crc32(col.cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
 
 
+def within_budget(sizes: list[int], budget: int) -> list[bool]:
+    """Which items to take, in order, so that their sizes don't exceed ``budget`` together; one that doesn't fit is skipped."""
+    taken = []
+    for size in sizes:
+        taken.append(size <= budget)
+        budget -= size if taken[-1] else 0
+    return taken
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """Trains on the labelled documents outside the held-out quarter, at most ``most`` of them."""
+    """Trains on the labelled documents outside the held-out quarter, at most ``most`` of them.
+
+    Their passages are counted first, so that very long texts never reach the driver.
+    """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out())
     chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
@@ -140,9 +154,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_D
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: passage_features(t).astype(np.float16).tobytes())
 
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``most`` pairs of numbers
+    passages = F.floor(F.regexp_count(text_or_empty("text"), F.lit(WORD_PATTERN)) / PASSAGE_WORDS) + 1
+    counted = labelled.select("doc_id", passages.alias("n")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    fitting = [r["doc_id"] for r, fits in zip(counted, within_budget([r["n"] for r in counted], TRAINING_PASSAGES), strict=True) if fits]
+    used = docs.sparkSession.createDataFrame([(i,) for i in fitting], "doc_id long")
     rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")  # at most ``most`` pairs of numbers
+        labelled.join(F.broadcast(used), "doc_id", "left_semi")
         .select("doc_id", "quality", features(text_or_empty("text")).alias("features"))
         .toPandas()
         .sort_values("doc_id")

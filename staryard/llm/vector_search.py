@@ -7,46 +7,36 @@ added up with bitmap arithmetic, which gives slices of the scores.  The best
 rows are chosen from the most significant slice downward; rows that still tie
 at the boundary are settled by id, and each winner's score is read back exactly.
 
-Query blocks meet index blocks through a join on the block number, so neither
-side has to fit into one task.  Each pair sends on at most k rows per query.
+Each index block meets the queries in slices, so neither side has to fit into one
+task.  Each meeting sends on at most k rows per query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staryard.llm.corpus import stored
+from staryard.llm.vectors import floors, matrix, search_blocks, usable
 from staryard.sources.tables import read_table
 
 SCALE = 64
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 INDEX_ROWS = 32_768
-QUERY_ROWS = 256
 
 
 def quantised(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """``id``, ``dims`` and integer ``values`` (floor of ``scale`` times each component) of the usable vectors."""
-    usable = F.col("v").isNotNull() & ~F.exists(
-        "v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-    )
     return (
         vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
-        .where(usable & F.col("id").isNotNull())
-        .select("id", F.size("v").alias("dims"), F.transform("v", lambda x: F.floor(x * scale).cast("long")).alias("values"))
+        .where(usable("v") & F.col("id").isNotNull())
+        .select("id", F.size("v").alias("dims"), floors("v", scale).alias("values"))
     )
 
 
-def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
-    flat = pa.concat_arrays([c.flatten() for c in column.chunks]) if column.num_chunks else pa.array([], pa.int64())
-    return flat.to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(column), dims)
-
-
 def bit_slices(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lowest value of each attribute, and its slices above that: array (attributes, digits, words of 64 rows)."""
     rows, dims = values.shape
@@ -153,11 +143,11 @@ def _index_block(key: tuple, table: pa.Table) -> pa.Table:
     """One index row: ids in ascending order and the slices of their vectors."""
     dims = key[0].as_py()
     table = table.sort_by("id")
-    low, slices = bit_slices(_matrix(table["values"], dims))
+    low, slices = bit_slices(matrix(table["values"], dims, np.int64))
     return pa.table(
         {
             "dims": pa.array([dims], pa.int32()),
-            "block": pa.array([key[1].as_py()], pa.int64()),
+            "block": pa.array([key[1].as_py()], pa.int32()),
             "ids": [table["id"].to_numpy().astype(np.int64).tobytes()],
             "low": [low.tobytes()],
             "slices": [slices.tobytes()],
@@ -165,21 +155,11 @@ def _index_block(key: tuple, table: pa.Table) -> pa.Table:
     )
 
 
-def _query_block(key: tuple, table: pa.Table) -> pa.Table:
-    return pa.table(
-        {
-            "dims": pa.array([key[0].as_py()], pa.int32()),
-            "query_ids": [table["id"].to_numpy().astype(np.int64).tobytes()],
-            "queries": [_matrix(table["values"], key[0].as_py()).tobytes()],
-        }
-    )
-
-
 def build_index(vectors: DataFrame, blocks: int) -> DataFrame:
     """The bit-sliced index: one row for each block of about ``INDEX_ROWS`` vectors of equal length."""
-    dealt = vectors.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks)))
+    dealt = vectors.withColumn("block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks)).cast("int"))
     return dealt.groupBy("dims", "block").applyInArrow(
-        _index_block, "dims int, block long, ids binary, low binary, slices binary"
+        _index_block, "dims int, block int, ids binary, low binary, slices binary"
     )
 
 
@@ -197,48 +177,34 @@ def nearest(
     to the smaller id.  Empty vectors score 0 with each other.  Vectors that are NULL or hold a NULL or non-finite
     component take no part, nor do rows without an id; vectors are compared
     only with others of their length.  Rows with the query's own id are left
-    out.  A query row that is repeated counts once.  Other columns are ignored.
+    out.  A query row that is repeated counts once.  A component that is too large
+    for a 64-bit integer fails the job.  Other columns are ignored.
     """
     rows = stored(quantised(vectors, id_col, vector_col, scale), "quantised-vectors")
     asked = quantised(queries, id_col, vector_col, scale).dropDuplicates(["id"])
     blocks = max(1, -(-rows.count() // INDEX_ROWS))
-    groups = max(1, -(-asked.count() // QUERY_ROWS))
     index = stored(build_index(rows, blocks), "vector-index")
-    query_blocks = (
-        asked.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-        .groupBy("dims", "group")
-        .applyInArrow(_query_block, "dims int, query_ids binary, queries binary")
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-        .repartition("block", "query_ids")
-    )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], np.int64)
-                low = np.frombuffer(row["low"], np.int64)
-                words = -(-len(ids) // 64)
-                slices = np.frombuffer(row["slices"], np.uint64)
-                slices = slices.reshape(len(low), len(slices) // (len(low) * words) if len(low) else 1, words)
-                present = np.packbits(np.ones(len(ids), np.uint8), bitorder="little")
-                everyone = np.zeros(words * 8, np.uint8)
-                everyone[: len(present)] = present
-                everyone = everyone.view(np.uint64)
-                query_ids = np.frombuffer(row["query_ids"], np.int64)
-                found = []
-                for query_id, query in zip(query_ids, np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), len(low)), strict=True):
-                    base, digits = score_slices(query, low, slices)
-                    allowed = everyone.copy()
-                    for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
-                        allowed[own >> 6] &= ~np.uint64(1 << (own & 63))
-                    best = best_rows(digits, allowed, k)
-                    found.append((np.full(len(best), query_id), ids[best], scores_at(best, base, digits)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["query_id", "vec_id", "score"]
-                )
-
-    pairs = query_blocks.join(index, ["dims", "block"]).select("ids", "low", "slices", "query_ids", "queries")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+    def search(key: tuple, index_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
+        found = [[np.zeros(0, np.int64)] * 3]
+        if len(index_rows) and len(query_rows):
+            ids, low, slices = (np.frombuffer(index_rows[n][0].as_py(), t) for n, t in (("ids", np.int64), ("low", np.int64), ("slices", np.uint64)))
+            words = -(-len(ids) // 64)
+            slices = slices.reshape(len(low), len(slices) // (len(low) * words) if len(low) else 1, words)
+            present = np.packbits(np.ones(len(ids), np.uint8), bitorder="little")
+            everyone = np.zeros(words * 8, np.uint8)
+            everyone[: len(present)] = present
+            everyone = everyone.view(np.uint64)
+            for query_id, query in zip(query_rows["id"].to_pylist(), matrix(query_rows["values"], len(low), np.int64), strict=True):
+                base, digits = score_slices(query, low, slices)
+                allowed = everyone.copy()
+                for own in range(*np.searchsorted(ids, [query_id, query_id + 1])):
+                    allowed[own >> 6] &= ~np.uint64(1 << (own & 63))
+                best = best_rows(digits, allowed, k)
+                found.append([np.full(len(best), query_id), ids[best], scores_at(best, base, digits)])
+        return pa.table({n: np.concatenate(c) for n, c in zip(("query_id", "vec_id", "score"), zip(*found, strict=True), strict=True)})
+
+    found = search_blocks(index, blocks, asked, search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

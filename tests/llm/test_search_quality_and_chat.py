@@ -3,13 +3,15 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from staryard.llm import vector_search
 from staryard.llm.chat_examples import conversation_digests, reply_examples
-from staryard.llm.quality_model import FEATURES, fit_quality_model, score_documents, train
+from staryard.llm.quality_model import FEATURES, fit_quality_model, score_documents, train, within_budget
 from staryard.llm.vector_search import nearest
+from staryard.llm.vectors import search_blocks
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -34,6 +36,25 @@ def test_search_matches_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == sorted(brute_force_search(rows, [i for i, _ in rows if i % 20 == 0]))
 
 
+def test_one_index_block_is_searched_by_several_tasks(spark):
+    df = spark.range(400).selectExpr("id AS vec_id", "array(cast(id % 7 AS double), 1D) AS embedding")
+    index = vector_search.build_index(vector_search.quantised(df, "vec_id", "embedding", 64), 1)
+    asked = vector_search.quantised(df, "vec_id", "embedding", 64)
+    tasks = lambda key, block, queries: pa.table({"queries": [len(queries)] if len(block) else pa.array([], pa.int64())})
+    met = [r["queries"] for r in search_blocks(index, 1, asked, tasks, "queries long").collect()]
+    assert sum(met) == 400 and len(met) >= spark.sparkContext.defaultParallelism
+
+
+def test_components_beyond_64_bits_fail(spark):
+    df = spark.createDataFrame([(0, [1e30]), (1, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="too large"):
+        nearest(df, df).collect()
+
+
+def test_long_texts_are_left_out_of_training():
+    assert within_budget([3, 50, 4, 3, 1], 10) == [True, False, True, True, False]
+
+
 def test_search_on_given_vectors_and_empty_tables(spark, sf001):
     df = spark.read.parquet(f"{sf001}/embeddings.parquet")
     vector = [c for c, t in df.dtypes if t.startswith("array")][0]
