@@ -1,18 +1,21 @@
-"""Removing passages that an earlier document already has, by suffix groups cut at a fixed depth.
+"""Removing passages that an earlier document already has, by suffix trees of the corpus cut at a fixed depth.
 
 A passage repeats when a window of 13 consecutive words also occurs in a
-document with a smaller id.  In a suffix tree of the corpus, such windows are
-the nodes 13 words deep; nothing below that depth matters, so only the path to
-it is built, and in two steps of prefix length:
-
-1. **Short prefixes.**  Every window is entered under the rarest of its
-   four-word sequences, its *anchor*.  Equal windows have equal anchors, and
-   neighbouring windows mostly share one, so about a fifth of all suffixes is
-   enough.  Suffixes are partitioned by anchor into groups that fit into a
-   task's memory.  Where the whole stretch of text around an anchor is found in
-   a smaller document, all its windows are settled at once.
-2. **Full prefixes.**  Only where stretches with the same anchor differ, as at
-   the ends of a shared passage, are windows compared one by one.
+document with a smaller id.  In a suffix tree over words, such windows are the
+inner nodes 13 words deep; nothing below that depth matters.  The tree is never
+built as a whole:
+
+1. **Suffixes that can't repeat are left out.**  Every window has a rarest
+   four-word sequence, its *anchor*; equal windows have equal anchors, and
+   neighbouring windows mostly share one.  An anchor that occurs once ends the
+   matter for all its windows.  Where the whole stretch of text around an anchor
+   is also found in a smaller document, its windows are settled at once.
+2. **The other suffixes are divided by prefix.**  Prefixes are counted, and those
+   that begin more suffixes than a task should hold are made longer until each
+   group is small enough, or all its suffixes are equal.
+3. **Each group is one subtree.**  Sorting its suffixes lists the subtree's leaves
+   in order, and the words that neighbours share give its inner nodes.  Below a
+   node 13 words deep, all documents but the smallest lose the window.
 
 Within each batch of input, only the smallest document with a given stretch or
 window is sent on; the others are settled there.  A passage found everywhere
@@ -29,11 +32,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.llm.corpus import documents, stored, text_or_empty
-from staryard.llm.shingle_join import cells, shingle_load, text_bytes
+from staryard.llm.shingle_join import cells, few_or_all, shingle_load, text_bytes
 from staryard.llm.word_hashes import chunks, mix, sequence_hashes, word_hashes
 
 WINDOW = 13
 ANCHOR = 4
+PREFIXES = (4, 7, 10, WINDOW)  # words of a prefix, from the shortest on
+GROUP_SUFFIXES = 1 << 17  # suffixes that may share a prefix, about 10 MB
+HELD_STRETCHES = 1 << 20  # stretches of one anchor that a task holds, about 40 MB
 
 COVERED, OPEN = 0, 1
 SUFFIX_FIELDS = ("anchor", "stretch", "id", "at", "count", "state")
@@ -125,62 +131,119 @@ def _suffixes(load):
     return suffixes
 
 
-def _settle_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Group step: stretches that a smaller document holds are covered; the rest stay open if their anchor recurs."""
+def _settle_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group step over rows sorted by anchor, stretch and id.
+
+    Stretches that a smaller document holds are covered; the rest stay open if
+    their anchor recurs.  Of an anchor with very many stretches, all stay open.
+    """
     names = ("id", "at", "count", "state")
-    parts = []
+
+    def settle(rows: list[np.ndarray], recurs: bool) -> pa.RecordBatch:
+        gram, stretch, ids, at, count = rows
+        first = first_holder(gram, stretch, ids=ids)
+        done = first < ids
+        spans = _spans(ids[done], at[done], count[done])
+        others = recurs | (first_holder(gram, ids=ids) < first) | (-first_holder(gram, ids=-first) > first)
+        left = ~done & others
+        open_rows = [ids[left], at[left], count[left]]
+        state = np.repeat([COVERED, OPEN], [len(spans[0]), left.sum()])
+        return _batch([*(np.concatenate(c) for c in zip(spans, open_rows, strict=True)), state], names)
+
+    held = [np.zeros(0, np.int64)] * 5
     for batch in batches:
         columns = [c.to_numpy() for c in batch.columns]
         covered = columns[5] == COVERED
         yield _batch([c[covered] for c in columns[2:]], names)
-        parts.append([c[~covered] for c in columns[:5]])
-    gram, stretch, ids, at, count = _joined(parts, 5)
-    first = first_holder(gram, stretch, ids=ids)
-    done = first < ids
-    spans = _spans(ids[done], at[done], count[done])
-    yield _batch([*spans, np.full(len(spans[0]), COVERED)], names)
-    others = (first_holder(gram, ids=ids) < first) | (-first_holder(gram, ids=-first) > first)
-    left = ~done & others
-    yield _batch([ids[left], at[left], count[left], np.full(left.sum(), OPEN)], names)
-
-
-def _windows(load):
-    """Map step over (id, text, open stretches): their single windows, settled within the batch where possible."""
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("window", "anchor", "id", "at", "state")
-        for batch in batches:
-            doc_ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)  # such rows have no open stretches
-            wanted = batch.column(2).to_pylist()
-            texts, marks = text_bytes(batch), []
-            for spans, text in zip(wanted, texts, strict=True):
-                edge = np.zeros(len(text) // 2 + 2, dtype=np.int32)
-                for s in spans or ():
-                    edge[s["at"]] += 1
-                    edge[s["at"] + s["count"]] -= 1
-                marks.append(np.cumsum(edge) > 0)
-            offset = np.cumsum([0, *map(len, marks)])
-            marked = np.concatenate(marks) if marks else np.zeros(0, bool)
-            parts = []
-            for text, at, window, gram, _ in anchored_windows(texts, load.value):
-                chosen = marked[offset[text] + at]
-                parts.append([window[chosen], gram[chosen], doc_ids[text[chosen]], at[chosen]])
-            window, gram, ids, at = _joined(parts, 4)
-            done = first_holder(window, gram, ids=ids) < ids
-            state = np.where(done, COVERED, OPEN)
-            spread = np.where(done, mix((ids + at).astype(np.uint64)), window.astype(np.uint64))
-            yield _batch([spread, gram, ids, at, state], names)
-
-    return windows
-
-
-def _settle_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = [[c.to_numpy() for c in batch.columns] for batch in batches]
-    window, gram, ids, at, state = _joined(parts, 5)
-    open_rows = state == OPEN
-    done = ~open_rows
-    done[open_rows] = first_holder(window[open_rows], gram[open_rows], ids=ids[open_rows]) < ids[open_rows]
-    yield _batch(_spans(ids[done], at[done], np.ones(done.sum(), np.int64)), ("id", "at", "count"))
+        held = [np.concatenate([h, c[~covered]]) for h, c in zip(held, columns[:5], strict=True)]
+        whole = np.searchsorted(held[0], held[0][-1]) if len(held[0]) else 0
+        yield settle([h[:whole] for h in held], False)
+        held = [h[whole:] for h in held]  # the last anchor may go on
+        if len(held[0]) > HELD_STRETCHES:
+            yield settle(held, True)
+            last = np.searchsorted(held[1], held[1][-1])
+            held = [h[last : last + 1] for h in held]  # stands for the last stretch, which may go on too
+    yield settle(held, False)
+
+
+def _covered_places(spans: list | None, size: int, reach: int) -> np.ndarray:
+    """Which of ``size`` places lie in spans that each go on for ``reach`` more places."""
+    edge = np.zeros(size + 1, dtype=np.int32)
+    for s in spans or ():
+        if s["at"] + s["count"] + reach > size:
+            raise ValueError("rows that share an id hold different texts")
+        edge[s["at"]] += 1
+        edge[s["at"] + s["count"] + reach] -= 1
+    return np.cumsum(edge[:-1]) > 0
+
+
+def _open_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Map step over (id, text, open stretches): the suffixes that begin there, settled within the batch where possible.
+
+    ``words`` holds 4 bytes for each of a suffix's first 13 words and 8 bytes
+    for all of them together; it is NULL where the window is already covered.
+    """
+    for batch in batches:
+        doc_ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)  # such rows have no open stretches
+        wanted = batch.column(2).to_pylist()
+        texts = text_bytes(batch)
+        parts = []
+        for first, end in chunks(texts):
+            words, starts = word_hashes(texts[first:end])
+            no_window = np.zeros(WINDOW - 1, dtype=bool)  # a text's last words begin none
+            marked = [
+                np.append(_covered_places(wanted[first + i], max(n - WINDOW + 1, 0), 0), no_window[:n])
+                for i, n in enumerate(np.diff(starts).tolist())
+            ]
+            at = np.flatnonzero(np.concatenate(marked))
+            text = np.searchsorted(starts, at, side="right") - 1
+            leading = (words[at[:, None] + np.arange(WINDOW)] >> np.uint64(32)).astype(np.uint32)
+            parts.append([sequence_hashes(words, WINDOW)[at], leading, doc_ids[first + text], at - starts[text]])
+        if not parts:
+            continue
+        window, leading, ids, at = (np.concatenate(c) for c in zip(*parts, strict=True))
+        done = first_holder(window, ids=ids) < ids
+        keys = np.concatenate([leading, window.view(np.uint32).reshape(-1, 2)], axis=1)
+        size = keys.shape[1] * 4
+        words = pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(keys), [None, pa.py_buffer(np.ascontiguousarray(keys))])
+        spans = _spans(ids[done], at[done], np.ones(done.sum(), np.int64))
+        names = ["id", "at", "count", "words"]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, spans), pa.nulls(len(spans[0]), pa.binary())], names=names)
+        left = pa.array(~done)
+        open_rows = [pa.array(ids[~done]), pa.array(at[~done]), pa.array(np.ones((~done).sum(), np.int64))]
+        yield pa.RecordBatch.from_arrays([*open_rows, words.filter(left).cast(pa.binary())], names=names)
+
+
+def with_prefixes(suffixes: DataFrame) -> DataFrame:
+    """``suffixes`` (stored) with ``prefix``, a hash of as many of their first words as it takes to keep groups small."""
+    prefix = [F.xxhash64(F.substring("words", 1, 4 * n)) for n in PREFIXES]
+    rows = suffixes.withColumn("prefix", prefix[0])
+    for longer in prefix[1:]:
+        large = rows.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP_SUFFIXES).select("prefix")
+        large = few_or_all(large.withColumn("large", F.lit(True)), "large-prefixes")
+        if large.isEmpty():
+            break
+        rows = rows.join(large, "prefix", "left").withColumn("prefix", F.when(F.col("large"), longer).otherwise(F.col("prefix"))).drop("large")
+    return rows
+
+
+def _walk_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group step over suffixes sorted by prefix, words and id: windows below a node that a smaller document also reaches."""
+    last_words, last_first = None, 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        ids, at = (batch.column(i).to_numpy() for i in range(2))
+        words = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32).reshape(len(ids), -1)
+        new_node = np.ones(len(ids), dtype=bool)  # fewer than 13 words shared with the leaf before
+        new_node[1:] = (words[1:] != words[:-1]).any(axis=1)
+        starts = np.flatnonzero(new_node)
+        first = ids[starts]
+        if last_words is not None and (words[0] == last_words).all():
+            first[0] = last_first  # the node goes on from the last batch
+        last_words, last_first = words[-1].copy(), first[-1]
+        done = np.repeat(first, np.diff(np.append(starts, len(ids)))) < ids
+        yield _batch(_spans(ids[done], at[done], np.ones(done.sum(), np.int64)), ("id", "at", "count"))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,11 +252,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, removed, left = [], [], []
         for text, spans in zip(text_bytes(batch), batch.column(2).to_pylist(), strict=True):
             words = text.split()
-            edge = np.zeros(len(words) + 1, dtype=np.int64)
-            for s in spans or ():
-                edge[s["at"]] += 1
-                edge[s["at"] + s["count"] + WINDOW - 1] -= 1
-            gone = np.cumsum(edge[:-1]) > 0
+            gone = _covered_places(spans, len(words), WINDOW - 1)
             total.append(len(words))
             removed.append(int(gone.sum()))
             left.append(b" ".join(w for w, g in zip(words, gone.tolist(), strict=True) if not g) if removed[-1] else b" ".join(words))
@@ -210,7 +269,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     word goes if any window of 13 words over it also occurs in a document with
     a smaller id; windows are judged on the input, so what one document loses
     still counts for others.  A NULL text has no words.  Rows that share an id
-    are one document and must hold the same text.  A row with a NULL id loses
+    are one document and must hold the same text; the job fails where they don't fit.  A row with a NULL id loses
     nothing.  Ids are integers; other columns are ignored.
     """
     spark = docs.sparkSession
@@ -219,15 +278,25 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     load = spark.sparkContext.broadcast(shingle_load(known, ANCHOR, lower=False))  # 8 MB, whatever the corpus
     spans = F.collect_list(F.struct("at", "count")).alias("spans")
 
-    groups = known.mapInArrow(_suffixes(load), SUFFIXES).repartition("anchor")
-    settled = stored(groups.mapInArrow(_settle_groups, "id long, at long, count long, state long"), "passage-stretches")
+    stretches = known.mapInArrow(_suffixes(load), SUFFIXES).repartition("anchor").sortWithinPartitions("anchor", "stretch", "id")
+    settled = stored(stretches.mapInArrow(_settle_stretches, "id long, at long, count long, state long"), "passage-stretches")
     unsure = settled.where(F.col("state") == OPEN).groupBy("id").agg(spans)
     # An outer join, like the last one, so that both use the same shuffle of the texts.
-    windows = rows.join(unsure, "id", "left").select("id", "text", "spans").mapInArrow(
-        _windows(load), "window long, anchor long, id long, at long, state long"
+    suffixes = stored(
+        rows.join(unsure, "id", "left").select("id", "text", "spans").mapInArrow(_open_suffixes, "id long, at long, count long, words binary"),
+        "open-suffixes",
+    )
+    subtrees = (
+        with_prefixes(suffixes.where(F.col("words").isNotNull()).drop("count"))
+        .repartition("prefix")
+        .sortWithinPartitions("prefix", "words", "id")
+        .select("id", "at", "words")
     )
-    covered = settled.where(F.col("state") == COVERED).select("id", "at", "count").unionByName(
-        windows.repartition("window").mapInArrow(_settle_windows, "id long, at long, count long")
+    covered = (
+        settled.where(F.col("state") == COVERED)
+        .select("id", "at", "count")
+        .unionByName(suffixes.where(F.col("words").isNull()).drop("words"))
+        .unionByName(subtrees.mapInArrow(_walk_subtrees, "id long, at long, count long"))
     )
     return (
         rows.join(covered.groupBy("id").agg(spans), "id", "left")
