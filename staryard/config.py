@@ -18,6 +18,7 @@ REPO_URL_PREFIX = "https://api.codehub.example/repos/"
 UNKNOWN_INSTALLER = "Unknown installer"
 UNKNOWN_PYTHON_VERSION = "Unknown python version"
 UNKNOWN_OWNER = "Unknown"
+UNKNOWN_COUNTRY = "Unknown country"
 
 # Number of day chunks stored with every fact row.
 DAY_CHUNKS = 11

@@ -54,14 +54,15 @@ def exclude_mirrors(df: DataFrame, installer: str = "installer", names=MIRROR_IN
     return df.where(~F.col(installer).isin(*names))
 
 
-def download_rows(log: DataFrame) -> DataFrame:
-    """The kept download log rows as flat group columns (nested fields pruned at the scan)."""
+def download_rows(log: DataFrame, *more: str) -> DataFrame:
+    """The kept download log rows as flat group columns, and ``more`` of the log's own (nested fields pruned at the scan)."""
     rows = log.select(
         "day_id",
         F.col("file.project").alias("project"),
         F.col("file.version").alias("project_version"),
         minor_version("details.python").alias("python_version"),
         F.col("details.installer.name").alias("installer"),
+        *more,
     )
     return exclude_mirrors(rows)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staryard.config import UNKNOWN_INSTALLER, UNKNOWN_PYTHON_VERSION
-from staryard.functions import label_or_unknown
+from staryard.functions import day_date, day_key, label_or_unknown
 from staryard.operators.analytics import share_of_total, top_k, top_k_per_group
 from staryard.sources.tables import read_raw_downloads
 
@@ -265,3 +267,70 @@ def daily_download_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
     found = daily.groupBy("day_id").agg(
         F.count(F.lit(1)).alias("projects"), F.percentile_approx("downloads", [0.5, 0.9, 0.99], 1000).alias("p"))
     return found.select("day_id", "projects", *[F.col("p")[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])])
+
+
+def _name_keys(name: Column) -> Column:
+    """Hashes of a name and of every text left when one of its characters is removed."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
+    return F.transform(F.array_distinct(F.concat(F.array(name), F.when(F.length(name) > 0, shorter).otherwise(F.array()))), lambda text: F.xxhash64(text))
+
+
+def _one_slip(a: Column, b: Column) -> Column:
+    """Whether two names are equal or differ by one character added, left out or replaced, or by two neighbours swapped."""
+    swapped = F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda i: F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)),
+        F.substring(a, i + 2, F.length(a))) == b)
+    edits = F.levenshtein(a, b)
+    return (edits <= 1) | ((edits == 2) & (F.length(a) == F.length(b)) & swapped)
+
+
+def lookalike_projects(spark: SparkSession, tables_dir: str, times: int = 10) -> DataFrame:
+    """Pairs of projects whose names are one slip apart, the first with more than ``times`` the downloads of the second.
+
+    Two such names have a text in common that is left of each when at most one
+    character is removed.  They meet under its hash; nothing else is compared.
+    """
+    totals = read_raw_downloads(spark, tables_dir).groupBy("project").agg(F.sum("number_of_downloads").alias("downloads"))
+    lower = F.translate("project", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    named = totals.withColumn("name", F.regexp_replace(lower, "[-_.]+", "-"))
+    keyed = named.withColumn("key", F.explode(_name_keys(F.col("name"))))
+    other = keyed.select("key", F.col("project").alias("lookalike"), F.col("downloads").alias("lookalike_downloads"), F.col("name").alias("other_name"))
+    pairs = keyed.join(other, "key").where((F.col("downloads") > times * F.col("lookalike_downloads")) & _one_slip(F.col("name"), F.col("other_name")))
+    return pairs.select("project", "lookalike", "downloads", "lookalike_downloads").distinct()
+
+
+LOOKALIKE_PROJECTS_SQL = """
+WITH p AS (SELECT project, CAST(sum(number_of_downloads) AS BIGINT) AS downloads,
+                  regexp_replace(translate(project, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[-_.]+', '-', 'g') AS name
+           FROM download_extract GROUP BY project)
+SELECT a.project, b.project AS lookalike, a.downloads, b.downloads AS lookalike_downloads
+FROM p a JOIN p b ON a.project <> b.project AND a.downloads > 10 * b.downloads
+WHERE damerau_levenshtein(a.name, b.name) <= 1
+"""
+
+
+def download_forecast(spark: SparkSession, tables_dir: str, last_known: dt.date = dt.date(2024, 2, 22), days: int = 7,
+                      weeks: int = 4) -> DataFrame:
+    """Expected daily downloads of every project for the ``days`` after the last known one.
+
+    The forecast lies halfway between two medians over the last ``weeks`` weeks:
+    that of the same weekday and that of all days.  Single busy days so hardly
+    count.  Days without a row count as 0 and are never stored.
+    """
+    known = read_raw_downloads(spark, tables_dir).where(F.col("day_id") <= int(last_known.strftime("%Y%m%d")))
+    daily = known.groupBy("project", "day_id").agg(F.sum("number_of_downloads").cast("double").alias("downloads"))
+    age = F.datediff(F.lit(last_known), day_date("day_id"))
+    recent = F.when(age < 7 * weeks, F.struct(age.alias("age"), "downloads"))
+    series = daily.groupBy("project").agg(F.collect_list(recent).alias("recent"))  # at most 7 * weeks entries
+
+    def median(values: Column, n: int) -> Column:
+        """Median of ``n`` numbers of which only those above 0 are given."""
+        full = F.sort_array(F.concat(values, F.array_repeat(F.lit(0.0), F.lit(n) - F.size(values))))
+        return (F.get(full, F.lit((n - 1) // 2)) + F.get(full, F.lit(n // 2))) / 2
+
+    ahead = series.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    same_day = F.transform(F.filter("recent", lambda r: (r["age"] + F.col("ahead")) % 7 == 0), lambda r: r["downloads"])
+    every_day = F.transform("recent", lambda r: r["downloads"])
+    forecast = (median(same_day, weeks) + median(every_day, 7 * weeks)) / 2
+    return ahead.select("project", day_key(F.date_add(F.lit(last_known), F.col("ahead"))).alias("day_id"), forecast.alias("forecast"))

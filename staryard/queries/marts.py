@@ -14,10 +14,11 @@ from staryard.operators import datasets as ds
 from staryard.operators.analytics import latest_rows
 from staryard.operators import dimensions as dims
 from staryard.operators import quality as q
+from staryard.plans import country_mart
 from staryard.plans import warehouse as wh
 from staryard.sources import fs, publish
 from staryard.sources.fs import new_run_dir
-from staryard.sources.tables import read_raw_downloads, read_raw_repo_activity
+from staryard.sources.tables import COUNTRY_NAMES, DOWNLOAD_LOG, read_raw_downloads, read_raw_repo_activity, read_table
 
 
 def _build(spark: SparkSession, tables_dir: str, downloads: bool, repos: bool, name: str,
@@ -141,6 +142,22 @@ def build_download_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
                               .table("download_counts_data_set"), ds.DOWNLOAD_LABELS)
 
 
+def build_country_download_mart(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build, audit and publish daily downloads per project and country from the download log; returns the flat data set."""
+    log, names = (read_table(spark, tables_dir, t) for t in (DOWNLOAD_LOG, COUNTRY_NAMES))
+    version = country_mart.build_country_mart(spark, log, names, root or new_run_dir(spark, "country_mart"))
+    return ds.unlabel_columns(publish.read_published(spark, version, "country_downloads_data_set"), country_mart.LABELS)
+
+
+BUILD_COUNTRY_DOWNLOAD_MART_SQL = """
+WITH c AS (SELECT DISTINCT country_code, country_name FROM country_names WHERE country_name <> '')
+SELECT l.day_id, l.file.project AS project, c.country_code, coalesce(c.country_name, 'Unknown country') AS country,
+       count(*) AS number_of_downloads
+FROM download_log l LEFT JOIN c ON c.country_code = l.country_code
+WHERE l.details.installer.name <> 'bandersnatch' AND l.file.project IS NOT NULL GROUP BY ALL
+"""
+
+
 def download_counts_data_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat download data set of a freshly built download mart."""
     return build_download_mart(spark, tables_dir)
@@ -405,8 +422,15 @@ def audit_warehouse(spark: SparkSession, tables_dir: str, root: str | None = Non
 
 
 def reconcile_download_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per raw day: download totals of the raw table, fact, flat data set and merged fact."""
-    v, raw, _ = _write_warehouse(spark, tables_dir, "warehouse")
+    """Per raw day: download totals of the raw table, fact, flat data set and merged fact.
+
+    Activity never changes the merged fact's downloads, so only the download mart is built.
+    """
+    raw = read_raw_downloads(spark, tables_dir)
+    path = publish.new_version(spark, new_run_dir(spark, "download_totals"))
+    wh.write_download_mart(spark, raw, DEFAULT_RUN, path)
+    v = wh.Version(spark, path)
+    merged = wh.project_downloads_from_fact(v.table("download_counts"), v.table("project_version"))
     raw_t = raw.groupBy("day_id").agg(F.sum("number_of_downloads").alias("raw_downloads"))
     fact_t = v.table("download_counts").groupBy(F.col("day_fk").alias("day_id")).agg(
         F.sum("number_of_downloads").alias("fact_downloads"))
@@ -414,7 +438,7 @@ def reconcile_download_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     set_t = data_set.groupBy(
         (F.year("download_date") * 10000 + F.month("download_date") * 100 + F.dayofmonth("download_date"))
         .cast("int").alias("day_id")).agg(F.sum("number_of_downloads").alias("data_set_downloads"))
-    merged_t = v.table("project_activity").groupBy(F.col("day_fk").alias("day_id")).agg(
+    merged_t = merged.groupBy(F.col("day_fk").alias("day_id")).agg(
         F.sum("number_of_downloads").alias("merged_downloads"))
     out = raw_t.join(fact_t, "day_id", "left").join(set_t, "day_id", "left").join(merged_t, "day_id", "left")
     return out.select(

@@ -14,6 +14,7 @@ DOWNLOAD_LOG = "download_log"
 REPO_EVENT_LOG = "repo_event_log"
 DOWNLOAD_EXTRACT = "download_extract"
 REPO_ACTIVITY_EXTRACT = "repo_activity_extract"
+COUNTRY_NAMES = "country_names"
 
 # Raw download table: one landed extract row, no key.
 RAW_DOWNLOAD_SCHEMA = T.StructType(

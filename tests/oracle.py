@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-DOMAIN_TABLES = ["download_log", "repo_event_log", "download_extract", "repo_activity_extract"]
+DOMAIN_TABLES = ["download_log", "repo_event_log", "download_extract", "repo_activity_extract", "country_names"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -125,6 +125,28 @@ def test_planted_peaks_are_found(spark, scratch):
     assert sorted(map(tuple, got)) == [("new", 20240110, 5000, 0), ("rare", 20240109, 100, 0), ("steady", 20240110, 500, 100)]
 
 
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_forecast_beats_last_weeks_downloads(spark, data_root, scratch, table):
+    raw = read_table(spark, f"{data_root}/{table}", "download_extract")
+    totals = {(r["project"], r["day_id"]): r["n"] for r in raw.groupBy("project", "day_id").agg(F.sum("number_of_downloads").alias("n")).collect()}
+    got = {(r["project"], r["day_id"]): r["forecast"] for r in downloads.download_forecast(spark, f"{data_root}/{table}").collect()}
+    assert set(got) == {(p, d) for p in {p for p, d in totals if d <= 20240222} for d in range(20240223, 20240230)}
+    error = sum(abs(f - totals.get(key, 0)) for key, f in got.items())
+    assert min(got.values()) >= 0 and error <= sum(abs(totals.get((p, d - 7), 0) - totals.get((p, d), 0)) for p, d in got)
+    raw.where("day_id <= 20240222").write.parquet(f"{scratch}/download_extract.parquet")
+    assert {(r["project"], r["day_id"]): r["forecast"] for r in downloads.download_forecast(spark, scratch).collect()} == got
+
+
+@pytest.mark.parametrize("one,two,alike", [
+    ("requests", "request", True), ("requests", "reqeusts", True), ("requests", "requestz", True), ("re-quests", "RE_.Quests", True),
+    ("requests", "requ-ests", True), ("requests", "reqsuets", False), ("requests", "requestzz", False), ("ab", "ba", True), ("a", "b", True),
+    ("a", "", True), ("abc", "bca", False), ("é😀x", "😀éx", True), ("abcd", "badc", False)])
+def test_names_one_slip_apart(spark, scratch, one, two, alike):
+    rows = [(20240101, one, "1", None, None, 111), (20240101, two, "1", None, None, 11)]
+    got = downloads.lookalike_projects(spark, _store(spark, scratch, "download_extract", rows, RAW_DOWNLOAD_SCHEMA)).collect()
+    assert list(map(tuple, got)) == ([(one, two, 111, 11)] if alike else [])
+
+
 def test_busy_accounts_and_repositories_are_reduced_before_they_are_ranked(spark, sf001):
     plan = streams.contributor_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "_day" in plan.split("Window", 1)[1]

@@ -40,6 +40,8 @@ CASES = [
     (contributors.returning_contributors, contributors.RETURNING_CONTRIBUTORS_SQL),
     (contributors.fork_networks, contributors.FORK_NETWORKS_SQL),
     (activity.download_activity_correlation, activity.DOWNLOAD_ACTIVITY_CORRELATION_SQL),
+    (marts.build_country_download_mart, marts.BUILD_COUNTRY_DOWNLOAD_MART_SQL),
+    (downloads.lookalike_projects, downloads.LOOKALIKE_PROJECTS_SQL),
     (downloads.download_cube, downloads.DOWNLOAD_CUBE_SQL),
     (downloads.download_peaks, downloads.DOWNLOAD_PEAKS_SQL),
     (streams.contributor_sessions, streams.CONTRIBUTOR_SESSIONS_SQL),
