@@ -14,6 +14,10 @@ Layout of a version folder (all Parquet):
 Dimensions are written once and read back by every consumer, so each key
 assignment runs once per build.  The merged mart reads the stored download
 and repository marts of the same version.
+
+A version can extend a published one (see :func:`extend_and_publish`).  Its folder
+then holds only new dimension members and the rows of new days; the calendar
+and the attribute tables are written anew.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.config import DEFAULT_RUN, RunSettings
-from staryard.functions import checked_int, day_chunk
+from staryard.functions import checked_cast, checked_int, day_chunk
 from staryard.operators import datasets as ds
 from staryard.operators import dimensions as dims
 from staryard.operators import facts
@@ -69,6 +73,11 @@ class Version:
             self._tables[name] = df
         return self._tables[name]
 
+    def part(self, name: str) -> DataFrame:
+        """The rows of a table that are stored with this version itself, not with one it extends."""
+        rows = self.spark.read.schema(self.table(name).schema).parquet(f"{self.path}/{name}")
+        return rows.select(self.table(name).columns)
+
 
 def run_concurrently(*steps: Callable[[], None]) -> None:
     """Run independent write steps as concurrent Spark jobs and wait for all of them.
@@ -104,11 +113,46 @@ def store_table(name: str, df: DataFrame, path: str) -> None:
             df.write.parquet(target)
 
 
+def new_members(number: Callable[[DataFrame], DataFrame], rows: DataFrame, known: DataFrame | None, id_col: str,
+                names: dict[str, str]) -> DataFrame:
+    """Numbered members of ``rows``; with a ``known`` dimension only those it lacks, with ids after its last one.
+
+    ``names`` gives the dimension's column for each of the rows' columns.
+    """
+    if known is None:
+        return number(rows)
+    held = known.select(*[F.col(column).alias(name) for name, column in names.items()])
+    last = max(known.agg(F.max(id_col)).first()[0] or 0, 0)
+    added = number(rows.join(held, list(names), "left_anti")).where(F.col(id_col) > 0)
+    kind = known.schema[id_col].dataType.simpleString()
+    return added.withColumn(id_col, checked_cast(F.col(id_col) + F.lit(last), kind, id_col))
+
+
+def named_versions(v: Version) -> DataFrame:
+    """Project versions under their names: (project, project_version, project_version_id)."""
+    projects = v.table("project").select(F.col("project_id").alias("project_fk"), F.col("project_name").alias("project"))
+    return v.table("project_version").join(projects, "project_fk").select(
+        "project", F.col("project_version_name").alias("project_version"), "project_version_id")
+
+
+def store_attributes(spark: SparkSession, path: str, data_set: str, attributes: list[str], old: Version | None) -> None:
+    """Attribute table of a stored data set; the counts of an extended version are carried on."""
+    name = data_set.replace("_data_set", "_attributes")
+    counts = ds.attribute_values(Version(spark, path).part(data_set), attributes)
+    if old is not None:
+        both = old.table(name).unionByName(counts)
+        counts = both.groupBy("attribute", "value").agg(F.sum("row_count").alias("row_count"))
+    store_table(name, counts, path)
+
+
 # ---------------------------------------------------------------- download mart
 
 def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettings, path: str,
-                        with_calendar: bool = True) -> None:
-    """Write the download dimensions, fact and flat data set (and the calendar if asked) under ``path``."""
+                        with_calendar: bool = True, old: Version | None = None) -> None:
+    """Write the download dimensions, fact and flat data set (and the calendar if asked) under ``path``.
+
+    With ``old``, ``raw`` holds only new days, and only members that ``old`` lacks are added.
+    """
     v = Version(spark, path)
     if with_calendar:
         store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
@@ -117,57 +161,46 @@ def write_download_mart(spark: SparkSession, raw: DataFrame, settings: RunSettin
 
     def number_versions() -> None:
         # Version ids need no project ids, so both keys are assigned side by side.
-        numbered["versions"] = dims.numbered_project_versions(raw)
+        numbered["versions"] = new_members(
+            dims.numbered_project_versions, raw, old and named_versions(old), "project_version_id",
+            {"project": "project", "project_version": "project_version"})
+
+    def store_dimension(name: str, number: Callable[[DataFrame], DataFrame]) -> None:
+        store_table(name, new_members(number, raw, old and old.table(name), f"{name}_id", {name: f"{name}_name"}), path)
 
     run_concurrently(
-        lambda: store_table("project", dims.dim_project(raw), path),
+        lambda: store_dimension("project", dims.dim_project),
         number_versions,
-        lambda: store_table("installer", dims.dim_installer(raw), path),
-        lambda: store_table("python_version", dims.dim_python_version(raw), path),
+        lambda: store_dimension("installer", dims.dim_installer),
+        lambda: store_dimension("python_version", dims.dim_python_version),
     )
     keyed = dims.attach_projects(numbered["versions"], v.table("project"))
     store_table("project_version", dims.dim_project_version(keyed), path)
-    stored_versions = v.table("project_version").join(
-        v.table("project").select(F.col("project_id").alias("project_fk"), F.col("project_name").alias("project")),
-        "project_fk",
-    ).select("project", F.col("project_version_name").alias("project_version"), "project_version_id")
-    fact = facts.fact_download_counts(raw, stored_versions, v.table("installer"), v.table("python_version"))
+    fact = facts.fact_download_counts(raw, named_versions(v), v.table("installer"), v.table("python_version"))
     store_table("download_counts", fact, path)
     data_set = ds.download_counts_data_set(
-        v.table("download_counts"), v.table("day"), v.table("project_version"), v.table("project"),
+        v.part("download_counts"), v.table("day"), v.table("project_version"), v.table("project"),
         v.table("installer"), v.table("python_version"),
     )
     store_table("download_counts_data_set", ds.label_columns(data_set, ds.DOWNLOAD_LABELS), path)
 
 
-def write_download_attributes(spark: SparkSession, path: str) -> None:
-    """Attribute table of the stored download data set."""
-    v = Version(spark, path)
-    store_table("download_counts_attributes",
-                ds.attribute_values(v.table("download_counts_data_set"), ds.DOWNLOAD_ATTRIBUTES), path)
-
-
 # ------------------------------------------------------------------ repo mart
 
 def write_repo_mart(spark: SparkSession, raw_activity: DataFrame, settings: RunSettings, path: str,
-                    with_calendar: bool = True) -> None:
-    """Write the repository dimension, fact and flat data set (and the calendar if asked) under ``path``."""
+                    with_calendar: bool = True, old: Version | None = None) -> None:
+    """Write the repository dimension, fact and flat data set (and the calendar if asked) under ``path``; ``old`` as above."""
     v = Version(spark, path)
     if with_calendar:
         store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
-    store_table("repo", dims.dim_repo(raw_activity), path)
+    repos = new_members(dims.dim_repo, dims.with_owner(raw_activity), old and old.table("repo"), "repo_id",
+                        {"repo": "repo_name", "user": "user_name"})
+    store_table("repo", repos, path)
     store_table("repo_activity", facts.fact_repo_activity(raw_activity, v.table("repo")), path)
-    data_set = ds.repo_activity_data_set(v.table("repo_activity"), v.table("day"), v.table("repo"))
+    data_set = ds.repo_activity_data_set(v.part("repo_activity"), v.table("day"), v.table("repo"))
     store_table("repo_activity_data_set", ds.label_columns(data_set, ds.REPO_LABELS), path)
 
 
-def write_repo_attributes(spark: SparkSession, path: str) -> None:
-    """Attribute table of the stored repository activity data set."""
-    v = Version(spark, path)
-    store_table("repo_activity_attributes",
-                ds.attribute_values(v.table("repo_activity_data_set"), ds.REPO_ATTRIBUTES), path)
-
-
 # ----------------------------------------------------------- merged project mart
 
 def project_downloads_from_fact(fact: DataFrame, versions: DataFrame) -> DataFrame:
@@ -196,11 +229,11 @@ def project_activity_from_fact(fact: DataFrame, repos: DataFrame, projects: Data
     )
 
 
-def write_project_mart(spark: SparkSession, path: str) -> None:
-    """Merge the stored download and repository marts of ``path`` per day and project."""
+def write_project_mart(spark: SparkSession, path: str, old: Version | None = None) -> None:
+    """Merge the stored download and repository marts of ``path`` per day and project; with ``old``, only new days."""
     v = Version(spark, path)
-    activity = project_activity_from_fact(v.table("repo_activity"), v.table("repo"), v.table("project"))
-    downloads = project_downloads_from_fact(v.table("download_counts"), v.table("project_version"))
+    activity = project_activity_from_fact(v.part("repo_activity"), v.table("repo"), v.table("project"))
+    downloads = project_downloads_from_fact(v.part("download_counts"), v.table("project_version"))
     merged = facts.drill_across(
         downloads.withColumnsRenamed({"day_fk": "day_id", "project_fk": "project_id"}),
         activity.withColumnsRenamed({"day_fk": "day_id", "project_fk": "project_id"}),
@@ -211,10 +244,9 @@ def write_project_mart(spark: SparkSession, path: str) -> None:
             F.col("day_fk").alias("day_id"), F.col("project_fk").alias("project_id"), *facts.ACTIVITY), path),
         lambda: store_table("project_activity", merged, path),
     )
-    data_set = ds.project_activity_data_set(v.table("project_activity"), v.table("day"), v.table("project"))
+    data_set = ds.project_activity_data_set(v.part("project_activity"), v.table("day"), v.table("project"))
     store_table("project_activity_data_set", ds.label_columns(data_set, ds.PROJECT_LABELS), path)
-    store_table("project_activity_attributes",
-                ds.attribute_values(v.table("project_activity_data_set"), ds.PROJECT_ATTRIBUTES), path)
+    store_attributes(spark, path, "project_activity_data_set", ds.PROJECT_ATTRIBUTES, old)
 
 
 # ---------------------------------------------------------------------- audit
@@ -232,6 +264,13 @@ def not_null_checks(raw: DataFrame | None, raw_activity: DataFrame | None,
     return q.union_all(parts) if parts else None
 
 
+def not_null_report(raw: DataFrame | None, raw_activity: DataFrame | None) -> DataFrame:
+    """The same counts in the form of an audit: (check, target, violations)."""
+    found = not_null_checks(raw, raw_activity, "raw_downloads", "raw_repo_activity", "repo")
+    target = F.concat_ws(".", "table_name", "column_name")
+    return found.select(F.lit("not_null").alias("check"), target.alias("target"), F.col("null_rows").alias("violations"))
+
+
 def primary_key_checks(v: Version, tables: set[str]) -> list[tuple[str, DataFrame]]:
     out = []
     for name in ["project", "project_version", "installer", "python_version", "repo"]:
@@ -323,7 +362,7 @@ def audit_report(spark: SparkSession, path: str, tables: list[str], raw: DataFra
 # -------------------------------------------------------------------- publish
 
 def write_all(spark: SparkSession, raw: DataFrame | None, raw_activity: DataFrame | None,
-              settings: RunSettings, path: str) -> None:
+              settings: RunSettings, path: str, old: Version | None = None) -> None:
     """Write every mart the raw tables allow under ``path``.
 
     The calendar goes first; the download and repository marts are
@@ -332,18 +371,18 @@ def write_all(spark: SparkSession, raw: DataFrame | None, raw_activity: DataFram
     store_table("day", dims.dim_day(spark, settings.first_day, settings.last_day), path)
     steps = []
     if raw is not None:
-        steps.append(lambda: write_download_mart(spark, raw, settings, path, with_calendar=False))
+        steps.append(lambda: write_download_mart(spark, raw, settings, path, with_calendar=False, old=old))
     if raw_activity is not None:
-        steps.append(lambda: write_repo_mart(spark, raw_activity, settings, path, with_calendar=False))
+        steps.append(lambda: write_repo_mart(spark, raw_activity, settings, path, with_calendar=False, old=old))
     run_concurrently(*steps)
     # Attribute tables read only their data set, so they run beside the merge.
     finals = []
     if raw is not None:
-        finals.append(lambda: write_download_attributes(spark, path))
+        finals.append(lambda: store_attributes(spark, path, "download_counts_data_set", ds.DOWNLOAD_ATTRIBUTES, old))
     if raw_activity is not None:
-        finals.append(lambda: write_repo_attributes(spark, path))
+        finals.append(lambda: store_attributes(spark, path, "repo_activity_data_set", ds.REPO_ATTRIBUTES, old))
     if raw is not None and raw_activity is not None:
-        finals.append(lambda: write_project_mart(spark, path))
+        finals.append(lambda: write_project_mart(spark, path, old))
     run_concurrently(*finals)
 
 
@@ -369,14 +408,37 @@ def build_and_publish(spark: SparkSession, root: str, raw: DataFrame | None, raw
     def audit(path: str) -> DataFrame:
         return audit_report(spark, path, tables)
 
-    missing = not_null_checks(raw, raw_activity, "raw_downloads", "raw_repo_activity", "repo")
-    if missing is not None:
-        publish.require_clean(missing.select(F.lit("not_null").alias("check"), F.concat_ws(".", "table_name", "column_name").alias("target"),
-                                             F.col("null_rows").alias("violations")))
+    if raw is not None or raw_activity is not None:
+        publish.require_clean(not_null_report(raw, raw_activity))
 
     return Version(spark, publish.publish_snapshot(spark, root, write_tables, audit))
 
 
+def extend_and_publish(spark: SparkSession, root: str, raw: DataFrame, raw_activity: DataFrame,
+                       settings: RunSettings = DEFAULT_RUN) -> Version:
+    """Add the days after the last published one to the warehouse under ``root``, as a new version.
+
+    Existing ids stay as they are and new members get the next ones.  Nothing
+    that is already published is written again: the new version refers to it.
+    Keys are audited over old and new rows.  Without new days, the published
+    version is returned.  Rows that arrive late for a published day need a full
+    build, which also joins the parts that many extensions leave.
+    """
+    old = current(spark, root)
+    last = max(old.table(t).agg(F.max("day_fk")).first()[0] or 0 for t in ("download_counts", "repo_activity"))
+    new_rows = [df.where(F.col("day_id") > last) for df in (raw, raw_activity)]
+    if all(df.isEmpty() for df in new_rows):
+        return old
+    tables = [*DOWNLOAD_TABLES, *(t for t in REPO_TABLES if t != "day"), *PROJECT_TABLES]
+    publish.require_clean(not_null_report(*new_rows))
+
+    def write_tables(path: str) -> None:
+        publish.build_on(spark, path, old.path, [t for t in tables if t != "day" and not t.endswith("_attributes")])
+        write_all(spark, *new_rows, settings, path, old)
+
+    return Version(spark, publish.publish_snapshot(spark, root, write_tables, lambda path: audit_report(spark, path, tables)))
+
+
 def current(spark: SparkSession, root: str) -> Version:
     """The newest published version under ``root``; fails when none is published."""
     path = publish.published_version(spark, root)

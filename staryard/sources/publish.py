@@ -5,10 +5,15 @@ and only then marked published by creating the version's marker file, the
 last step of the run.  Readers resolve the newest marked version once and
 read every table from it, so they see either the old warehouse or the new
 one, never a mix, and a failed audit leaves the previous version in place.
+
+A version can build on an earlier one: a file written into its folder at the
+start lists the folders that hold each table's earlier rows.  Reading such a
+table gives those rows and the version's own.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +22,7 @@ from staryard.sources import fs
 
 MARKER = "_PUBLISHED"
 RESERVED = "_RESERVED"
+PARTS = "_PARTS"
 _PREFIX = "v"
 
 
@@ -63,9 +69,26 @@ def published_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def table_parts(spark: SparkSession, version: str, table: str) -> list[str]:
+    """The folders that hold a version's table, the version's own last."""
+    own = f"{version.rstrip('/')}/{table}"
+    listed = f"{version.rstrip('/')}/{PARTS}"
+    earlier = json.loads(fs.read_text(spark, listed)) if fs.exists(spark, listed) else {}
+    return [*earlier.get(table, []), own]
+
+
+def build_on(spark: SparkSession, version: str, earlier: str, tables: list[str]) -> None:
+    """Let ``version`` begin with the rows that another version holds of ``tables``."""
+    fs.write_text(spark, f"{version.rstrip('/')}/{PARTS}", json.dumps({t: table_parts(spark, earlier, t) for t in tables}))
+
+
 def read_published(spark: SparkSession, version: str, table: str) -> DataFrame:
     """One table of a resolved version."""
-    return spark.read.parquet(f"{version.rstrip('/')}/{table}")
+    first, *more = table_parts(spark, version, table)
+    out = spark.read.parquet(first)
+    for part in more:
+        out = out.unionByName(spark.read.schema(out.schema).parquet(part))
+    return out
 
 
 def require_clean(report: DataFrame) -> None:
