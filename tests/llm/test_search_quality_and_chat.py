@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staryard.llm import vector_search
-from staryard.llm.chat_examples import conversation_digests, reply_examples
+from staryard.llm.chat_examples import conversation_digests, read_turns, reply_examples, trained_text
 from staryard.llm.quality_model import FEATURES, fit_quality_model, score_documents, train, within_budget
 from staryard.llm.vector_search import nearest
 from staryard.llm.vectors import search_blocks
@@ -123,4 +123,17 @@ def test_chat_round_trip(spark):
         row = got[c]
         assert (row["n_turns"], row["turns_sha256"]) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
         assert (row["loss_chars"], row["loss_sha256"]) == (len(replies), hashlib.sha256(replies.encode()).hexdigest())
+    read_back = examples.select("conv_id", "example", read_turns(F.col("text")).alias("turns"), trained_text(examples).alias("reply"), F.char_length("text").alias("n"))
+    found, chars = {}, {}
+    for r in read_back.collect():
+        found[r["conv_id"], r["example"]] = ([tuple(t) for t in r["turns"]], r["reply"])
+        chars[r["conv_id"]] = chars.get(r["conv_id"], 0) + r["n"]
+    expected = {}
+    for c, turns in talks.items():
+        plain = [(r or "", t or "") for r, t in turns]
+        for n, (role, text) in enumerate(plain, 1):
+            if role == "assistant" or n == len(plain):
+                expected[c, n] = (plain[:n], text if role == "assistant" else "")
+    assert found == expected
+    assert {c: r["formatted_chars"] for c, r in got.items()} == chars
     assert conversation_digests(reply_examples(df.limit(0))).count() == 0
