@@ -24,28 +24,28 @@ from staryard.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier scores below its threshold."""
+    """Drops documents that the quality classifier scores below its threshold; a NULL text is scored as an empty one."""
     model = fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(quality_score(model)(text_or_empty("text")) >= THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
+    """Keeps one document of each text; NULL and empty texts are equal."""
     return without_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares at least 80% of its five-word shingles."""
+    """Keeps one document of each group that shares at least 80% of its five-word shingles; NULL texts share none."""
     return without_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until each source has its share of the mix."""
+    """Repeats or leaves out documents until each source has its share of the mix; a NULL text has no words to count."""
     return mixed_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
+    """Where each piece of each document lies in the training sequences; a NULL text is an end-of-document token alone."""
     return pack_documents(docs, default_tokenizer())
 
 
