@@ -1,14 +1,19 @@
 """Landed daily files and incremental loads."""
 
+import glob
 import gzip
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
+from staryard.operators import dimensions as dims
+from staryard.plans.warehouse import store_table
 from staryard.sources.incremental import load_new_files, read_current, read_raw_table, reload_on_change
 from staryard.sources.landing import export_daily_tsv, landed_file, read_daily_tsv
-from staryard.sources.tables import RAW_DOWNLOAD_SCHEMA
+from staryard.sources.storage import write_columnar
+from staryard.sources.tables import RAW_DOWNLOAD_SCHEMA, read_raw_downloads
 
 FILE = "pypi/downloads-v2.csv.gz"
 
@@ -110,3 +115,17 @@ def test_path_day_layouts(spark):
              "file:/x/other/file.csv.gz"]
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     assert [r["d"] for r in df.select(path_day(F.col("p")).alias("d")).collect()] == [20240301, 20240302, None]
+
+
+def test_data_sets_are_compressed_and_dimensions_lie_in_id_order(spark, sf001, scratch):
+    raw = read_raw_downloads(spark, sf001)
+    write_columnar(raw, f"{scratch}/data_set")
+    files = glob.glob(f"{scratch}/data_set/*.parquet")
+    columns = [pq.ParquetFile(f).metadata.row_group(0).column(0) for f in files if pq.ParquetFile(f).metadata.num_row_groups]
+    assert columns and {c.compression for c in columns} == {"ZSTD"}
+    versions = dims.dim_project_version(dims.project_versions(raw, dims.dim_project(raw)))
+    for name, dim in {"project": dims.dim_project(raw), "project_version": versions}.items():
+        store_table(name, dim, scratch)
+        parts = [pq.read_table(f)[f"{name}_id"].to_pylist() for f in sorted(glob.glob(f"{scratch}/{name}/*.parquet"))]
+        ids = [i for part in parts for i in part]
+        assert ids == sorted(ids) == list(range(1, len(ids) + 1))
