@@ -296,7 +296,8 @@ def lookalike_projects(spark: SparkSession, tables_dir: str, times: int = 10) ->
     named = totals.withColumn("name", F.regexp_replace(lower, "[-_.]+", "-"))
     keyed = named.withColumn("key", F.explode(_name_keys(F.col("name"))))
     other = keyed.select("key", F.col("project").alias("lookalike"), F.col("downloads").alias("lookalike_downloads"), F.col("name").alias("other_name"))
-    pairs = keyed.join(other, "key").where((F.col("downloads") > times * F.col("lookalike_downloads")) & _one_slip(F.col("name"), F.col("other_name")))
+    popular = keyed.join(other, "key").where(F.col("downloads") > times * F.col("lookalike_downloads"))
+    pairs = popular.where(_one_slip(F.col("name"), F.col("other_name")))
     return pairs.select("project", "lookalike", "downloads", "lookalike_downloads").distinct()
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,12 +39,12 @@ def test_bus_factor_with_ties_and_copied_events(spark, scratch, commits, factor)
 
 def test_returning_contributors_of_a_busy_repository(spark, scratch):
     """More people than a sketch counts exactly: both counts stay within 5% of all people of the two weeks."""
-    people = lambda first, last: F.concat(F.lit("u"), F.col("id") + first).alias("login") if last else None
+    repo = F.struct(F.lit("o/r").alias("name"), F.lit("https://api.codehub.example/repos/o/r").alias("url")).alias("repo")
     frames = []
     for day, first, n in ((20240304, 0, 60_000), (20240311, 40_000, 50_000)):
         frames.append(spark.range(n).select(
             F.col("id").alias("event_id"), F.lit(day).alias("day_id"), F.lit("PushEvent").alias("type"),
-            F.struct(people(first, n)).alias("actor"), F.struct(F.lit("o/r").alias("name"), F.lit("https://api.codehub.example/repos/o/r").alias("url")).alias("repo")))
+            F.struct(F.concat(F.lit("u"), F.col("id") + first).alias("login")).alias("actor"), repo))
     frames[0].unionByName(frames[1]).write.parquet(f"{scratch}/repo_event_log.parquet")
     got = {r["week_start"].day: r for r in contributors.returning_contributors(spark, scratch).collect()}
     everyone = 90_000
@@ -148,7 +149,6 @@ def test_names_one_slip_apart(spark, scratch, one, two, alike):
 
 
 def test_busy_accounts_and_repositories_are_reduced_before_they_are_ranked(spark, sf001):
-    plan = streams.contributor_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "_day" in plan.split("Window", 1)[1]
-    plan = contributors.repo_bus_factor(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("partial_count") >= 1 and "ArrowEvalPython" not in plan
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(login#\d+, _day#\d+", plan_of(streams.contributor_sessions(spark, sf001)))
+    assert re.search(r"HashAggregate\(keys=\[owner#\d+, repository#\d+, each#", plan_of(contributors.repo_bus_factor(spark, sf001)))
