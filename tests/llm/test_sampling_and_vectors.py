@@ -151,5 +151,6 @@ def test_whitening_without_variance_or_rows(spark):
 
 def test_importance_on_given_tables(spark, sf001):
     got = importance_sampling.documents_like_benchmark(spark, sf001).collect()
-    docs, target = ([*map(tuple, spark.read.parquet(f"{sf001}/{t}.parquet").select(*c).collect())] for t, c in (("documents", ["doc_id", "text"]), ("benchmark", ["text"])))
-    assert {r["doc_id"]: [*r[1:]] for r in got} == expected_ranks(docs, [t for (t,) in target])
+    docs, target = (spark.read.parquet(f"{sf001}/{table}.parquet") for table in ("documents", "benchmark"))
+    texts = [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert {r["doc_id"]: [*r[1:]] for r in got} == expected_ranks(texts, [r["text"] for r in target.collect()])

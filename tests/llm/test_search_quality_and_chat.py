@@ -123,7 +123,9 @@ def test_chat_round_trip(spark):
         row = got[c]
         assert (row["n_turns"], row["turns_sha256"]) == (len(turns), hashlib.sha256(whole.encode()).hexdigest())
         assert (row["loss_chars"], row["loss_sha256"]) == (len(replies), hashlib.sha256(replies.encode()).hexdigest())
-    read_back = examples.select("conv_id", "example", read_turns(F.col("text")).alias("turns"), trained_text(examples).alias("reply"), F.char_length("text").alias("n"))
+    read_back = examples.select(
+        "conv_id", "example", read_turns(F.col("text")).alias("turns"), trained_text(examples).alias("reply"), F.char_length("text").alias("n")
+    )
     found, chars = {}, {}
     for r in read_back.collect():
         found[r["conv_id"], r["example"]] = ([tuple(t) for t in r["turns"]], r["reply"])
