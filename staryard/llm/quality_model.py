@@ -9,7 +9,7 @@ encoded passages.
 
 Training uses at most ``TRAINING_DOCUMENTS`` labelled documents, chosen by a
 hash of their ids, with at most ``TRAINING_PASSAGES`` passages together (about
-100 MB), and runs on Spark's driver in NumPy.  Scoring covers every
+50 MB), and runs on Spark's driver in NumPy.  Scoring covers every
 passage of every text and needs no shuffle.
 """
 
@@ -104,8 +104,10 @@ def train(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1200, batch:
     if len(set(labels.tolist())) < 2:
         p["w"] = np.zeros(HIDDEN, np.float32)
         return AttentionModel(np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32), p)
-    every = np.concatenate(bags)
-    model = AttentionModel(every.mean(axis=0), every.std(axis=0) + np.float32(0.01), p)
+    n = sum(map(len, bags))
+    mean = sum(bag.sum(axis=0, dtype=np.float64) for bag in bags) / n
+    spread = np.sqrt(sum(np.square(bag - mean).sum(axis=0) for bag in bags) / n) + 0.01
+    model = AttentionModel(mean.astype(np.float32), spread.astype(np.float32), p)
     first = {k: np.zeros_like(x) for k, x in p.items()}
     second = {k: np.zeros_like(x) for k, x in p.items()}
     epochs, step = -(-steps * batch // len(bags)), 0
@@ -116,7 +118,7 @@ def train(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1200, batch:
             chosen = order[at : at + batch]
             own = [bags[i] for i in chosen]
             starts = np.cumsum([0, *map(len, own[:-1])])
-            grads = model.gradients(model.forward(np.concatenate(own), starts), starts, labels[chosen])
+            grads = model.gradients(model.forward(np.concatenate(own).astype(np.float32), starts), starts, labels[chosen])
             step += 1
             for k, g in grads.items():
                 g = g + 1e-4 * p[k]
@@ -165,7 +167,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_D
         .toPandas()
         .sort_values("doc_id")
     )
-    bags = [np.frombuffer(f, np.float16).reshape(-1, FEATURES).astype(np.float32) for f in rows["features"]]
+    bags = [np.frombuffer(f, np.float16).reshape(-1, FEATURES) for f in rows["features"]]  # half precision until used
     return train(bags, rows["quality"].to_numpy(dtype=np.float32))
 
 
