@@ -451,7 +451,8 @@ def near_duplicates(
     labelled = distinct.drop("keys").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     pairs = stored(_unsettled_pairs(lists.select("key", "id"), labelled, percent), "connecting-pairs")
     more = _links_in_groups(pairs, labelled.select("id", "n", "component"), rows, width, percent).checkpoint()
-    components = connected_components(links.unionByName(more)).withColumnRenamed("id", "first")
+    known = parts.toDF("a", "b")  # says the same as the first links, in fewer rounds
+    components = connected_components(known.unionByName(more)).withColumnRenamed("id", "first")
 
     return (
         sets.select("id", *marks)
