@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from staryard.functions import is_missing
 from staryard.sources import fs
-from staryard.sources.landing import day_from_path, restore_text, tsv_read_options
+from staryard.sources.landing import in_day_folder, path_day, restore_text, tsv_read_options
 from staryard.sources.replaced_days import SET_ASIDE, with_replaced_days
 
 # Files older than this, relative to the newest file seen, would be skipped by
@@ -42,12 +42,15 @@ def definition_hash(schema: T.StructType, options: dict[str, str]) -> str:
 
 
 def _with_checked_day(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows keyed by their file's day; a row whose ``day_id`` differs from it fails the load."""
-    with_day = day_from_path(df)
-    checked = F.when(F.col("_path_day") == F.col("day_id"), F.col("_path_day")).otherwise(
-        F.raise_error(F.concat(F.lit("row day differs from its file's day: "), F.col("_metadata.file_path")))
+    """Rows keyed by their file's day; a row whose ``day_id`` differs from it fails the load.
+
+    The path is parsed only for rows that the plain comparison of folders doesn't settle.
+    """
+    path, day = F.col("_metadata.file_path"), F.col("day_id")
+    checked = F.when(in_day_folder(path, day), day).when(path_day(path) == day, day).otherwise(
+        F.raise_error(F.concat(F.lit("row day differs from its file's day: "), path))
     )
-    out = restore_text(with_day.withColumn("_checked_day", checked), schema)
+    out = restore_text(df.withColumn("_checked_day", checked), schema)
     return out.select(*[c for c in schema.fieldNames() if c != "day_id"], F.col("_checked_day").alias("day_id"))
 
 

@@ -128,6 +128,16 @@ def path_day(path: Column) -> Column:
     return found.try_cast("int")
 
 
+def in_day_folder(path: Column, day: Column) -> Column:
+    """Whether a landed file lies at ``YYYY/MM/DD/<feed>/<file>`` of this ``yyyyMMdd``; false for any other layout.
+
+    It needs no pattern matching, so it is cheap enough for every row of a file.
+    """
+    text = day.cast("string")
+    folder = F.concat(F.substring(text, 1, 4), F.lit("/"), F.substring(text, 5, 2), F.lit("/"), F.substring(text, 7, 2), F.lit("/"))
+    return F.coalesce((F.length(text) == 8) & F.startswith(F.substring_index(path, "/", -5), folder), F.lit(False))
+
+
 def day_from_path(df: DataFrame, column: str = "_path_day") -> DataFrame:
     """Add each row's day taken from its landed file's ``YYYY/MM/DD/`` path."""
     return df.withColumn(column, path_day(F.col("_metadata.file_path")))

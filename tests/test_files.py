@@ -129,3 +129,30 @@ def test_data_sets_are_compressed_and_dimensions_lie_in_id_order(spark, sf001, s
         parts = [pq.read_table(f)[f"{name}_id"].to_pylist() for f in sorted(glob.glob(f"{scratch}/{name}/*.parquet"))]
         ids = [i for part in parts for i in part]
         assert ids == sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_day_folder_is_told_without_parsing_the_path(spark):
+    from pyspark.sql import functions as F
+
+    from staryard.sources.landing import in_day_folder, path_day
+
+    rows = [("file:/a/2024/03/01/pypi/x.gz", 20240301), ("file:/a/2024/03/01/pypi/x.gz", 20240302),
+            ("file:/a/2024/03/01/x.gz", 20240301), ("file:/a/2024/03/01/b/pypi/x.gz", 20240301),
+            ("file:/a/dt=20240302/x.gz", 20240302), ("file:/a/2024/03/01/pypi/x.gz", None), ("x.gz", 7)]
+    df = spark.createDataFrame(rows, "p string, d int")
+    found = [tuple(r) for r in df.select(in_day_folder(F.col("p"), F.col("d")), path_day(F.col("p")) == F.col("d")).collect()]
+    assert [r[0] for r in found] == [True] + [False] * 6
+    assert found[0][1]  # where the folder fits, the parsed day does too
+    assert found[4][1]  # the other layout is left to parsing
+
+
+def test_load_parses_no_path_of_a_row_in_its_day_folder(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from staryard.sources import incremental
+
+    export_daily_tsv(spark, _df(spark), scratch, FILE)
+    parsed = F.raise_error(F.lit("path parsed")).cast("int")
+    monkeypatch.setattr(incremental, "path_day", lambda path: parsed)
+    load_new_files(spark, f"{scratch}/*/*/*/{FILE}", RAW_DOWNLOAD_SCHEMA, f"{scratch}/raw", f"{scratch}/_checkpoint")
+    assert read_raw_table(spark, f"{scratch}/raw", RAW_DOWNLOAD_SCHEMA).count() == len(ROWS)
