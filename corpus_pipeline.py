@@ -10,6 +10,8 @@ written before the next one reads it.  All but the last return the columns of
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,23 @@ from staryard.llm.token_counts import default_tokenizer
 from staryard.sources.tables import read_table
 
 
+# Texts handed to a Python worker at once.  Spark's default of 10,000 takes much memory on both sides.
+TEXTS_AT_ONCE = 2_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_little_memory(stage: Stage) -> Stage:
+    """The stage, with the session set to hand at most ``TEXTS_AT_ONCE`` rows to a Python worker at once."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that the quality classifier scores below its threshold; a NULL text is scored as an empty one."""
     model = fit_quality_model(docs, read_table(spark, tables_dir, "labels"))
@@ -50,11 +69,11 @@ def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("quality classifier", keep_good_documents),
+    ("quality classifier", in_little_memory(keep_good_documents)),
     ("exact dedup", drop_exact_copies),
-    ("n-gram Jaccard join", drop_near_copies),
+    ("n-gram Jaccard join", in_little_memory(drop_near_copies)),
     ("mixing sources to target weights", mix),
-    ("packing", pack),
+    ("packing", in_little_memory(pack)),
 ]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.llm.byte_bpe import encoder, shared_tokenizer
-from staryard.llm.corpus import documents, text_or_empty
+from staryard.llm.corpus import documents, small_batches, text_or_empty
 from staryard.llm.token_counts import CONTEXT_TOKENS, default_tokenizer
 
 END_OF_DOCUMENT = 0
@@ -133,7 +133,7 @@ def pack_documents(
             arrays = [pa.array(columns[0], arrow_id), *(pa.array(c, pa.int64()) for c in columns[1:])]
             return pa.RecordBatch.from_arrays(arrays, names=["_id", *FIELDS])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             arrow_id = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = bpe.ids(text.as_py())

@@ -41,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staryard.operators.components import connected_components
-from staryard.llm.corpus import documents, stored, text_or_empty
+from staryard.llm.corpus import documents, small_batches, stored, text_or_empty
 from staryard.llm.word_hashes import chunks, mix, sequence_hashes, word_hashes
 
 CELL_BITS = 20
@@ -175,7 +175,7 @@ def shingle_sets(rows: DataFrame, width: int, percent: int, load: np.ndarray) ->
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             out: list[tuple] = []
             for found in shingles(text_bytes(batch), width):
                 own = np.unique(found)
@@ -470,7 +470,7 @@ def near_duplicates(
 
 def _full_sets(width: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             own = [np.unique(s).view(np.int64) for s in shingles(text_bytes(batch), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(own, pa.list_(pa.int64()))], names=["id", "shingles"]

@@ -118,3 +118,16 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (5, 5)], "a long, b long")
     got = {r["id"]: r["component"] for r in connected_components(links).collect()}
     assert got == {i: 1 for i in range(2, 61)} | {101: 100}
+
+
+def test_shingle_sets_are_made_for_few_texts_at_once():
+    import pyarrow as pa
+
+    from staryard.llm.corpus import BATCH_ROWS
+    from staryard.llm.shingle_join import _full_sets
+
+    texts = [f"made up text number {i}" for i in range(3 * BATCH_ROWS + 1)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(len(texts))), "text": texts})
+    out = list(_full_sets(3)(iter([batch])))
+    assert max(map(len, out)) <= BATCH_ROWS
+    assert [i for b in out for i in b.column(0).to_pylist()] == list(range(len(texts)))

@@ -93,3 +93,13 @@ def test_empty_tables_and_repeated_rows(spark):
         assert operator(empty, default_tokenizer()).count() == 0
     assert count_tokens(repeated, default_tokenizer()).count() == 3
     assert pack_documents(repeated, default_tokenizer()).where("start = 0").count() == 3
+
+
+def test_small_batches_keep_all_rows_in_order():
+    import pyarrow as pa
+
+    from staryard.llm.corpus import small_batches
+
+    batches = [pa.RecordBatch.from_pydict({"id": list(range(a, b))}) for a, b in ((0, 7), (7, 7), (7, 10))]
+    parts = [b.column(0).to_pylist() for b in small_batches(iter(batches), 3)]
+    assert parts == [[0, 1, 2], [3, 4, 5], [6], [7, 8, 9]]
