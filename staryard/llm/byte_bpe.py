@@ -11,7 +11,8 @@ text with a very long run of white space, which the splitting pattern can't take
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+import re
+from functools import cached_property, lru_cache
 
 import regex
 import tiktoken
@@ -23,7 +24,7 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 PIECES = regex.compile(PIECE_PATTERN)
 
 LONG_SPACE = 1 << 16  # the pattern fails on runs of a few hundred thousand characters
-LONG_SPACES = regex.compile(r"\s{%d}" % LONG_SPACE)
+LONG_SPACES = re.compile(r"\s{%d}" % LONG_SPACE)  # regex would write the count out, in 16 MB
 
 MEMO_ENTRIES = 400_000
 MEMO_PIECE_CHARS = 64
@@ -51,6 +52,7 @@ class ByteBpe:
     """Encodes whole texts; built once per process from a tokenizer file's content."""
 
     def __init__(self, content: str):
+        self.content = content
         spec = json.loads(content)
         pre = spec.get("pre_tokenizer") or {}
         if spec["model"]["type"] != "BPE" or pre.get("type") != "ByteLevel" or pre.get("add_prefix_space") or spec.get("normalizer"):
@@ -61,10 +63,14 @@ class ByteBpe:
         self.merger = tiktoken.Encoding(
             "byte-bpe", pat_str=PIECE_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
-        self.library = Tokenizer.from_str(content)
         self.whole: frozenset[str] = frozenset()
         self.memo: dict[str, int] = {}
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's own tokenizer, loaded when a text first needs it: it takes more memory than all the rest."""
+        return Tokenizer.from_str(self.content)
+
     def needs_library(self, text: str) -> bool:
         return any(t in text for t in self.added) or (len(text) >= LONG_SPACE and LONG_SPACES.search(text) is not None)
 

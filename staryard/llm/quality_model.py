@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,7 +161,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_D
     passages = F.floor(F.regexp_count(text_or_empty("text"), F.lit(WORD_PATTERN)) / PASSAGE_WORDS) + 1
     counted = labelled.select("doc_id", passages.alias("n")).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     fitting = [r["doc_id"] for r, fits in zip(counted, within_budget([r["n"] for r in counted], TRAINING_PASSAGES), strict=True) if fits]
-    used = docs.sparkSession.createDataFrame([(i,) for i in fitting], "doc_id long")
+    # From an Arrow table: a Python list would start Python workers of another kind, which stay in memory beside the rest.
+    used = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
     rows = (
         labelled.join(F.broadcast(used), "doc_id", "left_semi")
         .select("doc_id", "quality", features(text_or_empty("text")).alias("features"))

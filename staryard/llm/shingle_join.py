@@ -129,7 +129,7 @@ def shingle_load(rows: DataFrame, width: int, lower: bool = True) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             for found in _grouped(shingles(text_bytes(batch), width, lower)):
                 total += np.bincount(cells(found), minlength=len(total))
         yield from _counter_rows({i: c for i, c in enumerate(total.reshape(-1, CELLS_PER_ROW)) if c.any()})
@@ -148,7 +148,7 @@ def shingle_load(rows: DataFrame, width: int, lower: bool = True) -> np.ndarray:
     return load.reshape(-1)
 
 
-def _grouped(arrays: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.ndarray]:
+def _grouped(arrays: Iterator[np.ndarray], size: int = 1 << 18) -> Iterator[np.ndarray]:
     held, n = [], 0
     for a in arrays:
         held.append(a)

@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 
 import pytest
 
@@ -131,3 +132,15 @@ def test_shingle_sets_are_made_for_few_texts_at_once():
     out = list(_full_sets(3)(iter([batch])))
     assert max(map(len, out)) <= BATCH_ROWS
     assert [i for b in out for i in b.column(0).to_pylist()] == list(range(len(texts)))
+
+
+def test_hashing_takes_little_memory_however_many_texts_come_at_once():
+    texts = [b"some words of a text %d " % i * 100 for i in range(2_000)]
+    for _ in shingle_join.shingles(texts[:200], 5):  # fills tables that are kept
+        pass
+    tracemalloc.start()
+    try:
+        assert sum(len(s) > 0 for s in shingle_join.shingles(texts, 5)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 24e6
+    finally:
+        tracemalloc.stop()

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from staryard.llm.byte_bpe import LONG_SPACE, ByteBpe, read_tokenizer
 from staryard.llm.packing import Packer, pack_documents
 from staryard.llm.token_counts import count_tokens, default_tokenizer
 from tests.llm.rows import SCHEMA, by_id, odd_documents, texts_of, with_extra_columns
@@ -103,3 +104,14 @@ def test_small_batches_keep_all_rows_in_order():
     batches = [pa.RecordBatch.from_pydict({"id": list(range(a, b))}) for a, b in ((0, 7), (7, 7), (7, 10))]
     parts = [b.column(0).to_pylist() for b in small_batches(iter(batches), 3)]
     assert parts == [[0, 1, 2], [3, 4, 5], [6], [7, 8, 9]]
+
+
+def test_the_library_is_loaded_only_for_texts_that_need_it(library):
+    bpe = ByteBpe(read_tokenizer(default_tokenizer()))
+    for text in ("Plain words, 12 of them.", "a" + " " * (LONG_SPACE - 1) + "b"):
+        assert bpe.ids(text) == library.encode(text, add_special_tokens=False).ids
+    assert "library" not in vars(bpe)
+    for text in (f"a{bpe.added[0]}b", "a" + " " * LONG_SPACE + "b"):
+        assert bpe.ids(text) == library.encode(text, add_special_tokens=False).ids
+        assert "library" in vars(bpe)
+        del bpe.library
